@@ -1,0 +1,18 @@
+"""Ship Python functions that run inside tasks by value.
+
+Pandas UDFs and grouped-state functions are pickled on the driver and
+unpickled in Python workers. Registering their defining module for
+by-value pickling lets executors run them without this package being
+installed on every worker.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle functions of ``module_name`` by value when they are sent to tasks."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -35,7 +35,7 @@ class KeyedTable:
     """Snapshot-versioned table keyed by ``key``, ordered by ``order`` for conflicts."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 key: str | Sequence[str], order: str):
+                 key: str | Sequence[str], order: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -71,6 +71,15 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v:06d}")
 
+    def commit(self, table: DataFrame, delivery_id: str) -> DataFrame:
+        """Write ``table`` as the next version, then log it; returns the new current table."""
+        cols = [f.name for f in self.schema.fields]
+        v = self.version() + 1
+        table.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/data/v={v:06d}")
+        log_row = self.spark.createDataFrame([(v, delivery_id)], _LOG_SCHEMA)
+        log_row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/v={v:06d}")
+        return self.current()
+
     def merge(self, delivery: DataFrame, delivery_id: str) -> DataFrame:
         """Upsert one delivery and commit it as the next version."""
         cols = [f.name for f in self.schema.fields]
@@ -78,11 +87,7 @@ class KeyedTable:
         stored = self.current()
         combined = stored.unionByName(incoming.select(*cols))
         merged = latest_per_key(combined, self.key, self.order).select(*cols)
-        v = self.version() + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/data/v={v:06d}")
-        log_row = self.spark.createDataFrame([(v, delivery_id)], _LOG_SCHEMA)
-        log_row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/v={v:06d}")
-        return self.current()
+        return self.commit(merged, delivery_id)
 
     def apply(self, deliveries: Iterable[tuple[str, DataFrame]], resume: bool = True) -> DataFrame:
         """Merge deliveries in order; with ``resume``, skip those already in the log."""

@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def centered_vectors(vectors: DataFrame, key: str, counts: str = "counts") -> DataFrame:
     """Add the mean-centred vector ``_c`` and its sum of squares ``_ss`` to each key's vector."""

@@ -656,3 +656,29 @@ flagged AS (
 )
 SELECT * FROM flagged WHERE (in_service AND n = 0) OR (NOT in_service AND n > 0)
 """
+
+# --------------------------------------------------------------------------- report bundle
+
+
+def descriptive_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top prefixes, ranked beat pairs and the period test, with their three text reports.
+
+    Each analysis runs once; its report is written to a fresh folder. The
+    result lists the reports: name, folder and number of result rows.
+    """
+    events = incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"]).checkpoint()
+    top = top_locations(events.select("report_id", "block", "year")).cache()
+    pairs = (area_correlation(events.select("report_id", "beat", "year"), "beat")
+             .select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r").cache())
+    periods = period_comparison(events.select("report_id", "year")).cache()
+    paths = {
+        "top_block_prefixes": fresh_path(spark, "report_top_block_prefixes"),
+        "beat_pair_correlation": fresh_path(spark, "report_beat_pair_correlation"),
+        "period_chi_square": fresh_path(spark, "report_period_chi_square"),
+    }
+    write_top_locations_report(top, paths["top_block_prefixes"])
+    write_pairs_report(pairs, paths["beat_pair_correlation"])
+    write_period_report(periods, paths["period_chi_square"])
+    rows = [(name, path, {"top_block_prefixes": top, "beat_pair_correlation": pairs,
+                          "period_chi_square": periods}[name].count()) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "report string, path string, result_rows bigint")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions.columns import int_of_text, iso_week, lenient_flag, parse_date, parse_wallclock
 from blotter.operators.keyed import KeyedTable, delivery_slices, upsert_latest
 from blotter.sources import tables
+from blotter.sources.csv import positional_records
 from blotter.sources.sinks import fresh_path, write_table
 
 INCIDENT_VERSION_COLUMNS = (
@@ -247,3 +248,23 @@ SELECT request_number, request_type, received,
        CAST(year(received) AS INTEGER) AS year, CAST(week(received) AS INTEGER) AS week
 FROM t WHERE request_number IS NOT NULL AND received IS NOT NULL
 """
+
+
+# --------------------------------------------------------------------------- raw exports
+
+INCIDENT_FIELD_PICKS = {
+    0: ("report_id", "bigint"),
+    3: ("block", "string"),
+    7: ("location_description", "string"),
+    10: ("beat", "string"),
+    17: ("year", "string"),
+}
+
+
+def parse_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incident records from raw CSV exports (header repeated per file), fields picked by position.
+
+    Positions follow the export's column order: 0 report id, 3 block,
+    7 location description, 10 beat, 17 year.
+    """
+    return positional_records(spark, path, INCIDENT_FIELD_PICKS)

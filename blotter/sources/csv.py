@@ -64,3 +64,33 @@ def split_records(lines: DataFrame, picks: Mapping[int, tuple[str, str]], n_fiel
         field = F.when(field != F.lit(""), field)
         out.append((field if dtype == "string" else field.try_cast(dtype)).alias(name))
     return parsed.select(*out)
+
+
+def positional_records(spark: SparkSession, path: str, picks: Mapping[int, tuple[str, str]],
+                       header: list[str] | None = None) -> DataFrame:
+    """Parse CSV files whose header line may repeat, keeping fields by position.
+
+    Records are read with the CSV rules (commas and line breaks inside
+    quotes kept, doubled quotes unescaped); every record equal, field by
+    field, to the header is dropped, wherever it occurs. ``header`` defaults
+    to the first record of the input. Empty fields are NULL, and picked
+    fields are cast leniently (bad text gives NULL).
+    """
+    raw = (spark.read.option("header", "false").option("multiLine", "true")
+           .option("escape", '"').option("inferSchema", "false").csv(path))
+    names = raw.columns
+    if header is None:
+        first = raw.limit(1).collect()
+        if not first:
+            return raw.select(*[F.lit(None).cast(t).alias(n) for n, t in picks.values()])
+        header = [first[0][c] for c in names]
+    is_header = F.lit(True)
+    for c, h in zip(names, header):
+        is_header = is_header & F.col(c).eqNullSafe(F.lit(h))
+    records = raw.where(~is_header)
+    out = []
+    for pos, (name, dtype) in picks.items():
+        field = F.col(names[pos])
+        field = F.when(field != F.lit(""), field)
+        out.append((field if dtype == "string" else field.try_cast(dtype)).alias(name))
+    return records.select(*out)

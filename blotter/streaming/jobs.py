@@ -13,39 +13,33 @@ file, to completion, in a fresh work folder.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from blotter.functions.columns import iso_week, iso_year, lenient_flag, parse_date, parse_wallclock
-from blotter.functions.shipping import ship_by_value
+from blotter.functions.columns import block_index, iso_week, iso_year, lenient_flag, parse_date, parse_wallclock
+from blotter.operators.bars import block_stats, valid_bars, with_calendar_and_block
 from blotter.operators.panel import top_k
 from blotter.sources import tables
 from blotter.sources.sinks import fresh_path
 from blotter.streaming.state import (
-    DeltaCountSink,
+    ContributionCountSink,
+    PartLog,
     ReplaceSink,
     UpsertSink,
-    contribution_deltas,
     contribution_rows,
     run_available,
     stream_source,
 )
 
-ship_by_value(__name__)
-
 
 def _incident_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return stream_source(spark, source, tables.CRIME_REPORTS_SCHEMA, max_files)
 
 
 def _counts_job(spark: SparkSession, rows: DataFrame, key_schema: T.StructType, root: str) -> DataFrame:
-    sink = DeltaCountSink(spark, f"{root}/table", key_schema)
-    run_available(contribution_deltas(rows), sink, f"{root}/checkpoint")
+    sink = ContributionCountSink(spark, f"{root}/table", key_schema)
+    run_available(rows, sink, f"{root}/checkpoint")
     return sink.result()
 
 
@@ -176,51 +170,52 @@ BLOCK_OUT_SCHEMA = T.StructType([
     T.StructField("p_last", T.DoubleType()), T.StructField("p_mean", T.DoubleType()),
     T.StructField("p_min", T.DoubleType()), T.StructField("p_max", T.DoubleType()),
 ])
-BLOCK_STATE_SCHEMA = T.StructType([T.StructField("bars", T.StringType())])
-BLOCK_SIZE = 10
-
-
-def _update_block(key: tuple, batches, state):
-    trade_id, block = int(key[0]), int(key[1])
-    bars = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for num, digest, profit in zip(pdf["bar_num"], pdf["_digest"], pdf["profit"]):
-            k = str(int(num))
-            seen = bars.get(k)
-            if seen is None:
-                bars[k] = [digest, float(profit), False]
-            elif seen[0] != digest:
-                seen[2] = True
-    state.update((json.dumps(bars),))
-    valid = {int(k): v[1] for k, v in bars.items() if not v[2]}
-    closing = BLOCK_SIZE * (block + 1)
-    if closing in valid:
-        values = list(valid.values())
-        row = (trade_id, block, True, valid[closing], sum(values) / len(values), min(values), max(values))
-    else:
-        row = (trade_id, block, False, None, None, None, None)
-    yield pd.DataFrame([row], columns=[f.name for f in BLOCK_OUT_SCHEMA.fields])
 
 
-def block_close_job(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Block statistics emitted when a block's closing bar arrives, updated by late bars.
+class BlockCloseSink:
+    """foreachBatch sink recomputing the statistics of every block a micro-batch touches.
 
-    State per (trade, block) holds at most one entry per bar number (a
-    digest of the row and its profit), so it stays block-sized; a number
-    that later receives a differing row is marked and left out.
+    The bars seen so far are kept in a part log (complete rows only, one
+    part per batch). For the blocks of the batch, their earlier bars are
+    looked up (a semi-join on (trade, block)), validated together with the
+    new ones by the batch rules, and the block's statistics replace the
+    stored row, or remove it when the block no longer has a valid closing
+    bar. Work per batch follows the batch's blocks, which hold at most a
+    block's worth of distinct bar numbers each.
     """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.bars = PartLog(spark, f"{root}/bars", tables.TRADE_BARS_SCHEMA)
+        self.stats = ReplaceSink(spark, f"{root}/stats", BLOCK_OUT_SCHEMA, ["trade_id", "block"],
+                                 present="present")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.stats.applied(batch_id):
+            return
+        fresh = batch.dropDuplicates().checkpoint()
+        touched = fresh.select("trade_id", block_index("bar_num").alias("block")).distinct()
+        earlier = (self.bars.read(before=batch_id).withColumn("block", block_index("bar_num"))
+                   .join(touched, ["trade_id", "block"], "left_semi").drop("block"))
+        stats = block_stats(with_calendar_and_block(valid_bars(earlier.unionByName(fresh))))
+        updates = (touched.join(stats, ["trade_id", "block"], "left")
+                   .select("trade_id", "block", F.col("n_bars").isNotNull().alias("present"),
+                           "p_last", "p_mean", "p_min", "p_max"))
+        self.bars.append(fresh, batch_id)
+        self.stats(updates, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.stats.result()
+
+
+def block_close_job(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Block statistics emitted when a block's closing bar arrives, updated by late bars."""
     s = stream_source(spark, source, tables.TRADE_BARS_SCHEMA, max_files)
     complete = F.lit(True)
     for c in s.columns:
         complete = complete & F.col(c).isNotNull()
-    bars = (s.where(complete & (F.col("bar_num") >= 1))
-            .select("trade_id", "bar_num", "profit",
-                    F.md5(F.to_json(F.struct(*[F.col(c) for c in s.columns]))).alias("_digest"),
-                    F.floor((F.col("bar_num") - 1) / BLOCK_SIZE).cast("int").alias("block")))
-    updates = bars.groupBy("trade_id", "block").applyInPandasWithState(
-        _update_block, BLOCK_OUT_SCHEMA, BLOCK_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    sink = ReplaceSink(spark, f"{root}/table", BLOCK_OUT_SCHEMA, ["trade_id", "block"], present="present")
-    run_available(updates, sink, f"{root}/checkpoint")
+    bars = s.where(complete & (F.col("bar_num") >= 1))
+    sink = BlockCloseSink(spark, root)
+    run_available(bars, sink, f"{root}/checkpoint")
     return sink.result().drop("present")
 
 

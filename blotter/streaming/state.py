@@ -1,42 +1,32 @@
 """Stateful pieces of the streaming jobs.
 
 Reports arrive as versions: a later version of a report replaces the
-earlier one's contribution to any running count. :func:`contribution_deltas`
-keeps, per report, its latest version and the count key it contributes to,
-and emits -1 for the key it leaves and +1 for the key it joins. The deltas
-are summed by key into a keyed table by :class:`DeltaCountSink`, so counts
-never double a re-delivered report and a revision that moves a report (or
-removes it, such as an arrest flag cleared) moves its count.
+earlier one's contribution to any running count. :class:`ContributionCountSink`
+remembers, per report, its newest version and the count key it contributes
+to, and turns each newer version into -1 for the key it leaves and +1 for
+the key it joins. The deltas are summed by key into a keyed table, so counts
+never double a re-delivered report, and a revision that moves a report (or
+removes it, such as an arrest flag cleared) moves its count. Everything is
+DataFrame work inside ``foreachBatch``; no Python runs per row or per key.
 
 Sinks commit one snapshot per micro-batch, recorded with the batch id;
 a micro-batch replayed after a restart finds its id already committed and
-changes nothing. Spark's checkpoint holds the source offsets and the state.
+changes nothing. Spark's checkpoint holds the source offsets.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.functions.shipping import ship_by_value
 from blotter.operators.keyed import KeyedTable
-
-ship_by_value(__name__)
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("delta", T.LongType()),
-])
-VERSION_STATE_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("key", T.StringType()),
-])
+from blotter.operators.versions import latest_per_key
 
 
 def version_text(ts: Column) -> Column:
@@ -52,45 +42,83 @@ def contribution_rows(stream: DataFrame, key: dict[str, Column], contributes: Co
                          F.when(contributes, k).alias("_key"))
 
 
-def _track_latest(record: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best_version, best_key = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["_version"].values.argmax()
-        v = pdf["_version"].iloc[i]
-        if best_version is None or v > best_version:
-            best_version, best_key = v, pdf["_key"].iloc[i]
-            if pd.isna(best_key):
-                best_key = None
-    if best_version is None:
-        return
-    old_version, old_key = (state.get if state.exists else (None, None))
-    if old_version is not None and best_version <= old_version:
-        return
-    state.update((best_version, best_key))
-    out = []
-    if old_key is not None and old_key != best_key:
-        out.append((old_key, -1))
-    if best_key is not None and best_key != old_key:
-        out.append((best_key, 1))
-    if out:
-        yield pd.DataFrame(out, columns=["key", "delta"])
-
-
-def contribution_deltas(rows: DataFrame) -> DataFrame:
-    """Stream of (key, delta) from :func:`contribution_rows`, one state entry per record.
-
-    The group function streams through a record's rows batch by batch,
-    keeping only the newest version, so a record delivered many times in one
-    micro-batch never has to fit in memory at once.
+class PartLog:
+    """Rows appended once per micro-batch, each part committed through a small log.
+
+    A part is written to a new folder, then its (batch id, folder) is logged;
+    only logged parts are read, and a batch written twice (a replay after a
+    stop) counts once, through its last logged folder.
+    """
+
+    LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("path", T.StringType())])
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def parts(self) -> dict[int, str]:
+        try:
+            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.root}/log")
+        except AnalysisException:  # nothing appended yet: the log folder does not exist
+            return {}
+        rows = sorted((r["batch"], r["path"]) for r in log.select("batch", "path").collect())
+        return {b: p for b, p in rows}
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Union of the committed parts (of batches before ``before`` when given)."""
+        paths = [p for b, p in self.parts().items() if before is None or b < before]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        tag = f"b={batch_id:010d}-{uuid.uuid4().hex}"
+        path = f"{self.root}/parts/{tag}"
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(batch_id, path)], self.LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/{tag}")
+
+
+CONTRIBUTION_SCHEMA = T.StructType([
+    T.StructField("_record", T.LongType()),
+    T.StructField("_version", T.StringType()),
+    T.StructField("_key", T.StringType()),
+])
+
+
+def newest_contributions(rows: DataFrame) -> DataFrame:
+    """Per record, its newest version and key (copies pre-combined before the shuffle)."""
+    return latest_per_key(rows, "_record", "_version", ["_key"])
+
+
+def contribution_changes(batch: DataFrame, prior: DataFrame) -> DataFrame:
+    """Records of ``batch`` whose newest version is newer than any in ``prior``.
+
+    Only the records of the batch are looked up in ``prior`` (a semi-join),
+    so the work follows the batch size. Output: _record, _version, _key and
+    _old_key (the key of the version it replaces, NULL if none).
     """
-    return rows.groupBy("_record").applyInPandasWithState(
-        _track_latest, DELTA_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    newest = newest_contributions(batch)
+    earlier = newest_contributions(prior.join(newest.select("_record"), "_record", "left_semi"))
+    joined = newest.join(earlier.select("_record", F.col("_version").alias("_old_version"),
+                                        F.col("_key").alias("_old_key")), "_record", "left")
+    newer = joined.where(F.col("_old_version").isNull() | (F.col("_version") > F.col("_old_version")))
+    return newer.select("_record", "_version", "_key", "_old_key")
+
+
+def contribution_deltas(changes: DataFrame) -> DataFrame:
+    """(key, -1) for the key a record leaves and (key, +1) for the one it joins."""
+    moved = changes.where(~F.col("_key").eqNullSafe(F.col("_old_key")))
+    leave = moved.where(F.col("_old_key").isNotNull()).select(F.col("_old_key").alias("key"),
+                                                              F.lit(-1).cast("long").alias("delta"))
+    join = moved.where(F.col("_key").isNotNull()).select(F.col("_key").alias("key"),
+                                                         F.lit(1).cast("long").alias("delta"))
+    return leave.unionByName(join)
 
 
 class DeltaCountSink:
-    """foreachBatch sink adding keyed deltas into a count table (rows with count 0 removed)."""
+    """Keyed count table fed with (key JSON, delta) rows (rows with count 0 removed)."""
 
     def __init__(self, spark: SparkSession, root: str, key_schema: T.StructType, name: str = "n"):
         self.spark = spark
@@ -100,8 +128,11 @@ class DeltaCountSink:
         schema = T.StructType(list(key_schema.fields) + [T.StructField(name, T.LongType())])
         self.table = KeyedTable(spark, root, schema, self.keys)
 
+    def applied(self, batch_id: int) -> bool:
+        return str(batch_id) in self.table.applied()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.table.applied():
+        if self.applied(batch_id):
             return
         deltas = (batch.select(F.from_json("key", self.key_schema).alias("k"), "delta")
                   .select("k.*", "delta").groupBy(*self.keys).agg(F.sum("delta").alias("_d")))
@@ -115,6 +146,32 @@ class DeltaCountSink:
         return self.table.current()
 
 
+class ContributionCountSink:
+    """foreachBatch sink keeping counts of the newest version of every record.
+
+    Each micro-batch: the newest (version, key) per record in the batch is
+    compared with the record's earlier versions (from the part log), the
+    moves become -1/+1 deltas on the count table, and the newer versions are
+    appended to the log. A replayed batch whose counts were committed is
+    skipped; one that stopped before that point is redone against the
+    versions of earlier batches only, so it yields the same deltas.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key_schema: T.StructType, name: str = "n"):
+        self.versions = PartLog(spark, f"{root}/versions", CONTRIBUTION_SCHEMA)
+        self.counts = DeltaCountSink(spark, f"{root}/counts", key_schema, name)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.counts.applied(batch_id):
+            return
+        changes = contribution_changes(batch, self.versions.read(before=batch_id)).checkpoint()
+        self.versions.append(changes, batch_id)
+        self.counts(contribution_deltas(changes), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.counts.result()
+
+
 class UpsertSink:
     """foreachBatch sink merging rows into a keyed table; the later ``order`` value wins."""
 
@@ -144,8 +201,11 @@ class ReplaceSink:
         self.table = KeyedTable(spark, root, schema, self.keys)
         self.cols = [f.name for f in schema.fields]
 
+    def applied(self, batch_id: int) -> bool:
+        return str(batch_id) in self.table.applied()
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.table.applied():
+        if self.applied(batch_id):
             return
         kept = self.table.current().join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
         incoming = batch

@@ -71,19 +71,18 @@ def beat_order(c: Column) -> Column:
     return c.try_cast("long")
 
 
-def incident_events(reports: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Current reports with the parsed occurrence time and the integer year.
+def incident_events(reports: DataFrame, columns: Sequence[str] = (), with_time: bool = True) -> DataFrame:
+    """Current reports with the integer year and, by default, the parsed occurrence time.
 
     Output: report_id, the requested raw ``columns``, ``occurred``
-    (wall-clock ``timestamp_ntz`` or NULL) and ``year`` (int).
+    (wall-clock ``timestamp_ntz`` or NULL; only ``with_time``) and ``year``
+    (int). Leaving the time out keeps its text out of the version shuffle.
     """
     extra = [c for c in columns if c not in ("report_id", "occurred_at", "year", "updated_on")]
-    cur = current_reports(reports, ["occurred_at", "year", *extra])
-    return cur.select(
-        "report_id", *extra,
-        parse_wallclock("occurred_at").alias("occurred"),
-        int_of_text("year").alias("year"),
-    )
+    carried = (["occurred_at"] if with_time else []) + ["year", *extra]
+    cur = current_reports(reports, carried)
+    time = [parse_wallclock("occurred_at").alias("occurred")] if with_time else []
+    return cur.select("report_id", *extra, *time, int_of_text("year").alias("year"))
 
 
 def arrests(events: DataFrame) -> DataFrame:
@@ -243,7 +242,7 @@ FROM months LEFT JOIN totals USING (month), span
 
 def yearly_incident_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of current reports per recorded year."""
-    events = incident_events(tables.crime_reports(spark, base_dir))
+    events = incident_events(tables.crime_reports(spark, base_dir), with_time=False)
     return count_by(events, ["year"]).orderBy("year")
 
 
@@ -255,7 +254,7 @@ SELECT yr AS year, count(*) AS n FROM events GROUP BY yr
 
 def incident_counts_by_type_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of current reports per offense category and recorded year."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["primary_type"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["primary_type"], with_time=False)
     return count_by(events, [normalized_category("primary_type").alias("category"), "year"])
 
 
@@ -286,7 +285,7 @@ def top_locations(events: DataFrame, years: Sequence[int] = TOP_PREFIX_YEARS,
 
 def top_block_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten busiest five-character block prefixes in 2018-2020, also written as a text report."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["block"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["block"], with_time=False)
     top = top_locations(events).cache()
     write_top_locations_report(top, fresh_path(spark, "top_block_prefixes_report"))
     return top
@@ -310,7 +309,7 @@ FROM counts ORDER BY n DESC, prefix LIMIT 10
 
 def top_block_prefixes_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every recorded year, its ten busiest block prefixes."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["block"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["block"], with_time=False)
     counts = block_prefix_counts(events, 5, by=["year"])
     ranked = top_k_per_group(counts, "year", "n", 10, tie_order=[F.col("prefix")])
     return ranked.select("year", F.col("rank").cast("int"), "prefix", "n")
@@ -352,7 +351,7 @@ def area_correlation(events: DataFrame, area: str = "beat",
 
 def beat_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Beat pairs ranked by the correlation of their 2016-2020 yearly counts; writes a report."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     pairs = area_correlation(events, "beat")
     out = pairs.select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r")
     out = out.orderBy(F.desc("r"), beat_order(F.col("beat_a")), "beat_a",
@@ -403,7 +402,7 @@ ORDER BY r DESC, TRY_CAST(k_a AS BIGINT), TRY_CAST(k_b AS BIGINT)
 
 def beat_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full long-form correlation matrix of 2016-2020 yearly counts between all beats."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     return area_correlation_matrix(area_year_vectors(events, "beat"), "beat")
 
 
@@ -416,7 +415,7 @@ SELECT k_a AS beat_a, k_b AS beat_b, r FROM pairs
 
 def district_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """District pairs ranked by the correlation of their 2016-2020 yearly counts."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["district"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["district"], with_time=False)
     return area_correlation(events, "district")
 
 
@@ -430,7 +429,7 @@ WHERE TRY_CAST(k_a AS BIGINT) < TRY_CAST(k_b AS BIGINT) AND r IS NOT NULL
 
 def beat_year_dense_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every beat by every year 2016-2020 with its count, zeros included."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     return dense_counts(area_year_vectors(events, "beat"), "beat", CORRELATION_YEARS)
 
 
@@ -447,7 +446,7 @@ def yearly_beat_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     The array holds one element per beat, so its width is the size of the
     beat set (a few hundred police beats), not the size of the log.
     """
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     long = dense_counts(area_year_vectors(events, "beat"), "beat", CORRELATION_YEARS)
     cells = F.struct(beat_order(F.col("beat")).alias("o"), F.col("beat").alias("b"), F.col("n").alias("n"))
     per_year = long.groupBy("year").agg(F.array_sort(F.collect_list(cells)).alias("_cells"))
@@ -456,7 +455,7 @@ def yearly_beat_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_beats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The beats seen in current reports, numbered in integer order, flagged if in the reference."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     seen = events.where(F.col("beat").isNotNull()).select("beat").distinct()
     known = tables.beats(spark, base_dir).select(F.col("beat"), F.lit(True).alias("_known"))
     flagged = seen.join(known, "beat", "left")
@@ -505,7 +504,7 @@ def period_comparison(events: DataFrame,
 
 def period_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per year for 2004-2010 and 2011-2017 with a uniform chi-square test; writes a report."""
-    events = incident_events(tables.crime_reports(spark, base_dir))
+    events = incident_events(tables.crime_reports(spark, base_dir), with_time=False)
     result = period_comparison(events).orderBy("year").cache()
     write_period_report(result, fresh_path(spark, "period_chi_square_report"))
     return result
@@ -557,7 +556,7 @@ def period_homogeneity(events: DataFrame, first: tuple[int, int] = FIRST_PERIOD,
 
 def period_homogeneity_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the 2004-2010 yearly pattern differs from 2011-2017 (2 x 7 chi-square)."""
-    return period_homogeneity(incident_events(tables.crime_reports(spark, base_dir)))
+    return period_homogeneity(incident_events(tables.crime_reports(spark, base_dir), with_time=False))
 
 
 PERIOD_HOMOGENEITY_TEST_SQL = f"""
@@ -585,7 +584,7 @@ FROM e
 
 def top_beats_by_violent_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per recorded year, the ten beats with the most violent incidents."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat", "primary_type"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat", "primary_type"], with_time=False)
     violent = events.where((category_flag("primary_type") == 1) & F.col("beat").isNotNull())
     counts = count_by(violent, ["year", "beat"])
     ranked = top_k_per_group(counts, "year", "n", 10,
@@ -607,7 +606,7 @@ FROM counts QUALIFY rank <= 10
 
 def unknown_beat_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current reports per year whose beat is NULL or missing from the beat reference."""
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     known = tables.beats(spark, base_dir).select("beat")
     unknown = events.join(known, "beat", "left_anti")
     return count_by(unknown, ["year", "beat"])
@@ -626,7 +625,7 @@ SERVICE_YEARS = (2001, 2020)
 def inactive_beat_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Beat-years in service without incidents, and incidents recorded outside service years."""
     lo, hi = SERVICE_YEARS
-    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"])
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     counts = count_by(events.where(F.col("year").between(lo, hi) & F.col("beat").isNotNull()),
                       ["beat", "year"])
     ref = tables.beats(spark, base_dir).select(
@@ -666,7 +665,7 @@ def descriptive_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     Each analysis runs once; its report is written to a fresh folder. The
     result lists the reports: name, folder and number of result rows.
     """
-    events = incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"]).checkpoint()
+    events = incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"], with_time=False).checkpoint()
     top = top_locations(events.select("report_id", "block", "year")).cache()
     pairs = (area_correlation(events.select("report_id", "beat", "year"), "beat")
              .select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r").cache())

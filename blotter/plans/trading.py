@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import SIGNAL_COLUMNS, abs_pct_error, truncate_int
+from blotter.functions.columns import digits_int
 from blotter.operators.bars import (
     STAT_NAMES,
-    block_stats,
-    incomplete_blocks,
-    previous_block_features,
+    bars_of_blocks,
+    blocks_with_previous_stats,
     rejected_bars,
     rows_with_own_block,
     truncate_columns,
-    valid_bars,
-    with_calendar_and_block,
+    validated_blocks,
 )
 from blotter.operators.modeling import (
     assign_folds,
@@ -74,9 +73,14 @@ _SIGNALS_SQL = ", ".join(SIGNAL_COLUMNS)
 _TRUNC_SIGNALS_SQL = ", ".join(f"CAST(trunc({c}) AS INTEGER) AS {c}" for c in SIGNAL_COLUMNS)
 
 
+def calendar_keys() -> dict:
+    """Year and month of a bar: digits 1-4 and 6-7 of its time text (NULL when not digits)."""
+    return {"year": digits_int("time_stamp", 1, 4), "month": digits_int("time_stamp", 6, 2)}
+
+
 def validated_bars(bars: DataFrame) -> DataFrame:
     """Valid bars with year, month and block numbers."""
-    return with_calendar_and_block(valid_bars(bars))
+    return bars_of_blocks(validated_blocks(bars)).withColumns(calendar_keys())
 
 
 # --------------------------------------------------------------------------- ingest
@@ -112,8 +116,8 @@ SELECT trade_id, bar_num, CAST(trunc(profit) AS INTEGER) AS profit, {_TRUNC_SIGN
 
 def bar_block_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trade and block of ten with a valid closing bar: closing, mean, min and max profit."""
-    stats = block_stats(validated_bars(tables.trade_bars(spark, base_dir)))
-    return stats.select("trade_id", "block", "n_bars", "p_last", "p_mean", "p_min", "p_max")
+    blocks = validated_blocks(tables.trade_bars(spark, base_dir)).where(F.col("closed"))
+    return blocks.select("trade_id", "block", "n_bars", "p_last", "p_mean", "p_min", "p_max")
 
 
 BAR_BLOCK_STATS_SQL = f"""
@@ -138,7 +142,10 @@ FROM bars WINDOW w AS (PARTITION BY trade_id, block)
 
 def incomplete_bar_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blocks with valid bars but no valid closing bar (they leave the next block without features)."""
-    return incomplete_blocks(validated_bars(tables.trade_bars(spark, base_dir)))
+    blocks = validated_blocks(tables.trade_bars(spark, base_dir))
+    return (blocks.where(~F.col("closed") & (F.col("n_bars") > 0))
+            .select("trade_id", "block", "n_bars", F.array_max(F.transform("bars", lambda b: b["bar_num"]))
+                    .alias("max_bar")))
 
 
 INCOMPLETE_BAR_BLOCKS_SQL = f"""
@@ -153,10 +160,8 @@ HAVING max(CASE WHEN bar_num = 10 * (block + 1) THEN 1 ELSE 0 END) = 0
 
 def model_rows(bars: DataFrame, truncate: bool = True) -> DataFrame:
     """Bars after the tenth with the previous block's statistics (truncated to int by default)."""
-    valid = validated_bars(bars)
-    stats = block_stats(valid)
     keep = ("trade_id", "bar_num", "year", "month", "profit", *SIGNAL_COLUMNS)
-    rows = previous_block_features(valid, stats, keep)
+    rows = blocks_with_previous_stats(bars, keep, derived=calendar_keys())
     if truncate:
         rows = truncate_columns(rows, ("profit", *SIGNAL_COLUMNS, *PREV_COLUMNS))
     return rows

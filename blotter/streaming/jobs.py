@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.columns import block_index, iso_week, iso_year, lenient_flag, parse_date, parse_wallclock
-from blotter.operators.bars import block_stats, valid_bars, with_calendar_and_block
+from blotter.operators.bars import validated_blocks
 from blotter.operators.panel import top_k
 from blotter.sources import tables
 from blotter.sources.sinks import fresh_path
@@ -196,9 +196,9 @@ class BlockCloseSink:
         touched = fresh.select("trade_id", block_index("bar_num").alias("block")).distinct()
         earlier = (self.bars.read(before=batch_id).withColumn("block", block_index("bar_num"))
                    .join(touched, ["trade_id", "block"], "left_semi").drop("block"))
-        stats = block_stats(with_calendar_and_block(valid_bars(earlier.unionByName(fresh))))
+        stats = validated_blocks(earlier.unionByName(fresh)).where(F.col("closed"))
         updates = (touched.join(stats, ["trade_id", "block"], "left")
-                   .select("trade_id", "block", F.col("n_bars").isNotNull().alias("present"),
+                   .select("trade_id", "block", F.col("closed").isNotNull().alias("present"),
                            "p_last", "p_mean", "p_min", "p_max"))
         self.bars.append(fresh, batch_id)
         self.stats(updates, batch_id)

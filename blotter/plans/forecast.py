@@ -569,3 +569,49 @@ SELECT violent, count(*) AS weeks,
             THEN covar_samp(n, exo_n) / (stddev_samp(n) * stddev_samp(exo_n)) END AS r
 FROM both_weeks GROUP BY violent
 """
+
+
+MAX_LEAD_WEEKS = 8
+
+
+def lagged_request_correlation(reports: DataFrame, requests: DataFrame, max_lead: int = MAX_LEAD_WEEKS) -> DataFrame:
+    """Per violence class and lead k, r between a week's requests and incidents k weeks later.
+
+    Weeks are ISO weeks identified by their Monday. Each request week is
+    paired with the incident week 7k days later by an equi-join on the
+    shifted Monday (both tables hold one row per week, so they stay
+    calendar-sized); only weeks present on both sides count.
+    """
+    events = incident_events(reports, ["primary_type"]).where(F.col("occurred").isNotNull())
+    inc = events.groupBy(category_flag("primary_type").alias("violent"),
+                         week_start(F.col("occurred")).alias("monday")).agg(F.count(F.lit(1)).alias("n"))
+    req = (valid_requests(requests).groupBy(week_start(F.col("received")).alias("_req_monday"))
+           .agg(F.count(F.lit(1)).alias("exo_n")))
+    leads = req.select("_req_monday", "exo_n", F.explode(F.sequence(F.lit(0), F.lit(max_lead))).alias("lead_weeks"))
+    shifted = leads.withColumn("monday", F.date_add("_req_monday", F.col("lead_weeks") * 7))
+    both = shifted.join(inc, "monday")
+    return both.groupBy("violent", "lead_weeks").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        pearson(F.col("exo_n").cast("double"), F.col("n").cast("double")).alias("r"))
+
+
+def request_incident_lagged_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of weekly requests with incidents 0 to 8 weeks later, per violence class."""
+    return lagged_request_correlation(tables.crime_reports(spark, base_dir),
+                                      tables.service_requests(spark, base_dir))
+
+
+REQUEST_INCIDENT_LAGGED_CORRELATION_SQL = f"""
+WITH {CURRENT_REPORTS_SQL}, {_REQUESTS_SQL},
+inc AS (SELECT violent, CAST(date_trunc('week', occurred) AS DATE) AS monday, count(*) AS n
+        FROM events WHERE occurred IS NOT NULL GROUP BY ALL),
+rq AS (SELECT CAST(date_trunc('week', received) AS DATE) AS monday, count(*) AS exo_n
+       FROM req WHERE received IS NOT NULL GROUP BY ALL),
+shifted AS (SELECT CAST(rq.monday + INTERVAL (7 * k) DAY AS DATE) AS monday, CAST(k AS INTEGER) AS lead_weeks, exo_n
+            FROM rq, range(0, 9) t(k)),
+both_weeks AS (SELECT i.violent, s.lead_weeks, i.n, s.exo_n FROM shifted s JOIN inc i USING (monday))
+SELECT violent, lead_weeks, count(*) AS weeks,
+       CASE WHEN stddev_samp(n) > 0 AND stddev_samp(exo_n) > 0
+            THEN covar_samp(exo_n, n) / (stddev_samp(exo_n) * stddev_samp(n)) END AS r
+FROM both_weeks GROUP BY ALL
+"""

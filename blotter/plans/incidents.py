@@ -681,3 +681,47 @@ def descriptive_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [(name, path, {"top_block_prefixes": top, "beat_pair_correlation": pairs,
                           "period_chi_square": periods}[name].count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "report string, path string, result_rows bigint")
+
+# --------------------------------------------------------------------------- rates and densities
+
+
+def arrest_rate_by_beat_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per beat and recorded year: current reports, arrests among them and the arrest share."""
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat", "arrest"], with_time=False)
+    located = events.where(F.col("beat").isNotNull())
+    agg = located.groupBy("beat", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(lenient_flag("arrest"), F.lit(1))).alias("arrests"))
+    return agg.withColumn("arrest_rate", F.col("arrests") / F.col("n"))
+
+
+ARREST_RATE_BY_BEAT_YEAR_SQL = f"""
+WITH {CURRENT_REPORTS_SQL}
+SELECT beat, yr AS year, count(*) AS n, count(*) FILTER (WHERE is_arrest) AS arrests,
+       count(*) FILTER (WHERE is_arrest) / count(*) AS arrest_rate
+FROM events WHERE beat IS NOT NULL GROUP BY ALL
+"""
+
+
+def beat_incident_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reference beat and recorded year: current reports per square kilometre of beat area.
+
+    Beats without an area (or area 0) keep their count with a NULL density.
+    The beat reference is a few hundred rows; Spark's size-checked planner
+    broadcasts it.
+    """
+    events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
+    counts = count_by(events.where(F.col("beat").isNotNull()), ["beat", "year"])
+    ref = tables.beats(spark, base_dir).select("beat", "area_km2")
+    joined = counts.join(ref, "beat")
+    return joined.select("beat", "year", "n", "area_km2",
+                         F.try_divide(F.col("n"), F.col("area_km2")).alias("density"))
+
+
+BEAT_INCIDENT_DENSITY_SQL = f"""
+WITH {CURRENT_REPORTS_SQL},
+counts AS (SELECT beat, yr AS year, count(*) AS n FROM events WHERE beat IS NOT NULL GROUP BY ALL)
+SELECT c.beat, c.year, c.n, b.area_km2,
+       CASE WHEN b.area_km2 <> 0 THEN c.n / b.area_km2 END AS density
+FROM counts c JOIN beats b ON b.beat = c.beat
+"""

@@ -185,7 +185,8 @@ class BlockCloseSink:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.bars = PartLog(spark, f"{root}/bars", tables.TRADE_BARS_SCHEMA)
+        self.bars = PartLog(spark, f"{root}/bars", tables.TRADE_BARS_SCHEMA,
+                            compact=lambda rows: rows.dropDuplicates())
         self.stats = ReplaceSink(spark, f"{root}/stats", BLOCK_OUT_SCHEMA, ["trade_id", "block"],
                                  present="present")
 

@@ -47,38 +47,61 @@ class PartLog:
 
     A part is written to a new folder, then its (batch id, folder) is logged;
     only logged parts are read, and a batch written twice (a replay after a
-    stop) counts once, through its last logged folder.
+    stop) counts once, through its last logged folder. Every
+    ``compact_every`` batches the parts so far are rewritten by ``compact``
+    into one base part that stands for all of them, so a batch reads one
+    base and at most ``compact_every`` recent parts, however long the
+    stream has run.
     """
 
-    LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("path", T.StringType())])
+    LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("path", T.StringType()),
+                               T.StructField("base", T.BooleanType())])
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 compact: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.compact = compact
+        self.compact_every = compact_every
 
-    def parts(self) -> dict[int, str]:
+    def _entries(self) -> list[tuple[int, bool, str]]:
         try:
             log = self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.root}/log")
         except AnalysisException:  # nothing appended yet: the log folder does not exist
-            return {}
-        rows = sorted((r["batch"], r["path"]) for r in log.select("batch", "path").collect())
-        return {b: p for b, p in rows}
+            return []
+        return sorted((r["batch"], bool(r["base"]), r["path"]) for r in log.select("batch", "base", "path").collect())
+
+    def parts(self, before: int | None = None) -> list[str]:
+        """Folders to read for the batches before ``before``: the latest base, then later parts."""
+        entries = [e for e in self._entries() if before is None or e[0] < before]
+        bases = [e for e in entries if e[1]]
+        start = bases[-1][0] if bases else -1
+        latest: dict[int, str] = {}
+        for batch, base, path in entries:
+            if not base and batch > start:
+                latest[batch] = path
+        return ([bases[-1][2]] if bases else []) + [latest[b] for b in sorted(latest)]
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Union of the committed parts (of batches before ``before`` when given)."""
-        paths = [p for b, p in self.parts().items() if before is None or b < before]
+        """The rows of the committed parts (of batches before ``before`` when given)."""
+        paths = self.parts(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        tag = f"b={batch_id:010d}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, batch_id: int, base: bool) -> None:
+        tag = f"b={batch_id:010d}-{'base' if base else 'part'}-{uuid.uuid4().hex}"
         path = f"{self.root}/parts/{tag}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], self.LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(batch_id, path, base)], self.LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/{tag}")
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._write(rows, batch_id, base=False)
+        if self.compact is not None and (batch_id + 1) % self.compact_every == 0:
+            self._write(self.compact(self.read(before=batch_id + 1)), batch_id, base=True)
+
 
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("_record", T.LongType()),
@@ -158,7 +181,7 @@ class ContributionCountSink:
     """
 
     def __init__(self, spark: SparkSession, root: str, key_schema: T.StructType, name: str = "n"):
-        self.versions = PartLog(spark, f"{root}/versions", CONTRIBUTION_SCHEMA)
+        self.versions = PartLog(spark, f"{root}/versions", CONTRIBUTION_SCHEMA, compact=newest_contributions)
         self.counts = DeltaCountSink(spark, f"{root}/counts", key_schema, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

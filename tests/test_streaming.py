@@ -72,3 +72,20 @@ def test_restart_resumes_without_double_counting(spark, sf0001, tmp_path):
     # a rerun with nothing new changes nothing
     third = jobs.weekly_beat_counts_job(spark, str(src), root, max_files=1)
     assert sorted(third.collect()) == sorted(again.collect())
+
+
+def test_compacted_log_reads_like_all_parts(spark, tmp_path):
+    from blotter.streaming.state import CONTRIBUTION_SCHEMA, PartLog, newest_contributions
+
+    log = PartLog(spark, str(tmp_path / "log"), CONTRIBUTION_SCHEMA, compact=newest_contributions, compact_every=3)
+    for b in range(7):
+        rows = spark.createDataFrame([(r, f"v{b}", f"k{(r + b) % 3}") for r in range(b + 2)], CONTRIBUTION_SCHEMA)
+        log.append(rows, b)
+    # batches 0-2 and 3-5 were compacted; reading sees one base plus the part of batch 6
+    assert len(log.parts()) == 2
+    got = sorted(newest_contributions(log.read()).select("_record", "_version", "_key").collect())
+    want = sorted((r, f"v{max(b for b in range(7) if r < b + 2)}", f"k{(r + max(b for b in range(7) if r < b + 2)) % 3}")
+                  for r in range(8))
+    assert [tuple(x) for x in got] == want
+    before = sorted(newest_contributions(log.read(before=4)).collect())
+    assert len(before) == 5

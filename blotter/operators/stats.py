@@ -4,15 +4,8 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from blotter.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 
 def centered_vectors(vectors: DataFrame, key: str, counts: str = "counts") -> DataFrame:
@@ -60,11 +53,10 @@ def ranked_pairs(corr: DataFrame, left: str = "key_a", right: str = "key_b",
 
 
 def chi2_upper_tail(statistic: float, dof: float) -> float:
-    """P(X >= statistic) for X chi-square with ``dof`` degrees of freedom.
+    """P(X >= statistic) for X chi-square with ``dof`` degrees of freedom, in plain Python.
 
-    The regularised upper incomplete gamma Q(dof/2, statistic/2), by its
-    power series below a + 1 and its continued fraction above (as in the
-    standard Numerical Recipes treatment).
+    The same regularised upper incomplete gamma as :func:`chi2_p_value`, for
+    values already on the driver (and as a cross-check of the expression).
     """
     if statistic is None or dof is None or (isinstance(statistic, float) and math.isnan(statistic)):
         return None
@@ -105,12 +97,65 @@ def chi2_upper_tail(statistic: float, dof: float) -> float:
     return math.exp(-x + a * math.log(x) - gln) * h
 
 
-@F.pandas_udf(T.DoubleType())
-def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised column form of :func:`chi2_upper_tail`."""
-    out = [chi2_upper_tail(float(s), float(d)) if pd.notna(s) and pd.notna(d) else None
-           for s, d in zip(statistic, dof)]
-    return pd.Series(np.array(out, dtype="float64"))
+# Lanczos approximation of log-gamma (g = 7, nine coefficients), the standard published set.
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = (
+    0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313,
+    -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
+    1.5056327351493116e-7,
+)
+GAMMA_ITERATIONS = 600
+
+
+def log_gamma(a: Column) -> Column:
+    """ln(Gamma(a)) for a > 0.5 by the Lanczos approximation (relative error ~1e-15)."""
+    z = a - 1.0
+    series = F.lit(LANCZOS_COEFFICIENTS[0])
+    for i, coef in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        series = series + F.lit(coef) / (z + float(i))
+    t = z + LANCZOS_G + 0.5
+    return F.lit(0.5 * math.log(2 * math.pi)) + (z + 0.5) * F.log(t) - t + F.log(series)
+
+
+def chi2_p_value(statistic: Column, dof: Column) -> Column:
+    """P(X >= statistic) for X chi-square with ``dof`` degrees of freedom, as a Spark expression.
+
+    The regularised upper incomplete gamma Q(dof/2, statistic/2): below
+    a + 1 by the power series of P = 1 - Q, above by the continued fraction
+    for Q (modified Lentz), each run for a fixed number of steps with
+    ``aggregate`` over a sequence, so it stays inside the JVM. NULL for a
+    NULL input or dof < 1; 1 for a statistic of 0.
+    """
+    a = dof.cast("double") / 2.0
+    x = statistic.cast("double") / 2.0
+    steps = F.sequence(F.lit(1), F.lit(GAMMA_ITERATIONS))
+    prefix = F.exp(-x + a * F.log(x) - log_gamma(a))
+    series_state = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    series = F.aggregate(
+        steps, series_state,
+        lambda acc, n: F.struct((acc["term"] * x / (a + n)).alias("term"),
+                                (acc["total"] + acc["term"] * x / (a + n)).alias("total")),
+        lambda acc: acc["total"] / a)
+    lower = series * prefix
+    tiny = F.lit(1e-300)
+    b0 = x + 1.0 - a
+    fraction_state = F.struct(b0.alias("b"), (1.0 / tiny).alias("c"), (1.0 / b0).alias("d"), (1.0 / b0).alias("h"))
+
+    def lentz(acc, i):
+        an = -i * (i - a)
+        b = acc["b"] + 2.0
+        d = an * acc["d"] + b
+        d = F.when(F.abs(d) < tiny, tiny).otherwise(d)
+        c = b + an / acc["c"]
+        c = F.when(F.abs(c) < tiny, tiny).otherwise(c)
+        d = 1.0 / d
+        return F.struct(b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * d * c).alias("h"))
+
+    upper = F.aggregate(steps, fraction_state, lentz, lambda acc: acc["h"]) * prefix
+    q = F.when(x < a + 1.0, F.greatest(F.lit(0.0), 1.0 - lower)).otherwise(upper)
+    return (F.when(statistic.isNull() | dof.isNull() | (dof < 1), F.lit(None).cast("double"))
+            .when(x <= 0, F.lit(1.0))
+            .otherwise(q))
 
 
 def chi_square_uniform(counts: DataFrame, n: str = "n") -> DataFrame:

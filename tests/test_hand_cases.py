@@ -218,3 +218,13 @@ def test_hashed_split_is_stable_and_complete(spark):
     assert sorted(a) == sorted(b) and len(a) == df.count()
     share = sum(r["role"] == "train" for r in a) / len(a)
     assert abs(share - 0.75) <= 3 / math.sqrt(len(a))
+
+
+def test_chi2_expression_matches_python_tail(spark):
+    cases = [(0.5, 1), (3.84145882, 1), (18.307038, 10), (53.333333, 5), (2.39, 6), (212.09, 13),
+             (1e-3, 3), (40.0, 40), (120.5, 99), (0.0, 4), (7.0, 2)]
+    df = spark.createDataFrame(cases, "s double, d int")
+    got = [r[0] for r in df.select(stats.chi2_p_value(F.col("s"), F.col("d"))).collect()]
+    for (s, d), p in zip(cases, got):
+        want = stats.chi2_upper_tail(s, d)
+        assert p == pytest.approx(want, rel=1e-9, abs=1e-300), (s, d, p, want)

@@ -89,3 +89,45 @@ def test_compacted_log_reads_like_all_parts(spark, tmp_path):
     assert [tuple(x) for x in got] == want
     before = sorted(newest_contributions(log.read(before=4)).collect())
     assert len(before) == 5
+
+
+RESTARTABLE = [
+    ("crime_reports", jobs.weekly_beat_counts_job, jobs.STREAMING_WEEKLY_BEAT_COUNTS_SQL, None),
+    ("crime_reports", jobs.arrest_hour_counts_job, jobs.STREAMING_ARREST_HOUR_COUNTS_SQL, None),
+    ("crime_reports", jobs.report_upsert_job, jobs.STREAMING_REPORT_UPSERT_SQL, None),
+    ("service_requests", jobs.request_week_counts_job, jobs.STREAMING_SERVICE_REQUEST_WEEKLY_COUNTS_SQL, None),
+    ("trade_bars", jobs.block_close_job, jobs.STREAMING_BAR_BLOCK_CLOSE_SQL, None),
+    ("crime_reports", jobs.prefix_counts_job, None, "prefix"),
+]
+
+
+@pytest.mark.parametrize("table,job,sql,kind", RESTARTABLE, ids=[r[1].__name__ for r in RESTARTABLE])
+def test_every_job_resumes_after_a_stop(spark, odd_dir, tmp_path, table, job, sql, kind):
+    """Two deliveries, a stop, three more: the final state equals the batch result on the dirty table."""
+    import shutil
+
+    from tests.oracle import duckdb_result
+
+    src = tmp_path / "src"
+    src.mkdir()
+    parts = _deliveries(spark, odd_dir, table, 5, str(tmp_path / "staged"))
+    root = str(tmp_path / "job")
+
+    def deliver(paths):
+        for p in paths:
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    shutil.copy(os.path.join(p, f), src / f"{os.path.basename(p)}-{f}")
+
+    deliver(parts[:2])
+    job(spark, str(src), root, max_files=1)
+    deliver(parts[2:])
+    final = job(spark, str(src), root, max_files=2)
+    if sql is not None:
+        assert_same_rows(final, sql, odd_dir)
+    else:
+        got = {r["prefix"]: r["n"] for r in final.collect()}
+        want = duckdb_result(
+            "WITH " + jobs._CURRENT + " SELECT substr(block, 1, 5) AS prefix, count(*) AS n FROM events "
+            "WHERE block IS NOT NULL AND yr IN (2018, 2019, 2020) GROUP BY ALL", odd_dir)
+        assert got == dict(zip(want["prefix"], want["n"]))

@@ -24,22 +24,6 @@ def _no_nulls(columns: Sequence[str]) -> Column:
     return cond
 
 
-def valid_bars(bars: DataFrame, series: str = "trade_id", seq: str = "bar_num") -> DataFrame:
-    """Bars with no NULL field and ``seq >= 1``; copies once; conflicting numbers dropped whole.
-
-    One grouped aggregate does all three: per (series, seq) it keeps the
-    smallest and largest row; the number is valid when both are equal. The
-    partial aggregate collapses copies before the shuffle, so a heavily
-    repeated bar never piles up in one task.
-    """
-    others = [c for c in bars.columns if c not in (series, seq)]
-    complete = bars.where(_no_nulls(bars.columns) & (F.col(seq) >= 1))
-    rows = F.struct(*[F.col(c) for c in others])
-    grouped = complete.groupBy(series, seq).agg(F.min(rows).alias("_lo"), F.max(rows).alias("_hi"))
-    return (grouped.where(F.col("_lo") == F.col("_hi"))
-            .select(series, seq, *[F.col(f"_lo.{c}").alias(c) for c in others]))
-
-
 def rejected_bars(bars: DataFrame, series: str = "trade_id", seq: str = "bar_num") -> DataFrame:
     """Input rows failing validation, each with a reason.
 
@@ -60,50 +44,6 @@ def rejected_bars(bars: DataFrame, series: str = "trade_id", seq: str = "bar_num
     return flagged.where(F.col("reason").isNotNull()).unionByName(conflicts)
 
 
-def with_calendar_and_block(bars: DataFrame, ts: str = "time_stamp", seq: str = "bar_num",
-                            size: int = 10) -> DataFrame:
-    """Add ``year`` and ``month`` (digits 1-4 and 6-7 of the time text) and ``block``."""
-    from blotter.functions.columns import digits_int
-
-    return bars.withColumns({
-        "year": digits_int(ts, 1, 4),
-        "month": digits_int(ts, 6, 2),
-        "block": block_index(seq, size),
-    })
-
-
-def block_stats(bars: DataFrame, value: str = "profit", series: str = "trade_id",
-                seq: str = "bar_num", block: str = "block", size: int = 10) -> DataFrame:
-    """Per (series, block) with a valid closing bar: n_bars, p_last, p_mean, p_min, p_max.
-
-    ``bars`` must be validated (one row per bar number). One grouped
-    aggregate replaces a window-then-filter: the closing bar's value is picked
-    with a conditional aggregate, and blocks without it are dropped.
-    """
-    closing = F.col(seq) == (F.col(block) + 1) * size
-    stats = bars.groupBy(series, block).agg(
-        F.count(F.lit(1)).cast("int").alias("n_bars"),
-        F.max(F.when(closing, F.col(value))).alias("p_last"),
-        F.max(closing.cast("int")).alias("_closed"),
-        F.avg(value).alias("p_mean"),
-        F.min(value).alias("p_min"),
-        F.max(value).alias("p_max"),
-    )
-    return stats.where(F.col("_closed") == 1).drop("_closed")
-
-
-def incomplete_blocks(bars: DataFrame, series: str = "trade_id", seq: str = "bar_num",
-                      block: str = "block", size: int = 10) -> DataFrame:
-    """Blocks with at least one valid bar but no valid closing bar."""
-    closing = F.col(seq) == (F.col(block) + 1) * size
-    g = bars.groupBy(series, block).agg(
-        F.count(F.lit(1)).cast("int").alias("n_bars"),
-        F.max(seq).cast("int").alias("max_bar"),
-        F.max(closing.cast("int")).alias("_closed"),
-    )
-    return g.where(F.col("_closed") == 0).drop("_closed")
-
-
 def rows_with_own_block(bars: DataFrame, value: str = "profit", series: str = "trade_id",
                         seq: str = "bar_num", block: str = "block") -> DataFrame:
     """Every bar with the last (largest number), mean, min and max value of its own block.
@@ -121,24 +61,6 @@ def rows_with_own_block(bars: DataFrame, value: str = "profit", series: str = "t
     )
 
 
-def previous_block_features(bars: DataFrame, stats: DataFrame, keep: Sequence[str],
-                            series: str = "trade_id", seq: str = "bar_num",
-                            block: str = "block", size: int = 10) -> DataFrame:
-    """Bars after the first block with the previous block's statistics attached.
-
-    ``keep`` are the bar columns to return, followed by prev_last,
-    prev_mean, prev_min and prev_max. Statistics of block b - 1 join to
-    block b with an equi-join on (series, block); a block without statistics
-    leaves NULLs.
-    """
-    prev = stats.select(
-        F.col(series), (F.col(block) + 1).alias(block),
-        *[F.col(f"p_{s}").alias(f"prev_{s}") for s in STAT_NAMES])
-    later = bars.where(F.col(seq) > size)
-    joined = later.join(prev, [series, block], "left")
-    return joined.select(*keep, *[f"prev_{s}" for s in STAT_NAMES])
-
-
 def validated_blocks(bars: DataFrame, value: str = "profit", series: str = "trade_id",
                      seq: str = "bar_num", block: str = "block", size: int = 10) -> DataFrame:
     """One row per (series, block) with its valid bars and statistics, from one shuffle.

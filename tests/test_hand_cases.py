@@ -1,4 +1,8 @@
-"""Small hand-built inputs with known answers, including malformed rows."""
+"""Small hand-built inputs with known answers, including malformed rows.
+
+All rows here are made up for the tests; the malformed times, flags and
+conflicting bars are deliberately corrupted input.
+"""
 
 from __future__ import annotations
 
@@ -171,9 +175,9 @@ def test_conflicting_and_copied_bars(spark):
     conflict = bars.where("bar_num = 5").withColumn("profit", F.lit(99.0))
     stray = bars.where("bar_num = 1").withColumn("bar_num", F.lit(0))
     dirty = bars.unionByName(copy).unionByName(conflict).unionByName(stray)
-    from blotter.operators.bars import rejected_bars, valid_bars
+    from blotter.operators.bars import bars_of_blocks, rejected_bars, validated_blocks
 
-    valid = valid_bars(dirty)
+    valid = bars_of_blocks(validated_blocks(dirty))
     assert sorted(r["bar_num"] for r in valid.collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 10]
     rejected = rejected_bars(dirty).collect()
     assert sorted((r["bar_num"], r["reason"]) for r in rejected) == [(0, "bad_bar_num"), (5, "conflict"), (5, "conflict")]

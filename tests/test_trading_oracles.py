@@ -29,3 +29,17 @@ CASES = [
 def test_matches_duckdb(spark, query, sql, folder):
     base = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, base), sql, base)
+
+
+def test_quarantine_accounts_for_every_row(spark, odd_dir):
+    from blotter.operators.bars import rejected_bars
+    from blotter.sources import tables
+
+    bars = tables.trade_bars(spark, odd_dir)
+    rejected = rejected_bars(bars)
+    valid = tr.validated_bars(bars)
+    kept = bars.exceptAll(rejected.drop("reason"))
+    assert rejected.count() + kept.count() == bars.count()
+    assert kept.distinct().count() == valid.count()
+    assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) <= {
+        "null_field", "bad_bar_num", "conflict"}

@@ -60,8 +60,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a result as CSV with a header line; quotes are escaped by doubling."""
+    """Write a result as CSV with a header line; quotes are escaped by doubling.
+
+    Spark's CSV writer trims white space around values by default; it is
+    kept here, so text reads back exactly as it was.
+    """
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

@@ -107,3 +107,8 @@ def trade_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def beats(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "beats")
+
+
+def literal_table(spark: SparkSession, values, name: str, dtype: str = "int") -> DataFrame:
+    """A one-column table of the given values (periods, years, labels) for joins and grids."""
+    return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")

@@ -444,19 +444,35 @@ SEARCH_GRID = ((10, 3), (10, 5), (20, 3), (20, 5))
 
 
 def forest_parameter_search(spark: SparkSession, base_dir: str,
-                            grid: Sequence[tuple[int, int]] = SEARCH_GRID) -> DataFrame:
-    """Walk-forward mean MAPE for each (trees, depth) pair of a small grid; rank 1 is chosen."""
-    rows = model_rows(tables.trade_bars(spark, base_dir)).checkpoint()
-    results = []
-    for trees, depth in grid:
-        counts, preds = walk_forward_predictions(spark, rows, numTrees=trees, maxDepth=depth)
-        summary = metric_summary(fold_mape(counts, preds)).collect()[0]
-        results.append((trees, depth, summary["avg_mape"], summary["min_mape"], summary["max_mape"],
-                        summary["n_folds"]))
-    table = spark.createDataFrame(
-        results, "num_trees int, max_depth int, avg_mape double, min_mape double, max_mape double, "
-                 "n_folds bigint")
+                            grid: Sequence[tuple[int, int]] = SEARCH_GRID, parallelism: int = 4) -> DataFrame:
+    """Walk-forward mean MAPE for each (trees, depth) pair of a small grid; rank 1 is chosen.
+
+    Every (grid point, fold) fit is independent, so all of them go through
+    one pool; each fold's predictions are written once and scored per point.
+    """
+    rows = complete_rows(model_rows(tables.trade_bars(spark, base_dir))).checkpoint()
+    counts = fold_counts(rows, spark).cache()
+    fitted = [r for r in counts.collect() if r["n_train"] > 0 and r["n_test"] > 0]
+
+    def one(task):
+        (trees, depth), fold = task
+        y, half = fold["train_year"], fold["train_months"]
+        lo, hi = (1, 6) if half == "1-6" else (7, 12)
+        train = rows.where((F.col("year") == y) & F.col("month").between(lo, hi))
+        test = rows.where((F.col("year") == fold["test_year"]) & (F.col("month") == fold["test_month"]))
+        scored = _fit_and_score(train, test, numTrees=trees, maxDepth=depth)
+        mape_value = scored.agg(F.avg(abs_pct_error("actual", "prediction"))).collect()[0][0]
+        return trees, depth, y, half, mape_value
+
+    results = run_concurrently(one, [(point, fold) for point in grid for fold in fitted], parallelism)
+    per_fold = spark.createDataFrame(
+        results, "num_trees int, max_depth int, train_year int, train_months string, mape double")
+    points = spark.createDataFrame(list(grid), "num_trees int, max_depth int")
+    summary = (points.join(per_fold, ["num_trees", "max_depth"], "left")
+               .groupBy("num_trees", "max_depth")
+               .agg(F.avg("mape").alias("avg_mape"), F.min("mape").alias("min_mape"),
+                    F.max("mape").alias("max_mape"), F.count("mape").alias("n_folds")))
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col("avg_mape").asc_nulls_last(), "num_trees", "max_depth")
-    return table.withColumn("rank", F.row_number().over(w).cast("int"))
+    return summary.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -5,10 +5,12 @@ The table lives in a folder as numbered snapshots::
     <root>/data/v=000001/...   the full table after merge 1
     <root>/log/v=000001/...    one row: the delivery applied and its version
 
-A merge reads the latest committed snapshot, combines it with the
-delivery's newest row per key, keeps the newer row per key and writes the
-next snapshot; only after that write succeeds is the log row written, which
-commits the version. A stop at any point leaves the last committed version
+A merge finds the delivery rows that win (a new key, or a strictly later
+ordering value than the stored row) by joining the delivery with a narrow
+(key, order) projection of the snapshot, drops the rows they replace with an
+anti-join on the winning keys, and writes the next snapshot; only after that
+write succeeds is the log row written, which commits the version. Full
+stored rows are never shuffled: a small delivery's keys are broadcast. A stop at any point leaves the last committed version
 intact, and a restart resumes after the last delivery in the log. Merging a
 delivery again changes nothing, because a row replaces the stored one only
 when its ordering value is strictly later.
@@ -41,6 +43,7 @@ class KeyedTable:
         self.schema = schema
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = order
+        self._rows: list[tuple[int, str]] | None = None
 
     # ------------------------------------------------------------------ log
     def _log(self) -> DataFrame | None:
@@ -50,10 +53,12 @@ class KeyedTable:
             return None
 
     def _log_rows(self) -> list[tuple[int, str]]:
-        log = self._log()
-        if log is None:
-            return []
-        return [(r["version"], r["delivery"]) for r in log.select("version", "delivery").collect()]
+        """Committed (version, delivery) pairs; read once, then kept up to date by this writer."""
+        if self._rows is None:
+            log = self._log()
+            self._rows = [] if log is None else [
+                (r["version"], r["delivery"]) for r in log.select("version", "delivery").collect()]
+        return self._rows
 
     def applied(self) -> list[str]:
         """Deliveries merged so far, in the order they were applied."""
@@ -78,16 +83,27 @@ class KeyedTable:
         table.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/data/v={v:06d}")
         log_row = self.spark.createDataFrame([(v, delivery_id)], _LOG_SCHEMA)
         log_row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/v={v:06d}")
+        self._log_rows().append((v, delivery_id))
         return self.current()
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> DataFrame:
-        """Upsert one delivery and commit it as the next version."""
+        """Upsert one delivery and commit it as the next version.
+
+        A delivery row replaces the stored row of its key only when its
+        ordering value is strictly later; within the delivery the newest row
+        per key competes (copies pre-combined before the shuffle).
+        """
         cols = [f.name for f in self.schema.fields]
-        incoming = latest_per_key(delivery.select(*cols), self.key, self.order)
+        incoming = latest_per_key(delivery.select(*cols), self.key, self.order).select(*cols)
         stored = self.current()
-        combined = stored.unionByName(incoming.select(*cols))
-        merged = latest_per_key(combined, self.key, self.order).select(*cols)
-        return self.commit(merged, delivery_id)
+        if self.version() == 0:
+            return self.commit(incoming, delivery_id)
+        previous = stored.select(*self.key, F.col(self.order).alias("_stored_order"))
+        winners = (incoming.join(previous, self.key, "left")
+                   .where(F.col("_stored_order").isNull() | (F.col(self.order) > F.col("_stored_order")))
+                   .select(*cols))
+        kept = stored.join(winners.select(*self.key), self.key, "left_anti")
+        return self.commit(kept.unionByName(winners), delivery_id)
 
     def apply(self, deliveries: Iterable[tuple[str, DataFrame]], resume: bool = True) -> DataFrame:
         """Merge deliveries in order; with ``resume``, skip those already in the log."""

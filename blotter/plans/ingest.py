@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import int_of_text, iso_week, lenient_flag, parse_date, parse_wallclock
-from blotter.operators.keyed import KeyedTable, delivery_slices, upsert_latest
+from blotter.operators.keyed import KeyedTable, upsert_latest
 from blotter.sources import tables
 from blotter.sources.csv import positional_records
 from blotter.sources.sinks import fresh_path, write_table
@@ -141,6 +141,23 @@ INCIDENT_CURRENT_SNAPSHOT_SQL = CURRENT_SNAPSHOT_SQL
 REPLAYED_DELIVERIES = ("2010", "2015")
 
 
+def yearly_deliveries(reports: DataFrame, ts: str = "updated_on") -> list[tuple[str, DataFrame]]:
+    """Cut the reports into deliveries by calendar year of ``ts``, oldest first.
+
+    Each delivery is a half-open time range, which the Parquet reader can
+    check against row-group statistics, so a delivery reads little more than
+    its own rows when the table is stored in delivery order.
+    """
+    years = [r[0] for r in reports.select(F.year(ts).alias("_y")).distinct().orderBy("_y").collect()
+             if r[0] is not None]
+    out = []
+    for y in years:
+        lo = F.make_timestamp_ntz(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        hi = F.make_timestamp_ntz(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        out.append((str(y), reports.where((F.col(ts) >= lo) & (F.col(ts) < hi))))
+    return out
+
+
 def merge_incident_deliveries(spark: SparkSession, reports: DataFrame, root: str,
                               replay: tuple[str, ...] = REPLAYED_DELIVERIES) -> DataFrame:
     """Merge the reports delivery by delivery (calendar year of ``updated_on``).
@@ -150,7 +167,7 @@ def merge_incident_deliveries(spark: SparkSession, reports: DataFrame, root: str
     merged once more, as after a stop, and leave the table unchanged.
     """
     table = KeyedTable(spark, root, reports.schema, "report_id", "updated_on")
-    slices = delivery_slices(reports, F.year("updated_on"))
+    slices = yearly_deliveries(reports)
     table.apply(slices, resume=True)
     by_id = dict(slices)
     for delivery in replay:

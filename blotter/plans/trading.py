@@ -27,7 +27,6 @@ from blotter.operators.bars import (
 from blotter.operators.modeling import (
     assign_folds,
     encoded_pipeline,
-    fold_months,
     metric_summary,
     run_concurrently,
     stable_order,

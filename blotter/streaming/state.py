@@ -16,7 +16,6 @@ changes nothing. Spark's checkpoint holds the source offsets.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -261,10 +260,3 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(pattern)
 
-
-def key_json_schema(fields: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-def parse_key(key: str) -> dict:
-    return json.loads(key)

@@ -475,3 +475,37 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
 
     w = Window.orderBy(F.col("avg_mape").asc_nulls_last(), "num_trees", "max_depth")
     return summary.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
+                     start: int = FOLD_START, end: int = FOLD_END) -> DataFrame:
+    """Per walk-forward fold, the fitted forest's importance of each of the 32 inputs.
+
+    Each fold's forest is fitted as in the backtest; its importance vector
+    (one value per input, 32 in all) is the only thing returned to the driver.
+    """
+    complete = complete_rows(rows)
+    counts = fold_counts(complete, spark, start, end)
+    fitted = [r for r in counts.collect() if r["n_train"] > 0]
+
+    def one(fold):
+        y, half = fold["train_year"], fold["train_months"]
+        lo, hi = (1, 6) if half == "1-6" else (7, 12)
+        train = complete.where((F.col("year") == y) & F.col("month").between(lo, hi))
+        pipeline = encoded_pipeline([], list(MODEL_FEATURES), "profit", invalid="skip")
+        model = pipeline.fit(stable_order(train.withColumn("profit", F.col("profit").cast("double")),
+                                          ["trade_id", "bar_num"]))
+        weights = model.stages[-1].featureImportances.toArray().tolist()
+        return [(y, half, name, float(w)) for name, w in zip(MODEL_FEATURES, weights)]
+
+    rows_out = [r for part in run_concurrently(one, fitted, parallelism) for r in part]
+    table = spark.createDataFrame(rows_out, "train_year int, train_months string, feature string, importance double")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("train_year", "train_months").orderBy(F.desc("importance"), "feature")
+    return table.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def backtest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which signals and block statistics each walk-forward fold's forest relies on."""
+    return fold_importances(spark, model_rows(tables.trade_bars(spark, base_dir)).checkpoint())

@@ -97,3 +97,16 @@ def test_expanding_window_counts_are_exact(spark, sf001):
         assert r["n_test"] == per.get(m, 0)
         assert r["n_train"] == sum(v for k, v in per.items() if k < m)
         assert (r["mape"] is None) or r["mape"] >= 0
+
+
+def test_fold_importances_sum_to_one(spark, sf001):
+    out = trading.backtest_feature_importance(spark, sf001).collect()
+    folds = {}
+    for r in out:
+        folds.setdefault((r["train_year"], r["train_months"]), []).append(r)
+    counts = {(r["train_year"], r["train_months"]): r["n_train"] for r in trading.fold_row_counts(spark, sf001).collect()}
+    assert set(folds) == {k for k, n in counts.items() if n > 0}
+    for rows in folds.values():
+        assert len(rows) == len(trading.MODEL_FEATURES)
+        assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-6) or sum(r["importance"] for r in rows) == 0
+        assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))

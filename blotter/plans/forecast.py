@@ -383,11 +383,10 @@ def fit_segment(rows: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame | No
 
     Returns (scored test rows or None, n_train, n_test).
     """
-    split = split_rows(rows, seed).cache()
+    split = split_rows(rows, seed)
     counts = {r["role"]: r["count"] for r in split.groupBy("role").count().collect()}
     n_train, n_test = counts.get("train", 0), counts.get("test", 0)
     if n_train == 0 or n_test == 0:
-        split.unpersist()
         return None, n_train, n_test
     cats = [f"{c}_cat" for c in CATEGORICAL]
     pipeline = encoded_pipeline(cats, list(NUMERIC), LABEL, seed=seed)

@@ -381,21 +381,27 @@ SELECT 'violent', count(*), avg((next_n - n) * (next_n - n)) FROM features WHERE
 def fit_segment(rows: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame | None, int, int]:
     """Split a segment's rows, fit the encoders and forest on its training rows, score the test rows.
 
-    Returns (scored test rows or None, n_train, n_test).
+    Returns (scored test rows or None, n_train, n_test). The split is cached
+    while the counts, the fit and the scoring read it, and released once the
+    scored rows are written out (the returned frame reads those files).
     """
-    split = split_rows(rows, seed)
-    counts = {r["role"]: r["count"] for r in split.groupBy("role").count().collect()}
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
-    if n_train == 0 or n_test == 0:
-        return None, n_train, n_test
-    cats = [f"{c}_cat" for c in CATEGORICAL]
-    pipeline = encoded_pipeline(cats, list(NUMERIC), LABEL, seed=seed)
-    train = with_text_categories(split.where(F.col("role") == "train"))
-    train = stable_order(train.withColumn(LABEL, F.col(LABEL).cast("double")), list(PANEL_KEYS))
-    model = pipeline.fit(train)
-    test = with_text_categories(split.where(F.col("role") == "test"))
-    scored = model.transform(test).select(*PANEL_KEYS, "n", F.col(LABEL).alias("actual"), "prediction")
-    return scored, n_train, n_test
+    spark = rows.sparkSession
+    split = split_rows(rows, seed).cache()
+    try:
+        counts = {r["role"]: r["count"] for r in split.groupBy("role").count().collect()}
+        n_train, n_test = counts.get("train", 0), counts.get("test", 0)
+        if n_train == 0 or n_test == 0:
+            return None, n_train, n_test
+        cats = [f"{c}_cat" for c in CATEGORICAL]
+        pipeline = encoded_pipeline(cats, list(NUMERIC), LABEL, seed=seed)
+        train = with_text_categories(split.where(F.col("role") == "train"))
+        train = stable_order(train.withColumn(LABEL, F.col(LABEL).cast("double")), list(PANEL_KEYS))
+        model = pipeline.fit(train)
+        test = with_text_categories(split.where(F.col("role") == "test"))
+        scored = model.transform(test).select(*PANEL_KEYS, "n", F.col(LABEL).alias("actual"), "prediction")
+        return write_table(scored, fresh_path(spark, "segment_scores")), n_train, n_test
+    finally:
+        split.unpersist()
 
 
 def segment_scores(spark: SparkSession, rows: DataFrame, segments: dict[str, Column],
@@ -406,8 +412,6 @@ def segment_scores(spark: SparkSession, rows: DataFrame, segments: dict[str, Col
     def one(item):
         name, cond = item
         scored, n_train, n_test = fit_segment(rows.where(cond))
-        if scored is not None:
-            scored = write_table(scored, fresh_path(spark, "segment_scores"))
         return name, scored, n_train, n_test
 
     return run_concurrently(one, list(segments.items()), parallelism)

@@ -110,3 +110,20 @@ def test_fold_importances_sum_to_one(spark, sf001):
         assert len(rows) == len(trading.MODEL_FEATURES)
         assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-6) or sum(r["importance"] for r in rows) == 0
         assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_recursive_forecast_covers_every_series(spark, sf001, features):
+    out = forecast.recursive_multi_week_forecast(spark, sf001).cache()
+    series = features.select(*forecast.SERIES_KEYS).distinct().count()
+    assert out.count() == series * forecast.HORIZON
+    per = out.groupBy(*forecast.SERIES_KEYS).agg(F.collect_set("step").alias("steps")).collect()
+    assert all(sorted(r["steps"]) == list(range(1, forecast.HORIZON + 1)) for r in per)
+    lo, hi = features.agg(F.min("next_n"), F.max("next_n")).first()
+    assert out.where((F.col("prediction") < lo - 1e-9) | (F.col("prediction") > hi + 1e-9)).count() == 0
+
+
+def test_feature_importance_is_a_distribution(spark, sf001):
+    rows = forecast.forest_feature_importance(spark, sf001).collect()
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0, abs=1e-6)
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+    assert {r["input"] for r in rows} >= set(forecast.NUMERIC)

@@ -29,3 +29,18 @@ CASES = [
 def test_matches_duckdb(spark, query, sql, folder):
     base = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (fc.weekly_dense_panel, fc.WEEKLY_DENSE_PANEL_SQL),
+    (fc.calendar_lag_features, fc.CALENDAR_LAG_FEATURES_SQL),
+    (fc.request_incident_lagged_correlation, fc.REQUEST_INCIDENT_LAGGED_CORRELATION_SQL),
+], ids=["dense_panel", "calendar_lags", "lagged_correlation"])
+def test_results_do_not_depend_on_the_session_zone(spark, query, sql):
+    base = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same_rows(query(spark, base), sql, base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -68,10 +68,13 @@ def ingest_incidents(reports: DataFrame, versions_path: str, quarantine_path: st
     Each run writes new folders, so a rerun after a stop produces the same
     tables from the same input; a half-written folder is never committed.
     """
-    versions = report_versions(reports)
-    typed = typed_versions(versions).where(F.col("occurred").isNotNull())
+    readable = parse_wallclock("occurred_at").isNotNull()
+    # Copies of a version agree in every column, so splitting rows by time readability
+    # before collapsing copies gives the same versions, and each side shuffles only its rows.
+    typed = typed_versions(report_versions(reports.where(readable)))
     good = write_table(typed, versions_path, partition_by=["year"])
-    bad = write_table(quarantined_versions(versions), quarantine_path)
+    bad = write_table(quarantined_versions(report_versions(reports.where(~readable | F.col("occurred_at").isNull()))),
+                      quarantine_path)
     return good.select(*INCIDENT_VERSION_COLUMNS), bad
 
 
@@ -108,7 +111,9 @@ SELECT * FROM typed WHERE occurred IS NOT NULL
 
 def incident_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report versions rejected at ingest for a missing or unreadable occurrence time."""
-    return quarantined_versions(report_versions(tables.crime_reports(spark, base_dir)))
+    reports = tables.crime_reports(spark, base_dir)
+    unusable = F.col("occurred_at").isNull() | parse_wallclock("occurred_at").isNull()
+    return quarantined_versions(report_versions(reports.where(unusable)))
 
 
 INCIDENT_QUARANTINE_SQL = """

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.text import filled, text_bytes, text_slices
+from blotter.llm.text import cut_at, filled, spread, text_bytes, text_slices
 
 SEQUENCE = 1024
 END = 0
@@ -95,14 +95,9 @@ class WordTokenizer:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         cuts = _word_cuts(data, documents)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts),
-                                                 pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        pool, starts, sizes = self._distinct(words.dictionary)
-        use = words.indices.to_numpy()
-        lengths = sizes[use]
-        ends = np.cumsum(lengths)
-        ids = pool[np.repeat(starts[use] - (ends - lengths), lengths) + np.arange(ends[-1])]
-        return ids, np.concatenate([[0], ends])[np.searchsorted(cuts, documents)]
+        words = cut_at(data, cuts)
+        ids, ends = spread(*self._distinct(words.dictionary), words.indices.to_numpy())
+        return ids, ends[np.searchsorted(cuts, documents)]
 
 
 def piece_lengths(tokens: int, sequence: int = SEQUENCE) -> list[int]:

@@ -68,3 +68,16 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if full.any():
         out[full] = np.add.reduceat(values, offsets[:-1][full], axis=0, dtype=out.dtype)
     return out
+
+
+def spread(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``pool[start:start + size]`` in the order of ``use``, and the offsets of the runs in them."""
+    lengths = sizes[use]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return pool[np.repeat(starts[use] - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets
+
+
+def cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.DictionaryArray:
+    """The pieces of UTF-8 bytes between neighbouring cuts, each distinct one held once."""
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)),
+                                            pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()

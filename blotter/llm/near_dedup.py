@@ -5,10 +5,10 @@ smallest and the largest hash are kept, so every evaluation gives two values of
 signature. Five values make a band, and sets that share a band are candidates.
 
 A band can be shared by very many copies, so candidates are not paired with each other:
-each is compared with one pivot of its band, and the links form components. Only sets that
-share a band and are still in different components are then compared pair by pair. So no
-link between candidates is lost, and a large group costs about as many comparisons as it
-has members.
+each is compared with one pivot of its band, and the links form components. What shares
+bands and is still in different components is then compared in blocks: a task gets the texts
+of two blocks, multiplies their shingle matrices and returns only the links. So no link
+between candidates is lost, and no table of pairs within a group is ever made.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
@@ -30,6 +30,9 @@ from blotter.sources.sinks import fresh_path, write_table
 BAND = 5
 BANDS = 32
 PERCENT = 80
+#: Texts of a block, and shingles that are compared at once.
+BLOCK = 512
+TILE = 20_000
 #: One task's share of the comparisons with a pivot.
 CHUNK = 2000
 
@@ -146,9 +149,71 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int = PER
     return rows.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _comparable(one: str, other: str, percent: int) -> Column:
-    """Whether two set sizes allow the similarity at all."""
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+def _similar_rows(shingles: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray,
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a text of ``one`` and a text of ``other`` that are similar enough, by multiplied shingle matrices."""
+    sizes = np.diff(offsets)
+    use = np.concatenate([shingles[offsets[i]:offsets[i + 1]] for i in other])
+    row = np.repeat(np.arange(len(other)), sizes[other])
+    left, right, start = [], [], 0
+    while start < len(one):
+        stop = start + max(1, int(np.searchsorted(np.cumsum(sizes[one[start:]]), TILE)))
+        tile = one[start:stop]
+        columns, own = np.unique(np.concatenate([shingles[offsets[i]:offsets[i + 1]] for i in tile]), return_inverse=True)
+        first = np.zeros((len(tile), len(columns)), np.float32)
+        first[np.repeat(np.arange(len(tile)), sizes[tile]), own] = 1
+        place = np.minimum(np.searchsorted(columns, use), len(columns) - 1)
+        found = columns[place] == use
+        second = np.zeros((len(other), len(columns)), np.float32)
+        second[row[found], place[found]] = 1
+        both = first @ second.T
+        a, b = np.nonzero(100 * both >= percent * (sizes[tile][:, None] + sizes[other] - both))
+        left.append(tile[a])
+        right.append(other[b])
+        start = stop
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _between_components(stars: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different components among sets that share bands, directly or through others.
+
+    Large components fill blocks of their own, which are not compared with each other; the
+    small ones of a cluster share blocks.
+    """
+    spark = stars.sparkSession
+    clusters = connected_components(stars.select(F.col("pivot").alias("a"), F.col("other").alias("b")))
+    placed = (clusters.withColumnRenamed("component", "cluster").withColumnRenamed("node", "set")
+              .join(groups, F.col("set") == F.col("node"), "left")
+              .select("set", "cluster", F.coalesce("component", "set").alias("component")))
+    sizes = placed.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size"))
+    small = F.sum(F.when(F.col("size") < BLOCK, F.col("size")).otherwise(0))
+    mixed = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("components"), small.alias("small")).where("components > 1")
+    large = F.col("size") >= BLOCK
+    parts = F.ceil(F.when(large, F.col("size")).otherwise(F.col("small")) / BLOCK)
+    part = F.pmod(F.when(large, F.xxhash64("set")).otherwise(F.xxhash64("component")), parts)
+    owner = F.when(large, F.col("component"))
+    members = write_table(placed.join(sizes, ["cluster", "component"]).join(mixed, "cluster").select(
+        "set", "component", "cluster", owner.alias("owner"), F.xxhash64("cluster", owner, part).alias("block")),
+        fresh_path(spark, "blocks"))
+    blocks = members.select("cluster", "owner", "block").distinct()
+    one, other = blocks.alias("one"), blocks.alias("other")
+    tasks = (one.join(other, F.col("one.cluster") == F.col("other.cluster"))
+             .where((F.col("one.block") <= F.col("other.block"))
+                    & ~F.coalesce(F.col("one.owner") == F.col("other.owner"), F.lit(False)))
+             .select(F.col("one.block").alias("first"), F.col("other.block").alias("second")))
+    dealt = tasks.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    rows = dealt.join(members, "block").join(texts, "set").select("first", "second", "block", "set", "component", "text")
+
+    def compare(table: pa.Table) -> pa.Table:
+        shingles, offsets = shingle_sets(table.column("text").combine_chunks(), words)
+        block, sets, component = (table.column(c).to_numpy() for c in ("block", "set", "component"))
+        one = np.flatnonzero(block == table.column("first")[0].as_py())
+        other = np.flatnonzero(block == table.column("second")[0].as_py())
+        a, b = _similar_rows(shingles, offsets, one, other, percent)
+        apart = component[a] != component[b]
+        return pa.table({"a": sets[a[apart]], "b": sets[b[apart]]})
+
+    return rows.groupBy("first", "second").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -172,21 +237,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
     texts = write_table(_texts_of(docs, signed, wanted, words), fresh_path(spark, "candidate_texts"))
     links = write_table(confirmed(stars, texts, words, percent), fresh_path(spark, "links"))
 
-    groups = connected_components(links)
-    placed = (nodes.join(wanted, "set", "left_semi").join(groups, F.col("set") == F.col("node"), "left")
-              .select("set", "n_shingles", F.coalesce("component", "set").alias("component"), F.explode("bands").alias("band")))
-    placed = write_table(placed, fresh_path(spark, "placed_candidates"))
-    open_bands = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low != high").select("band"))
-    apart = placed.join(open_bands, "band", "left_semi")
-    one, other = apart.alias("one"), apart.alias("other")
-    rest = (one.join(other, F.col("one.band") == F.col("other.band"))
-            .where((F.col("one.component") < F.col("other.component"))
-                   & _comparable("one.n_shingles", "other.n_shingles", percent))
-            .select(F.least("one.set", "other.set").alias("pivot"), F.greatest("one.set", "other.set").alias("other"))
-            .distinct().join(stars, ["pivot", "other"], "left_anti"))
-    rest = write_table(rest, fresh_path(spark, "remaining_pairs"))
-    groups = connected_components(links.unionByName(confirmed(rest, texts, words, percent)))
+    more = _between_components(stars, connected_components(links), texts, words, percent)
+    groups = connected_components(links.unionByName(more))
 
     rows = (signed.join(groups, (F.col("set") == F.col("node")) & (F.col("n_shingles") > 0), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component")))

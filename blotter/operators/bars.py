@@ -143,7 +143,8 @@ def blocks_with_previous_stats(bars: DataFrame, keep: Sequence[str], value: str
     own = _unique_numbers(F.filter("_entries", lambda e: e["kind"] == 0), seq)
     prev = _unique_numbers(F.filter("_entries", lambda e: e["kind"] == 1), seq)
     closing = F.filter(prev, lambda e: e[seq] == F.col(block) * size)
-    values = F.transform(prev, lambda e: e[value])
+    in_order = F.array_sort(F.transform(prev, lambda e: F.struct(e[seq], e[value].alias("value"))))
+    values = F.transform(in_order, lambda e: e["value"])  # a fixed order, so that rounding is the same everywhere
     closed = F.size(closing) == 1
     stats = {
         "prev_last": F.when(closed, closing[0][value]),

@@ -1,27 +1,27 @@
 """A keyed table kept current by merging deliveries (upserts).
 
-The table lives in a folder as numbered snapshots::
-
-    <root>/data/v=000001/...   the full table after merge 1
-    <root>/log/v=000001/...    one row: the delivery applied and its version
-
-A merge finds the delivery rows that win (a new key, or a strictly later
-ordering value than the stored row) by joining the delivery with a narrow
-(key, order) projection of the snapshot, drops the rows they replace with an
-anti-join on the winning keys, and writes the next snapshot; only after that
-write succeeds is the log row written, which commits the version. Full
-stored rows are never shuffled: a small delivery's keys are broadcast. A stop at any point leaves the last committed version
-intact, and a restart resumes after the last delivery in the log. Merging a
+The table is an append-only set of folders, named by a log::
+
+    <root>/data/<unique>/...   the newest row per key of one delivery, or a whole table
+    <root>/log/...             one row per committed folder
+
+A merge writes only the delivery's own rows, then appends a log row, which
+commits them. A stop between the two leaves a folder that no log row names, and
+a restart writes the delivery again to another one. Reading takes the latest row
+per key over the folders since the last whole table. When the rows merged since
+then outnumber it, the current rows are written as the next whole table. Merging a
 delivery again changes nothing, because a row replaces the stored one only
 when its ordering value is strictly later.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,11 +30,14 @@ from blotter.operators.versions import latest_per_key
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("delivery", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("whole", T.BooleanType()),
+    T.StructField("rows", T.LongType()),
 ])
 
 
 class KeyedTable:
-    """Snapshot-versioned table keyed by ``key``, ordered by ``order`` for conflicts."""
+    """Versioned table keyed by ``key``, ordered by ``order`` for conflicts."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  key: str | Sequence[str], order: str | None = None):
@@ -43,7 +46,7 @@ class KeyedTable:
         self.schema = schema
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = order
-        self._rows: list[tuple[int, str]] | None = None
+        self._rows: list[Row] | None = None
 
     # ------------------------------------------------------------------ log
     def _log(self) -> DataFrame | None:
@@ -52,38 +55,55 @@ class KeyedTable:
         except AnalysisException:  # nothing committed yet: the log folder does not exist
             return None
 
-    def _log_rows(self) -> list[tuple[int, str]]:
-        """Committed (version, delivery) pairs; read once, then kept up to date by this writer."""
+    def _log_rows(self) -> list[Row]:
+        """Committed folders by version; read once, then kept up to date by this writer."""
         if self._rows is None:
             log = self._log()
-            self._rows = [] if log is None else [
-                (r["version"], r["delivery"]) for r in log.select("version", "delivery").collect()]
+            self._rows = [] if log is None else log.orderBy("version").collect()
         return self._rows
 
     def applied(self) -> list[str]:
         """Deliveries merged so far, in the order they were applied."""
-        return [d for _, d in sorted(self._log_rows())]
+        return [r["delivery"] for r in self._log_rows() if r["delivery"] is not None]
 
     def version(self) -> int:
-        rows = self._log_rows()
-        return max((v for v, _ in rows), default=0)
+        return max((r["version"] for r in self._log_rows()), default=0)
 
     # ------------------------------------------------------------------ data
+    def _live(self) -> list[Row]:
+        """The last whole table and what was merged since."""
+        rows = self._log_rows()
+        return rows[max((i for i, r in enumerate(rows) if r["whole"]), default=0):]
+
     def current(self) -> DataFrame:
         """The table as of the last committed version (empty before the first)."""
-        v = self.version()
-        if v == 0:
+        live, cols = self._live(), self.schema.names
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v:06d}")
+        parts = [self.spark.read.schema(self.schema).parquet(r["path"]) for r in live]
+        if len(parts) == 1:
+            return parts[0]
+        # of rows with equal ordering values the one merged first stays
+        ranked = [p.withColumn("_recency", F.struct(F.col(self.order), F.lit(-r["version"]).alias("age")))
+                  for p, r in zip(parts, live)]
+        return latest_per_key(reduce(DataFrame.unionByName, ranked), self.key, "_recency").select(*cols)
+
+    def _write(self, table: DataFrame, delivery_id: str | None, whole: bool) -> None:
+        path = f"{self.root}/data/{uuid.uuid4().hex}"
+        table.select(*self.schema.names).write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.schema(self.schema).parquet(path).count()
+        row = Row(version=self.version() + 1, delivery=delivery_id, path=path, whole=whole, rows=rows)
+        self._record(row)
+        self._log_rows().append(row)
+
+    def _record(self, row: Row) -> None:
+        """Append the log row, which commits its folder."""
+        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in _LOG_SCHEMA.fields]
+        self.spark.range(0, 1, 1, 1).select(values).write.mode("append").parquet(f"{self.root}/log")
 
     def commit(self, table: DataFrame, delivery_id: str) -> DataFrame:
-        """Write ``table`` as the next version, then log it; returns the new current table."""
-        cols = [f.name for f in self.schema.fields]
-        v = self.version() + 1
-        table.select(*cols).write.mode("errorifexists").parquet(f"{self.root}/data/v={v:06d}")
-        log_row = self.spark.createDataFrame([(v, delivery_id)], _LOG_SCHEMA)
-        log_row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/v={v:06d}")
-        self._log_rows().append((v, delivery_id))
+        """Replace the table by ``table`` as the next version; returns the new current table."""
+        self._write(table, delivery_id, whole=True)
         return self.current()
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> DataFrame:
@@ -93,17 +113,12 @@ class KeyedTable:
         ordering value is strictly later; within the delivery the newest row
         per key competes (copies pre-combined before the shuffle).
         """
-        cols = [f.name for f in self.schema.fields]
-        incoming = latest_per_key(delivery.select(*cols), self.key, self.order).select(*cols)
-        stored = self.current()
-        if self.version() == 0:
-            return self.commit(incoming, delivery_id)
-        previous = stored.select(*self.key, F.col(self.order).alias("_stored_order"))
-        winners = (incoming.join(previous, self.key, "left")
-                   .where(F.col("_stored_order").isNull() | (F.col(self.order) > F.col("_stored_order")))
-                   .select(*cols))
-        kept = stored.join(winners.select(*self.key), self.key, "left_anti")
-        return self.commit(kept.unionByName(winners), delivery_id)
+        incoming = latest_per_key(delivery.select(*self.schema.names), self.key, self.order)
+        self._write(incoming, delivery_id, whole=not self._log_rows())
+        whole, *merged = self._live()
+        if sum(r["rows"] for r in merged) > whole["rows"]:
+            self._write(self.current(), None, whole=True)
+        return self.current()
 
     def apply(self, deliveries: Iterable[tuple[str, DataFrame]], resume: bool = True) -> DataFrame:
         """Merge deliveries in order; with ``resume``, skip those already in the log."""

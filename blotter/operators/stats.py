@@ -104,7 +104,8 @@ LANCZOS_COEFFICIENTS = (
     -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
     1.5056327351493116e-7,
 )
-GAMMA_ITERATIONS = 600
+# Steps of the series and the fraction: a fixed part, and a part times the square root of dof / 2.
+GAMMA_STEPS = (600, 12)
 
 
 def log_gamma(a: Column) -> Column:
@@ -122,13 +123,13 @@ def chi2_p_value(statistic: Column, dof: Column) -> Column:
 
     The regularised upper incomplete gamma Q(dof/2, statistic/2): below
     a + 1 by the power series of P = 1 - Q, above by the continued fraction
-    for Q (modified Lentz), each run for a fixed number of steps with
-    ``aggregate`` over a sequence, so it stays inside the JVM. NULL for a
+    for Q (modified Lentz). Both need steps in proportion to the square root
+    of ``dof``; they run with ``aggregate`` over a sequence, so they stay in the JVM. NULL for a
     NULL input or dof < 1; 1 for a statistic of 0.
     """
     a = dof.cast("double") / 2.0
     x = statistic.cast("double") / 2.0
-    steps = F.sequence(F.lit(1), F.lit(GAMMA_ITERATIONS))
+    steps = F.sequence(F.lit(1), (GAMMA_STEPS[0] + GAMMA_STEPS[1] * F.sqrt(F.greatest(a, F.lit(0.0)))).cast("int"))
     prefix = F.exp(-x + a * F.log(x) - log_gamma(a))
     series_state = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
     series = F.aggregate(

@@ -31,11 +31,6 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str,
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in carried])
 
 
-def distinct_versions(df: DataFrame) -> DataFrame:
-    """Collapse exact copies: rows equal in every column count once."""
-    return df.dropDuplicates()
-
-
 def current_reports(reports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current state of every incident report: its latest delivered version."""
     return latest_per_key(reports, "report_id", "updated_on", columns)

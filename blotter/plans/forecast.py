@@ -11,6 +11,7 @@ numeric columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from blotter.operators.stats import pearson
 from blotter.plans.incidents import CURRENT_REPORTS_SQL, incident_events
 from blotter.plans.ingest import valid_requests
 from blotter.sources import tables
-from blotter.sources.sinks import fresh_path, text_sink, write_table
+from blotter.sources.sinks import checkpointed, fresh_path, text_sink, write_table
 
 LAGS = 8
 PANEL_KEYS = ("violent", "beat", "year", "week")
@@ -252,15 +253,20 @@ SELECT violent, beat, iso_year, week, n FROM dense
 """
 
 
+def calendar_panel(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every calendar week of each series with its lags, next count and request count (empty weeks are 0).
+
+    The first weeks of a series have NULL lags, and its last week has no next count.
+    """
+    rows = lag_features(dense_weekly_panel(reports), order=("monday",))
+    exo = weekly_requests(requests, "iso").withColumnRenamed("year", "iso_year").withColumnRenamed("n", "exo_n")
+    return rows.join(exo, ["iso_year", "week"], "left").withColumn("exo_n", F.coalesce("exo_n", F.lit(0)).cast("long"))
+
+
 def calendar_lags(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """Forecast rows whose lags and label step over calendar weeks (empty weeks are 0)."""
-    dense = dense_weekly_panel(reports)
-    rows = lag_features(dense, order=("monday",))
-    exo = weekly_requests(requests, "iso").withColumnRenamed("year", "iso_year").withColumnRenamed("n", "exo_n")
-    rows = complete_feature_rows(rows, (*LAG_COLUMNS, LABEL))
-    joined = rows.join(exo, ["iso_year", "week"], "left")
-    return joined.select(*SERIES_KEYS, "iso_year", "week", "n",
-                         F.coalesce("exo_n", F.lit(0)).cast("long").alias("exo_n"), *LAG_COLUMNS, LABEL)
+    return complete_feature_rows(calendar_panel(reports, requests), (*LAG_COLUMNS, LABEL)).select(
+        *SERIES_KEYS, "iso_year", "week", "n", "exo_n", *LAG_COLUMNS, LABEL)
 
 
 def calendar_lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,7 +413,7 @@ def fit_segment(rows: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame | No
 def segment_scores(spark: SparkSession, rows: DataFrame, segments: dict[str, Column],
                    parallelism: int = 4) -> list[tuple[str, DataFrame | None, int, int]]:
     """Fit and score every segment separately (several at a time)."""
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
 
     def one(item):
         name, cond = item
@@ -435,7 +441,7 @@ def weekly_forecast_mse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest test MSE for all rows and for the violent class; writes the two lines as a report."""
     results = segment_scores(spark, feature_rows(spark, base_dir), forecast_segments())
     table = _segment_table(spark, results).select("segment", "n_train", "n_test", "mse").cache()
-    line = F.format_string("The MSE for %s crime cases is %s", F.col("segment"), F.col("mse").cast("string"))
+    line = F.format_string("%s: mean squared error of the next-week forecast %s", F.col("segment"), F.col("mse").cast("string"))
     text_sink(table, fresh_path(spark, "weekly_forecast_mse_report"), line, [F.col("segment")])
     return table
 
@@ -449,7 +455,7 @@ def forecast_vs_naive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_count_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per test row of the pooled forecast, the actual next-week count and the prediction."""
-    scored, _, _ = fit_segment(feature_rows(spark, base_dir).checkpoint())
+    scored, _, _ = fit_segment(checkpointed(feature_rows(spark, base_dir)))
     if scored is None:
         return spark.createDataFrame([], "violent int, beat string, year int, week int, actual bigint, "
                                          "prediction double")
@@ -458,7 +464,7 @@ def weekly_count_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_mse_by_district(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Forest test MSE per district (first two beat digits), each district fitted on its own."""
-    rows = feature_rows(spark, base_dir).withColumn("segment", F.substring("beat", 1, 2)).checkpoint()
+    rows = checkpointed(feature_rows(spark, base_dir).withColumn("segment", F.substring("beat", 1, 2)))
     names = [r[0] for r in rows.select("segment").distinct().orderBy("segment").collect()]
     segments = {n: F.col("segment") == n for n in names}
     results = segment_scores(spark, rows, segments, parallelism)
@@ -487,57 +493,55 @@ def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 HORIZON = 4
 
 
-def recursive_forecast(spark: SparkSession, rows: DataFrame, requests: DataFrame,
+def last_inputs(panel: DataFrame) -> DataFrame:
+    """Model inputs of each series' last observed week; weeks before its first count as 0."""
+    row = F.struct("monday", "n", "exo_n", *LAG_COLUMNS)
+    last = panel.groupBy(*SERIES_KEYS).agg(F.max_by(row, "monday").alias("_last")).select(*SERIES_KEYS, "_last.*")
+    return last.withColumns({c: F.coalesce(c, F.lit(0)).cast("double") for c in ("n", "exo_n", *LAG_COLUMNS)})
+
+
+def next_inputs(scored: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Inputs of the week after the scored one: its prediction becomes the count, the counts move back one lag.
+
+    ``weekly`` has the request count per (year, week); an unknown one is 0, as in training.
+    """
+    moved = {f"lag{i}": F.col(f"lag{i - 1}") for i in range(LAGS, 1, -1)} | {"lag1": F.col("n")}
+    rows = scored.withColumns(moved | {"n": F.col("prediction"), "monday": F.date_add("monday", 7)})
+    rows = rows.withColumns({"year": iso_year("monday"), "week": iso_week("monday")}).drop("exo_n")
+    return (rows.join(weekly.select("year", "week", F.col("n").cast("double").alias("exo_n")), ["year", "week"], "left")
+            .fillna(0.0, ["exo_n"]).select(*SERIES_KEYS, "monday", "n", "exo_n", *LAG_COLUMNS))
+
+
+def recursive_forecast(spark: SparkSession, panel: DataFrame, requests: DataFrame,
                        horizon: int = HORIZON) -> DataFrame:
-    """Forecast each series ``horizon`` weeks past its last row, feeding predictions back as lags.
+    """Forecast each series ``horizon`` weeks past its last observed week, feeding predictions back as lags.
 
-    The forest is fitted on the hashed training split. Step h shifts the
-    lags by one, puts the previous prediction in ``n`` and advances the ISO
-    week; the request count of the new week is used when known, else the
-    last known one.
+    The forest is fitted on the calendar-week rows of the hashed training split. Every step
+    scores the inputs of one week and labels the result with the week after it.
     """
-    split = split_rows(rows)
-    cats = [f"{c}_cat" for c in CATEGORICAL]
+    keyed = panel.withColumnRenamed("iso_year", "year")
+    split = split_rows(complete_feature_rows(keyed, (*LAG_COLUMNS, LABEL)))
     train = with_text_categories(split.where(F.col("role") == "train"))
-    model = encoded_pipeline(cats, list(NUMERIC), LABEL).fit(
+    model = encoded_pipeline([f"{c}_cat" for c in CATEGORICAL], list(NUMERIC), LABEL).fit(
         stable_order(train.withColumn(LABEL, F.col(LABEL).cast("double")), list(PANEL_KEYS)))
-    last = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("year"), F.desc("week"))
-    state = (rows.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
-             .withColumn("monday", F.to_date(F.expr("make_date(year, 1, 4)"))))
-    # the Monday of (year, week): Monday of the week holding January 4, plus (week - 1) weeks
-    state = state.withColumn("monday", F.date_add(F.date_trunc("week", F.col("monday")).cast("date"),
-                                                  (F.col("week") - 1) * 7))
-    exo = weekly_requests(requests).withColumnRenamed("n", "_exo")
-    current = state.select(*SERIES_KEYS, F.date_add("monday", 7).alias("monday"), F.col("next_n").cast("double").alias("n"),
-                           F.col("exo_n").cast("double").alias("exo_n"),
-                           *[F.col(f"lag{i - 1}" if i > 1 else "n").cast("double").alias(f"lag{i}")
-                             for i in range(1, LAGS + 1)])
-    outputs = []
+    weekly = weekly_requests(requests, "iso")
+    current, outputs = last_inputs(panel), []
     for step in range(1, horizon + 1):
-        current = current.withColumn("monday", F.date_add("monday", 7))
-        current = current.withColumns({"year": F.year("monday"), "week": iso_week("monday")})
-        current = (current.join(exo, ["year", "week"], "left")
-                   .withColumn("exo_n", F.coalesce(F.col("_exo").cast("double"), F.col("exo_n"))).drop("_exo"))
-        scored = model.transform(with_text_categories(current))
-        scored = write_table(scored.select(*SERIES_KEYS, "monday", "year", "week", "n", "exo_n",
-                                           *LAG_COLUMNS, "prediction"),
-                             fresh_path(spark, "recursive_forecast_step"))
-        outputs.append(scored.select(*SERIES_KEYS, F.lit(step).alias("step"), "year", "week",
-                                     F.col("prediction")))
-        shifted = {f"lag{i}": F.col(f"lag{i - 1}") for i in range(LAGS, 1, -1)}
-        shifted["lag1"] = F.col("n")
-        current = scored.select(*SERIES_KEYS, "monday", "exo_n", "n", *LAG_COLUMNS, "prediction") \
-            .withColumns(shifted).withColumn("n", F.col("prediction")).drop("prediction")
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+        keyed = current.withColumns({"year": iso_year("monday"), "week": iso_week("monday")})
+        scored = model.transform(with_text_categories(keyed)).select(*current.columns, "prediction")
+        scored = write_table(scored, fresh_path(spark, "recursive_forecast_step"))
+        target = F.date_add("monday", 7)
+        outputs.append(scored.select(*SERIES_KEYS, F.lit(step).alias("step"), iso_year(target).alias("year"),
+                                     iso_week(target).alias("week"), "prediction"))
+        current = next_inputs(scored, weekly)
+    return reduce(DataFrame.unionByName, outputs)
 
 
 def recursive_multi_week_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each class and beat forecast four weeks ahead, predictions fed back as lags."""
-    rows = feature_rows(spark, base_dir).checkpoint()
-    return recursive_forecast(spark, rows, tables.service_requests(spark, base_dir))
+    """Each class and beat forecast four weeks ahead of its last week, predictions fed back as lags."""
+    requests = tables.service_requests(spark, base_dir)
+    panel = checkpointed(calendar_panel(tables.crime_reports(spark, base_dir), requests))
+    return recursive_forecast(spark, panel, requests)
 
 
 # --------------------------------------------------------------------------- outside series

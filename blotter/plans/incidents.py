@@ -46,7 +46,7 @@ from blotter.operators.stats import (
 )
 from blotter.operators.versions import current_reports
 from blotter.sources import tables
-from blotter.sources.sinks import fresh_path, text_sink
+from blotter.sources.sinks import checkpointed, fresh_path, text_sink
 
 # Shared DuckDB fragments: the current version of every report and its parsed fields.
 CURRENT_REPORTS_SQL = """
@@ -295,7 +295,7 @@ def write_top_locations_report(top: DataFrame, path: str) -> None:
     """One line per prefix, in rank order: ``('0000X', 22428)``."""
     line = F.format_string("('%s', %d)", F.col("prefix"), F.col("n"))
     text_sink(top, path, line, [F.col("rank")],
-              header="The top 10 blocks in crime events in the last 3 years are")
+              header="Busiest block prefixes with their number of reports")
 
 
 TOP_BLOCK_PREFIXES_SQL = f"""
@@ -366,7 +366,7 @@ def write_pairs_report(pairs: DataFrame, path: str) -> None:
     text_sink(pairs, path, line,
               [F.desc("r"), beat_order(F.col("beat_a")), F.col("beat_a"),
                beat_order(F.col("beat_b")), F.col("beat_b")],
-              header="The correlation in the number of crime events between two beats are as follows:")
+              header="Pairs of beats with the correlation of their yearly reports")
 
 
 _PAIR_SQL = """
@@ -515,10 +515,10 @@ def write_period_report(result: DataFrame, path: str) -> None:
     counts = result.select(F.col("period"), F.col("year"), F.col("n").cast("string").alias("line"))
     spark = result.sparkSession
     headers = spark.createDataFrame(
-        [(f"{lo}-{hi}", 0, f"The numbers of crime events from {lo} to {hi} are")
+        [(f"{lo}-{hi}", 0, f"Reports per year, {lo}-{hi}")
          for lo, hi in (FIRST_PERIOD, SECOND_PERIOD)], "period string, year int, line string")
     p_head = result.limit(1).select(F.lit("~").alias("period"), F.lit(0).alias("year"),
-                                    F.lit("The p value obtained from chi-square test is").alias("line"))
+                                    F.lit("Chi-square test of equal yearly counts, p-value").alias("line"))
     p_line = result.limit(1).select(F.lit("~").alias("period"), F.lit(1).alias("year"),
                                     F.col("p_value").cast("string").alias("line"))
     lines = headers.unionByName(counts).unionByName(p_head).unionByName(p_line)
@@ -665,7 +665,7 @@ def descriptive_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     Each analysis runs once; its report is written to a fresh folder. The
     result lists the reports: name, folder and number of result rows.
     """
-    events = incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"], with_time=False).checkpoint()
+    events = checkpointed(incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"], with_time=False))
     top = top_locations(events.select("report_id", "block", "year")).cache()
     pairs = (area_correlation(events.select("report_id", "beat", "year"), "beat")
              .select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r").cache())

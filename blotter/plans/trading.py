@@ -33,7 +33,7 @@ from blotter.operators.modeling import (
     walk_forward_folds,
 )
 from blotter.sources import tables
-from blotter.sources.sinks import csv_sink, fresh_path, write_table
+from blotter.sources.sinks import checkpointed, csv_sink, fresh_path, write_table
 
 PREV_COLUMNS = tuple(f"prev_{s}" for s in STAT_NAMES)
 MODEL_FEATURES = (*SIGNAL_COLUMNS, *PREV_COLUMNS)
@@ -168,7 +168,7 @@ def model_rows(bars: DataFrame, truncate: bool = True) -> DataFrame:
 
 def previous_block_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model rows with truncated signals, profit and previous-block statistics, checkpointed."""
-    return model_rows(tables.trade_bars(spark, base_dir)).checkpoint()
+    return checkpointed(model_rows(tables.trade_bars(spark, base_dir)))
 
 
 PREVIOUS_BLOCK_FEATURES_SQL = f"""
@@ -363,7 +363,7 @@ def fold_mape(counts: DataFrame, preds: DataFrame | None) -> DataFrame:
 def backtest(spark: SparkSession, bars: DataFrame, parallelism: int = 4, **forest_params
              ) -> tuple[DataFrame, DataFrame | None]:
     """Walk-forward backtest: per-fold MAPE and the test predictions."""
-    rows = model_rows(bars).checkpoint()
+    rows = checkpointed(model_rows(bars))
     counts, preds = walk_forward_predictions(spark, rows, parallelism=parallelism, **forest_params)
     return fold_mape(counts, preds).orderBy("train_year", "train_months"), preds
 
@@ -398,7 +398,7 @@ EXPANDING_START, EXPANDING_END = (2009, 1), (2015, 12)
 
 def expanding_window_backtest(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Train on all months before each test month (2009-01 .. 2015-12), test that month."""
-    rows = complete_rows(model_rows(tables.trade_bars(spark, base_dir))).checkpoint()
+    rows = checkpointed(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
     month_no = F.col("year") * 12 + F.col("month")
     months = [(y, m) for y in range(EXPANDING_START[0], EXPANDING_END[0] + 1) for m in range(1, 13)
               if (y, m) >= EXPANDING_START and (y, m) <= EXPANDING_END]
@@ -449,7 +449,7 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
     Every (grid point, fold) fit is independent, so all of them go through
     one pool; each fold's predictions are written once and scored per point.
     """
-    rows = complete_rows(model_rows(tables.trade_bars(spark, base_dir))).checkpoint()
+    rows = checkpointed(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
     counts = fold_counts(rows, spark).cache()
     fitted = [r for r in counts.collect() if r["n_train"] > 0 and r["n_test"] > 0]
 
@@ -508,4 +508,4 @@ def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
 
 def backtest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which signals and block statistics each walk-forward fold's forest relies on."""
-    return fold_importances(spark, model_rows(tables.trade_bars(spark, base_dir)).checkpoint())
+    return fold_importances(spark, checkpointed(model_rows(tables.trade_bars(spark, base_dir))))

@@ -10,7 +10,6 @@ when the whole job succeeds).
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -22,8 +21,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). A local-mode session without one gets a private
-    temporary folder; a cluster session without one is an error, because a
+    checkpoint folder). A session without one is an error, because a
     machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
@@ -34,9 +32,6 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-work-"))
-        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
@@ -45,6 +40,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that later steps do not start over."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a new folder and return the table read back from it.

@@ -21,7 +21,7 @@ from blotter.functions.columns import block_index, iso_week, iso_year, lenient_f
 from blotter.operators.bars import validated_blocks
 from blotter.operators.panel import top_k
 from blotter.sources import tables
-from blotter.sources.sinks import fresh_path
+from blotter.sources.sinks import checkpointed, fresh_path
 from blotter.streaming.state import (
     ContributionCountSink,
     PartLog,
@@ -193,7 +193,7 @@ class BlockCloseSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.stats.applied(batch_id):
             return
-        fresh = batch.dropDuplicates().checkpoint()
+        fresh = checkpointed(batch.dropDuplicates())
         touched = fresh.select("trade_id", block_index("bar_num").alias("block")).distinct()
         earlier = (self.bars.read(before=batch_id).withColumn("block", block_index("bar_num"))
                    .join(touched, ["trade_id", "block"], "left_semi").drop("block"))

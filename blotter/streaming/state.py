@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.keyed import KeyedTable
+from blotter.sources.sinks import checkpointed
 from blotter.operators.versions import latest_per_key
 
 
@@ -186,7 +187,7 @@ class ContributionCountSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.counts.applied(batch_id):
             return
-        changes = contribution_changes(batch, self.versions.read(before=batch_id)).checkpoint()
+        changes = checkpointed(contribution_changes(batch, self.versions.read(before=batch_id)))
         self.versions.append(changes, batch_id)
         self.counts(contribution_deltas(changes), batch_id)
 

@@ -232,3 +232,23 @@ def test_chi2_expression_matches_python_tail(spark):
     for (s, d), p in zip(cases, got):
         want = stats.chi2_upper_tail(s, d)
         assert p == pytest.approx(want, rel=1e-9, abs=1e-300), (s, d, p, want)
+
+
+def test_p_value_of_a_very_large_test(spark):
+    from blotter.operators.stats import chi2_p_value
+
+    row = spark.range(1).select(chi2_p_value(F.lit(1e6), F.lit(1_000_000)).alias("p")).first()
+    assert row["p"] == pytest.approx(0.5, abs=1e-3)
+
+
+def test_previous_mean_is_summed_in_bar_order(spark):
+    from blotter.operators.bars import blocks_with_previous_stats
+
+    profits = [0.1, 0.2, 0.3, 1e9, -1e9, 0.7, 0.11, 0.13, 0.17, 0.19, 1.0]
+    expected = 0.0
+    for p in profits[:10]:
+        expected += p
+    bars = spark.createDataFrame([(1, i, p) for i, p in enumerate(profits, 1)], "trade_id long, bar_num int, profit double")
+    for order in ("bar_num", F.desc("bar_num"), "profit"):
+        rows = blocks_with_previous_stats(bars.orderBy(order), ["trade_id", "bar_num"]).collect()
+        assert [r["prev_mean"] for r in rows] == [expected / 10]

@@ -55,3 +55,30 @@ def test_merge_resumes_and_replays_without_change(spark, sf0001, tmp_path):
     before = sorted(final.collect())
     replayed = again.merge(slices[0][1], "replay")
     assert sorted(replayed.collect()) == before
+
+
+def test_merge_survives_a_stop_between_data_and_log(spark, tmp_path, monkeypatch):
+    from blotter.operators.keyed import KeyedTable
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "id int, at int, state string")
+
+    root = str(tmp_path / "stopped")
+    table = KeyedTable(spark, root, rows((1, 1, "a")).schema, "id", "at")
+    table.merge(rows((1, 1, "a"), (2, 1, "b"), (3, 1, "c")), "first")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the log row")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_record", stop)
+        with pytest.raises(RuntimeError):
+            table.merge(table.current(), "second")
+    again = KeyedTable(spark, root, table.schema, "id", "at")
+    assert again.applied() == ["first"]
+    # an equal ordering value does not replace the stored row, a later one does
+    final = again.merge(rows((1, 1, "other"), (2, 2, "later")), "second")
+    assert sorted(map(tuple, final.collect())) == [(1, 1, "a"), (2, 2, "later"), (3, 1, "c")]
+    final = again.merge(rows((4, 1, "new"), (5, 1, "new")), "third")  # outnumbers the first table, so it is rewritten
+    assert again._live()[0]["whole"] and len(again._live()) == 1 and final.count() == 5
+    assert again.applied() == ["first", "second", "third"]

@@ -112,14 +112,32 @@ def test_fold_importances_sum_to_one(spark, sf001):
         assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
 
 
-def test_recursive_forecast_covers_every_series(spark, sf001, features):
+def test_recursive_forecast_starts_after_each_series_last_week(spark, sf001):
+    from blotter.functions.columns import iso_week, iso_year
+    from blotter.sources import tables
+
     out = forecast.recursive_multi_week_forecast(spark, sf001).cache()
-    series = features.select(*forecast.SERIES_KEYS).distinct().count()
-    assert out.count() == series * forecast.HORIZON
-    per = out.groupBy(*forecast.SERIES_KEYS).agg(F.collect_set("step").alias("steps")).collect()
-    assert all(sorted(r["steps"]) == list(range(1, forecast.HORIZON + 1)) for r in per)
-    lo, hi = features.agg(F.min("next_n"), F.max("next_n")).first()
-    assert out.where((F.col("prediction") < lo - 1e-9) | (F.col("prediction") > hi + 1e-9)).count() == 0
+    dense = forecast.dense_weekly_panel(tables.crime_reports(spark, sf001))
+    last = dense.groupBy(*forecast.SERIES_KEYS).agg(F.date_add(F.max("monday"), 7).alias("monday"))
+    first = last.select(*forecast.SERIES_KEYS, iso_year("monday").alias("year"), iso_week("monday").alias("week"))
+    starts = out.where("step = 1").select(*first.columns)
+    assert sorted(map(tuple, starts.collect())) == sorted(map(tuple, first.collect()))
+    assert out.count() == first.count() * forecast.HORIZON
+
+
+def test_forecast_inputs_move_on_by_one_week(spark):
+    import datetime
+
+    lags = list(range(10, 10 + forecast.LAGS))
+    week, columns = datetime.date(2020, 12, 21), ["violent", "beat", "monday", "n", "exo_n", *forecast.LAG_COLUMNS]
+    panel = spark.createDataFrame([(1, "0111", week - datetime.timedelta(7), 99, 99, *lags), (1, "0111", week, 5, 3, *lags)], columns)
+    first = forecast.last_inputs(panel)
+    assert tuple(first.select(*columns[2:]).first()) == (week, 5.0, 3.0, *map(float, lags))
+    weekly = spark.createDataFrame([(2020, 53, 7)], "year int, week int, n bigint")
+    second = forecast.next_inputs(first.withColumn("prediction", F.lit(6.5)), weekly)
+    assert tuple(second.select(*columns[2:]).first()) == (week + datetime.timedelta(7), 6.5, 7.0, 5.0, *map(float, lags[:-1]))
+    third = forecast.next_inputs(second.withColumn("prediction", F.lit(1.0)), weekly)
+    assert third.select("exo_n", "lag1").first() == (0.0, 6.5)
 
 
 def test_feature_importance_is_a_distribution(spark, sf001):

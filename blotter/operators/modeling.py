@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -127,37 +127,50 @@ FOLD_SCHEMA = T.StructType([
 ])
 
 
-def walk_forward_folds(spark: SparkSession, start: int, end: int) -> DataFrame:
-    """Two folds a year for start <= y < end.
+class Fold(NamedTuple):
+    """Training and test months of a fold; months are counted from year 0."""
 
-    (y, '1-6') trains on y months 1-6 and tests y month 7; (y, '7-12')
-    trains on y months 7-12 and tests y + 1 month 1.
-    """
-    rows = []
-    for y in range(start, end):
-        rows.append((y, "1-6", y, 7))
-        rows.append((y, "7-12", y + 1, 1))
-    return spark.createDataFrame(rows, FOLD_SCHEMA)
+    train_year: int
+    train_months: str
+    test_year: int
+    test_month: int
+    train: range
+    test: range
 
 
-def fold_months(spark: SparkSession, start: int, end: int) -> DataFrame:
-    """Membership of (year, month) cells in folds: one row per (fold, role, year, month).
+def fold_calendar(start: int, end: int, train_months: int = 6, test_months: int = 1) -> list[Fold]:
+    """Folds that train on ``train_months`` months and test the ``test_months`` after them.
 
-    A table of calendar cells (14 per year), generated from the parameters
-    and therefore small whatever the data size.
+    Training blocks follow one another from January of ``start`` and begin before ``end``.
+    With the defaults each year has two: (y, '1-6') tests July of y, and (y, '7-12')
+    tests January of y + 1. ``test_year`` and ``test_month`` name the first test month.
     """
-    rows = []
-    for y in range(start, end):
-        rows += [(y, "1-6", "train", y, m) for m in range(1, 7)]
-        rows.append((y, "1-6", "test", y, 7))
-        rows += [(y, "7-12", "train", y, m) for m in range(7, 13)]
-        rows.append((y, "7-12", "test", y + 1, 1))
-    return spark.createDataFrame(rows, "train_year int, train_months string, role string, year int, month int")
+    folds = []
+    for first in range(start * 12, end * 12, train_months):
+        after = first + train_months
+        label = f"{first % 12 + 1}-{(after - 1) % 12 + 1}"
+        folds.append(Fold(first // 12, label, after // 12, after % 12 + 1,
+                          range(first, after), range(after, after + test_months)))
+    return folds
+
+
+def in_months(months: range) -> Column:
+    """Whether a row's ``year`` and ``month`` lie in a range of months counted from year 0."""
+    return (F.col("year") * 12 + F.col("month") - 1).between(months.start, months.stop - 1)
+
+
+def walk_forward_folds(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
+    """The keys of the folds as a table: training block and first test month."""
+    return spark.createDataFrame([f[:4] for f in folds], FOLD_SCHEMA)
 
 
-def assign_folds(rows: DataFrame, spark: SparkSession, start: int, end: int) -> DataFrame:
+def assign_folds(rows: DataFrame, spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
     """Attach (train_year, train_months, role) to each row in a fold's months.
 
-    The membership table is parameter-sized, so it is broadcast.
+    The table of fold months is generated from the parameters and small whatever the
+    data size, so it is broadcast.
     """
-    return rows.join(F.broadcast(fold_months(spark, start, end)), ["year", "month"])
+    months = [(f.train_year, f.train_months, role, m // 12, m % 12 + 1)
+              for f in folds for role, span in (("train", f.train), ("test", f.test)) for m in span]
+    table = spark.createDataFrame(months, "train_year int, train_months string, role string, year int, month int")
+    return rows.join(F.broadcast(table), ["year", "month"])

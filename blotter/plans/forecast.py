@@ -121,15 +121,15 @@ SELECT * FROM joined
 
 def lag_features(panel: DataFrame, value: str = "n", keys: Sequence[str] = SERIES_KEYS,
                  order: Sequence[str] = ("year", "week"), lags: int = LAGS,
-                 label: str = LABEL) -> DataFrame:
-    """Previous ``lags`` values and the next value per series, stepping over rows.
+                 label: str = LABEL, horizon: int = 1) -> DataFrame:
+    """Previous ``lags`` values and the one ``horizon`` rows ahead per series, stepping over rows.
 
     All lags share one window specification, so Spark plans a single
     exchange, sort and window for them.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     cols = {f"lag{i}": F.lag(value, i).over(w) for i in range(1, lags + 1)}
-    cols[label] = F.lead(value, 1).over(w)
+    cols[label] = F.lead(value, horizon).over(w)
     return panel.withColumns(cols)
 
 
@@ -140,14 +140,15 @@ def complete_feature_rows(rows: DataFrame, columns: Sequence[str] = ("exo_n", *L
     return rows.where(cond)
 
 
-def weekly_features(reports: DataFrame, requests: DataFrame, year: str = "calendar") -> DataFrame:
-    """Forecast rows: weekly count, request count, eight lags and next count; complete rows only.
+def weekly_features(reports: DataFrame, requests: DataFrame, year: str = "calendar",
+                    horizon: int = 1) -> DataFrame:
+    """Forecast rows: weekly count, request count, eight lags and the count ``horizon`` rows on; complete rows only.
 
     Incomplete rows are dropped after the window, so they still feed the
     lags of later rows.
     """
     panel = weekly_panel(reports, requests, year)
-    rows = lag_features(panel)
+    rows = lag_features(panel, horizon=horizon)
     return complete_feature_rows(rows).select(*PANEL_KEYS, "n", "exo_n", *LAG_COLUMNS, LABEL)
 
 

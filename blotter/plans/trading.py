@@ -25,8 +25,11 @@ from blotter.operators.bars import (
     validated_blocks,
 )
 from blotter.operators.modeling import (
+    Fold,
     assign_folds,
     encoded_pipeline,
+    fold_calendar,
+    in_months,
     metric_summary,
     run_concurrently,
     stable_order,
@@ -38,6 +41,7 @@ from blotter.sources.sinks import checkpointed, csv_sink, fresh_path, write_tabl
 PREV_COLUMNS = tuple(f"prev_{s}" for s in STAT_NAMES)
 MODEL_FEATURES = (*SIGNAL_COLUMNS, *PREV_COLUMNS)
 FOLD_START, FOLD_END = 2008, 2016
+FOLDS = fold_calendar(FOLD_START, FOLD_END)
 FOLD_KEYS = ("train_year", "train_months")
 
 # DuckDB statement of the validated bars, shared by the oracle statements below.
@@ -217,7 +221,7 @@ folds AS (
 def walk_forward_fold_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each model row with the walk-forward folds (2008-2015) it trains or tests."""
     rows = model_rows(tables.trade_bars(spark, base_dir)).select("trade_id", "bar_num", "year", "month")
-    assigned = assign_folds(rows, spark, FOLD_START, FOLD_END)
+    assigned = assign_folds(rows, spark, FOLDS)
     return assigned.select("trade_id", "bar_num", "train_year", "train_months", "role")
 
 
@@ -238,14 +242,13 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) ->
     return rows.where(cond)
 
 
-def fold_counts(rows: DataFrame, spark: SparkSession, start: int = FOLD_START,
-                end: int = FOLD_END) -> DataFrame:
+def fold_counts(rows: DataFrame, spark: SparkSession, calendar: Sequence[Fold] = FOLDS) -> DataFrame:
     """Training and test row counts of every fold (complete rows), zeros included."""
-    assigned = assign_folds(complete_rows(rows).select("year", "month"), spark, start, end)
+    assigned = assign_folds(complete_rows(rows).select("year", "month"), spark, calendar)
     counts = assigned.groupBy(*FOLD_KEYS).agg(
         F.count(F.when(F.col("role") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("role") == "test", 1)).alias("n_test"))
-    folds = walk_forward_folds(spark, start, end)
+    folds = walk_forward_folds(spark, calendar)
     return (folds.join(counts, list(FOLD_KEYS), "left")
             .select(*folds.columns,
                     F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
@@ -272,10 +275,10 @@ FROM folds f
 def naive_block_mape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fold, the MAPE of predicting each test bar's profit by the previous block's mean."""
     rows = complete_rows(model_rows(tables.trade_bars(spark, base_dir)))
-    tests = assign_folds(rows, spark, FOLD_START, FOLD_END).where(F.col("role") == "test")
+    tests = assign_folds(rows, spark, FOLDS).where(F.col("role") == "test")
     err = abs_pct_error("profit", "prev_mean")
     scored = tests.groupBy(*FOLD_KEYS).agg(F.count(err).alias("n_scored"), F.avg(err).alias("mape"))
-    folds = walk_forward_folds(spark, FOLD_START, FOLD_END)
+    folds = walk_forward_folds(spark, FOLDS)
     return (folds.join(scored, list(FOLD_KEYS), "left")
             .select(*folds.columns, F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mape"))
 
@@ -332,20 +335,22 @@ def fold_predictions(spark: SparkSession, rows: DataFrame, folds: Sequence[tuple
     return out
 
 
-def walk_forward_predictions(spark: SparkSession, rows: DataFrame, start: int = FOLD_START,
-                             end: int = FOLD_END, parallelism: int = 4, **forest_params
-                             ) -> tuple[DataFrame, DataFrame | None]:
+def filled_folds(counts: DataFrame, calendar: Sequence[Fold]) -> list[Fold]:
+    """The folds that have both training and test rows."""
+    filled = {(r["train_year"], r["train_months"]) for r in counts.where("n_train > 0 AND n_test > 0").collect()}
+    return [f for f in calendar if (f.train_year, f.train_months) in filled]
+
+
+def walk_forward_predictions(spark: SparkSession, rows: DataFrame, calendar: Sequence[Fold] = FOLDS,
+                             parallelism: int = 4, **forest_params) -> tuple[DataFrame, DataFrame | None]:
     """Fold counts and per-fold test predictions of the walk-forward backtest."""
     complete = complete_rows(rows)
-    counts = fold_counts(complete, spark, start, end).cache()
-    fitted = [r for r in counts.collect() if r["n_train"] > 0 and r["n_test"] > 0]
+    counts = fold_counts(complete, spark, calendar).cache()
+    fitted = filled_folds(counts, calendar)
 
     def months_of(fold):
-        y, half = fold["train_year"], fold["train_months"]
-        lo, hi = (1, 6) if half == "1-6" else (7, 12)
-        train = (F.col("year") == y) & F.col("month").between(lo, hi)
-        test = (F.col("year") == fold["test_year"]) & (F.col("month") == fold["test_month"])
-        return train, test, {"train_year": y, "train_months": half}
+        return in_months(fold.train), in_months(fold.test), {
+            "train_year": fold.train_year, "train_months": fold.train_months}
 
     preds = fold_predictions(spark, complete, fitted, months_of, parallelism, **forest_params)
     return counts, preds
@@ -360,11 +365,17 @@ def fold_mape(counts: DataFrame, preds: DataFrame | None) -> DataFrame:
     return folds.join(scores, list(FOLD_KEYS), "left")
 
 
-def backtest(spark: SparkSession, bars: DataFrame, parallelism: int = 4, **forest_params
-             ) -> tuple[DataFrame, DataFrame | None]:
+def rows_by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` written in a folder for each month, so that a fold reads its own months only."""
+    return write_table(rows, fresh_path(rows.sparkSession, "model_rows"), partition_by=["year", "month"])
+
+
+def backtest(spark: SparkSession, bars: DataFrame, train_months: int = 6, test_months: int = 1,
+             parallelism: int = 4, **forest_params) -> tuple[DataFrame, DataFrame | None]:
     """Walk-forward backtest: per-fold MAPE and the test predictions."""
-    rows = checkpointed(model_rows(bars))
-    counts, preds = walk_forward_predictions(spark, rows, parallelism=parallelism, **forest_params)
+    calendar = fold_calendar(FOLD_START, FOLD_END, train_months, test_months)
+    counts, preds = walk_forward_predictions(spark, rows_by_month(model_rows(bars)), calendar,
+                                             parallelism, **forest_params)
     return fold_mape(counts, preds).orderBy("train_year", "train_months"), preds
 
 
@@ -398,7 +409,7 @@ EXPANDING_START, EXPANDING_END = (2009, 1), (2015, 12)
 
 def expanding_window_backtest(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Train on all months before each test month (2009-01 .. 2015-12), test that month."""
-    rows = checkpointed(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
+    rows = rows_by_month(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
     month_no = F.col("year") * 12 + F.col("month")
     months = [(y, m) for y in range(EXPANDING_START[0], EXPANDING_END[0] + 1) for m in range(1, 13)
               if (y, m) >= EXPANDING_START and (y, m) <= EXPANDING_END]
@@ -449,19 +460,16 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
     Every (grid point, fold) fit is independent, so all of them go through
     one pool; each fold's predictions are written once and scored per point.
     """
-    rows = checkpointed(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
+    rows = rows_by_month(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
     counts = fold_counts(rows, spark).cache()
-    fitted = [r for r in counts.collect() if r["n_train"] > 0 and r["n_test"] > 0]
+    fitted = filled_folds(counts, FOLDS)
 
     def one(task):
         (trees, depth), fold = task
-        y, half = fold["train_year"], fold["train_months"]
-        lo, hi = (1, 6) if half == "1-6" else (7, 12)
-        train = rows.where((F.col("year") == y) & F.col("month").between(lo, hi))
-        test = rows.where((F.col("year") == fold["test_year"]) & (F.col("month") == fold["test_month"]))
-        scored = _fit_and_score(train, test, numTrees=trees, maxDepth=depth)
+        scored = _fit_and_score(rows.where(in_months(fold.train)), rows.where(in_months(fold.test)),
+                                numTrees=trees, maxDepth=depth)
         mape_value = scored.agg(F.avg(abs_pct_error("actual", "prediction"))).collect()[0][0]
-        return trees, depth, y, half, mape_value
+        return trees, depth, fold.train_year, fold.train_months, mape_value
 
     results = run_concurrently(one, [(point, fold) for point in grid for fold in fitted], parallelism)
     per_fold = spark.createDataFrame(
@@ -478,25 +486,24 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
 
 
 def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
-                     start: int = FOLD_START, end: int = FOLD_END) -> DataFrame:
+                     calendar: Sequence[Fold] = FOLDS) -> DataFrame:
     """Per walk-forward fold, the fitted forest's importance of each of the 32 inputs.
 
     Each fold's forest is fitted as in the backtest; its importance vector
     (one value per input, 32 in all) is the only thing returned to the driver.
     """
     complete = complete_rows(rows)
-    counts = fold_counts(complete, spark, start, end)
-    fitted = [r for r in counts.collect() if r["n_train"] > 0]
+    counts = fold_counts(complete, spark, calendar).where("n_train > 0")
+    trained = {(r["train_year"], r["train_months"]) for r in counts.collect()}
+    fitted = [f for f in calendar if (f.train_year, f.train_months) in trained]
 
     def one(fold):
-        y, half = fold["train_year"], fold["train_months"]
-        lo, hi = (1, 6) if half == "1-6" else (7, 12)
-        train = complete.where((F.col("year") == y) & F.col("month").between(lo, hi))
+        train = complete.where(in_months(fold.train))
         pipeline = encoded_pipeline([], list(MODEL_FEATURES), "profit", invalid="skip")
         model = pipeline.fit(stable_order(train.withColumn("profit", F.col("profit").cast("double")),
                                           ["trade_id", "bar_num"]))
         weights = model.stages[-1].featureImportances.toArray().tolist()
-        return [(y, half, name, float(w)) for name, w in zip(MODEL_FEATURES, weights)]
+        return [(fold.train_year, fold.train_months, name, float(w)) for name, w in zip(MODEL_FEATURES, weights)]
 
     rows_out = [r for part in run_concurrently(one, fitted, parallelism) for r in part]
     table = spark.createDataFrame(rows_out, "train_year int, train_months string, feature string, importance double")
@@ -508,4 +515,4 @@ def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
 
 def backtest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which signals and block statistics each walk-forward fold's forest relies on."""
-    return fold_importances(spark, checkpointed(model_rows(tables.trade_bars(spark, base_dir))))
+    return fold_importances(spark, rows_by_month(model_rows(tables.trade_bars(spark, base_dir))))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.sources.sinks import write_table
+from blotter.sources.tables import SCHEMAS, table_path
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
 
 
@@ -32,6 +35,16 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.schema(schema).csv(path)
 
 
+def import_table(spark: SparkSession, csv_path: str, name: str, tables_dir: str, **options: str) -> DataFrame:
+    """Turn a CSV export into table ``name`` of ``tables_dir``, from which the analyses read.
+
+    Columns are taken in the order of the table's declared schema, whatever the header
+    calls them. Publication times have the export's 12-hour form. The table must not exist.
+    """
+    form = {"timestampNTZFormat": "MM/dd/yyyy hh:mm:ss a", **options}
+    return write_table(csv_scan(spark, csv_path, SCHEMAS[name], **form), table_path(tables_dir, name))
+
+
 def text_scan(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
     """Read raw lines and drop every line equal to the header.
 

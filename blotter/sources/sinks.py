@@ -51,9 +51,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """Write ``df`` to a new folder and return the table read back from it.
 
     Reading back cuts the lineage: later steps start from the written files
-    rather than recomputing the plan, and survive lost executors.
+    rather than recomputing the plan, and survive lost executors. A partitioned table has
+    its rows brought together by partition first, in files of the session's advisory size,
+    so that not every task writes a file for every partition.
     """
-    writer = df.write.mode("errorifexists").format(fmt)
+    laid_out = df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+    writer = laid_out.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -73,10 +76,9 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def text_sink(df: DataFrame, path: str, line: Column, order_by: Sequence[Column | str],
               header: str | None = None) -> None:
-    """Write one formatted line per row, in ``order_by`` order, as a single text file.
+    """Write one formatted line per row, with the part files and their lines in ``order_by`` order.
 
-    Meant for small, already aggregated report tables (a top-k, a test
-    summary): the lines are gathered in one partition to keep their order.
+    Rows are sorted by range over all tasks, so a long report becomes several part files.
     """
     body = df.select(F.lit(1).alias("_h"), *df.columns, line.alias("value"))
     if header is not None:
@@ -85,5 +87,5 @@ def text_sink(df: DataFrame, path: str, line: Column, order_by: Sequence[Column
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
             F.lit(header).alias("value"))
         body = head.unionByName(body)
-    (body.repartition(1).sortWithinPartitions(F.col("_h"), *order_by).select("value")
+    (body.orderBy(F.col("_h"), *order_by).select("value")
      .write.mode("errorifexists").text(path))

@@ -203,7 +203,7 @@ def test_fold_summary_of_recorded_backtest(spark):
 
 
 def test_walk_forward_fold_table(spark):
-    folds = modeling.walk_forward_folds(spark, 2008, 2016).collect()
+    folds = modeling.walk_forward_folds(spark, modeling.fold_calendar(2008, 2016)).collect()
     assert len(folds) == 16
     assert tuple(folds[0]) == (2008, "1-6", 2008, 7) and tuple(folds[-1]) == (2015, "7-12", 2016, 1)
     for f in folds:
@@ -211,6 +211,21 @@ def test_walk_forward_fold_table(spark):
         assert (f["test_year"], f["test_month"]) > train_end
 
 
+def test_fold_lengths_are_parameters(spark):
+    first, second = modeling.fold_calendar(2008, 2010, train_months=12, test_months=3)
+    assert first[:4] == (2008, "1-12", 2009, 1) and second[:4] == (2009, "1-12", 2010, 1)
+    rows = spark.createDataFrame([(y, m) for y in (2008, 2009) for m in range(1, 13)], "year int, month int")
+    roles = {(r["year"], r["month"], r["role"]) for r in modeling.assign_folds(rows, spark, [first]).collect()}
+    assert roles == {(2008, m, "train") for m in range(1, 13)} | {(2009, m, "test") for m in (1, 2, 3)}
+
+
+def test_label_lies_the_horizon_ahead(spark):
+    df = spark.createDataFrame([(0, "0111", 2019, w, w * w) for w in range(1, 7)],
+                               "violent int, beat string, year int, week int, n int")
+    rows = forecast.lag_features(df, lags=1, label="ahead", horizon=3).orderBy("week").collect()
+    assert [r["ahead"] for r in rows] == [16, 25, 36, None, None, None]
+
+
 def test_hashed_split_is_stable_and_complete(spark):
     df = spark.range(4000).select((F.col("id") % 2).cast("int").alias("violent"),
                                   F.format_string("%04d", F.col("id") % 300).alias("beat"),

@@ -413,9 +413,7 @@ def fit_segment(rows: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame | No
 
 def segment_scores(spark: SparkSession, rows: DataFrame, segments: dict[str, Column],
                    parallelism: int = 4) -> list[tuple[str, DataFrame | None, int, int]]:
-    """Fit and score every segment separately (several at a time)."""
-    rows = checkpointed(rows)
-
+    """Fit and score every segment of stored ``rows`` separately (several at a time)."""
     def one(item):
         name, cond = item
         scored, n_train, n_test = fit_segment(rows.where(cond))
@@ -440,7 +438,7 @@ def _segment_table(spark: SparkSession, results, with_naive: bool = False) -> Da
 
 def weekly_forecast_mse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest test MSE for all rows and for the violent class; writes the two lines as a report."""
-    results = segment_scores(spark, feature_rows(spark, base_dir), forecast_segments())
+    results = segment_scores(spark, checkpointed(feature_rows(spark, base_dir)), forecast_segments())
     table = _segment_table(spark, results).select("segment", "n_train", "n_test", "mse").cache()
     line = F.format_string("%s: mean squared error of the next-week forecast %s", F.col("segment"), F.col("mse").cast("string"))
     text_sink(table, fresh_path(spark, "weekly_forecast_mse_report"), line, [F.col("segment")])
@@ -449,7 +447,7 @@ def weekly_forecast_mse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_vs_naive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest and naive (this week's count) test MSE per segment on the same test rows."""
-    results = segment_scores(spark, feature_rows(spark, base_dir), forecast_segments())
+    results = segment_scores(spark, checkpointed(feature_rows(spark, base_dir)), forecast_segments())
     return _segment_table(spark, results).select(
         "segment", "n_test", F.col("mse").alias("model_mse"), "naive_mse")
 
@@ -465,7 +463,8 @@ def weekly_count_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_mse_by_district(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
     """Forest test MSE per district (first two beat digits), each district fitted on its own."""
-    rows = checkpointed(feature_rows(spark, base_dir).withColumn("segment", F.substring("beat", 1, 2)))
+    rows = write_table(feature_rows(spark, base_dir).withColumn("segment", F.substring("beat", 1, 2)),
+                       fresh_path(spark, "district_rows"), partition_by=["segment"])
     names = [r[0] for r in rows.select("segment").distinct().orderBy("segment").collect()]
     segments = {n: F.col("segment") == n for n in names}
     results = segment_scores(spark, rows, segments, parallelism)

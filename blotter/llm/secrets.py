@@ -4,13 +4,14 @@ The rules' regular expressions are compiled together into one minimal determinis
 automaton over bytes. A single pass over the text follows it and marks the short
 pieces in which some rule matches; only there are the exact spans read off, per rule
 leftmost first and without overlap. Pieces end at bytes that no rule can contain, so
-no match crosses their border.
+no match crosses their border. A private key goes on behind its first line, which is all
+that the automaton looks for; its end is read off in the document.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from re import _constants as op
 from re import _parser as regex_parser
 from typing import NamedTuple
@@ -26,21 +27,44 @@ from blotter.llm.text import filled, text_bytes, text_slices
 PIECE_BYTES = 512
 ACCEPT = -1
 
+_KEY_BANNER = re.compile(rb"-----(BEGIN|END) (?:[A-Z]+ )?PRIVATE KEY-----")
+_BREAK = rb"""(?:[\s"'+,>#*|]|\\[nrt])"""
+#: Header lines, full lines of base64, and a last one that is shorter.
+_KEY_LINES = re.compile(rb"(?:" + _BREAK + rb"*+[A-Za-z0-9-]+:\x20[^\r\n\\]*+)*+"
+                        rb"(?:" + _BREAK + rb"*+[A-Za-z0-9/][A-Za-z0-9+/]{31,}+={0,2})*+"
+                        rb"(?:" + _BREAK + rb"""*+[A-Za-z0-9/][A-Za-z0-9+/]*+(?:={1,2}|(?=\x20*(?:[\r\n"'\\]|\Z))))?""")
+
+
+def private_key_end(data: memoryview, start: int, stop: int) -> int:
+    """Where the private key ends whose first line ends at ``start``, in a document that ends at ``stop``.
+
+    That is behind its END line. If the document ends or another key begins before one, it
+    is behind the lines that can belong to the key.
+    """
+    banner = _KEY_BANNER.search(data, start, stop)
+    if banner and bytes(banner[1]) == b"END":
+        return banner.end()
+    return _KEY_LINES.match(data, start, banner.start() if banner else stop).end()
+
 
 class Rule(NamedTuple):
-    """A kind of secret: its pattern, and the fewest characters that ``group`` must have."""
+    """A kind of secret: its pattern, and the fewest characters that ``group`` must have.
+
+    ``end`` finds the end of a secret that goes on behind its pattern.
+    """
 
     kind: str
     pattern: bytes
     group: int = 0
     at_least: int = 1
+    end: Callable[[memoryview, int, int], int] | None = None
 
 
 RULES = (
     Rule("assign", rb"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", rb"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", rb"[0-9a-f]{32,}"),
-    Rule("private_key", rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("private_key", rb"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", end=private_key_end),
     Rule("github", rb"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("jwt", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
@@ -152,7 +176,10 @@ def spans_of(texts: pa.Array, scanner: Scanner) -> dict[int, list[tuple[int, int
         for number, rule in enumerate(scanner.rules):
             for match in compiled[number].finditer(raw):
                 if len(match.group(rule.group)) >= rule.at_least:
-                    found.setdefault(document, []).append((start + match.start(), number, start + match.end()))
+                    end = start + match.end()
+                    if rule.end:
+                        end = rule.end(memoryview(data), end, int(documents[document + 1]))
+                    found.setdefault(document, []).append((start + match.start(), number, end))
     for document, spans in found.items():
         first = documents[document]
         points = np.cumsum((data[first:documents[document + 1]] & 0xC0) != 0x80)

@@ -18,9 +18,14 @@ SLICE_BYTES = 8 << 20
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice has at most ``max_bytes`` of text, or one row."""
+    """Cut batches so that each slice has at most ``max_bytes`` of text, or one row.
+
+    In a column of lists, every element counts as one byte.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < len(sizes):
             limit = ends[start] - sizes[start] + max_bytes

@@ -1,9 +1,9 @@
 """Toxicity of a document from abusive words, also misspelled ones, in their context.
 
 The lexicon is learned: words that labelled toxic documents use far more often than
-others. Its terms form a trie, and the Levenshtein automata of all terms (one edit) are
-intersected with it into a single deterministic automaton, which reads every distinct
-word of a batch at once. How much a term counts, exact or misspelled, is the log-odds
+others. Groups of its terms form a trie each, and the Levenshtein automata of a group's
+terms (one edit) are intersected with it into a deterministic automaton, which reads every
+distinct word of a batch at once. How much a term counts, exact or misspelled, is the log-odds
 that documents with it are toxic; a term inside quotation marks or next to a reporting
 word counts less, since it is likelier cited than meant.
 """
@@ -24,7 +24,7 @@ from blotter.llm.text import code_points, filled, split_words, text_slices
 
 #: The fit uses at most so many labelled documents, chosen by a hash of their id.
 LABELLED = 50_000
-#: At most so many terms, those found in most toxic documents.
+#: So many terms share an automaton.
 TERMS = 300
 #: A term needs this many toxic documents, and this share of its documents toxic.
 TERM_DOCUMENTS = 5
@@ -41,23 +41,32 @@ _REPORTING = frozenset("said says wrote writes called quoted quote allegedly dit
 _STRIP = "".join(map(chr, [*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)])) + _QUOTES + "¿¡…’‘"
 
 
-class Lexicon(NamedTuple):
+class TermAutomaton(NamedTuple):
     """Automaton over ``letters``; ``term[state]`` is 2 * term + misspelled at a word's end, or -1."""
 
-    terms: list[str]
     letters: np.ndarray
     table: np.ndarray
     term: np.ndarray
 
 
+class Lexicon(NamedTuple):
+    terms: list[str]
+    automata: list[TermAutomaton]
+
+
 class ToxicityModel(NamedTuple):
     lexicon: Lexicon
     base: float  # log-odds of a document without terms
     weight: np.ndarray  # by 2 * term + misspelled
 
 
-def compile_lexicon(terms: list[str]) -> Lexicon:
-    """Intersect the one-edit Levenshtein automata of the terms with their trie."""
+def compile_lexicon(terms: list[str], together: int = TERMS) -> Lexicon:
+    """The automata of all terms, ``together`` in each."""
+    return Lexicon(terms, [_term_automaton(terms[n:n + together], n) for n in range(0, len(terms), together)])
+
+
+def _term_automaton(terms: list[str], first: int) -> TermAutomaton:
+    """Intersect the one-edit Levenshtein automata of the terms, numbered from ``first``, with their trie."""
     children: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
     letters = np.array(sorted({ord(c) for t in terms for c in t}), np.int64)
@@ -88,20 +97,27 @@ def compile_lexicon(terms: list[str]) -> Lexicon:
     def output(states: frozenset) -> int:
         found = [(edits, ends[node]) for node, edits in states
                  if node in ends and (not edits or len(terms[ends[node]]) >= FUZZY_LENGTH)]
-        return 2 * min(found)[1] + min(found)[0] if found else -1
+        return 2 * (first + min(found)[1]) + min(found)[0] if found else -1
 
     table, out = determinise(skipped({(0, 0)}), step, len(letters) + 1, output)
-    return Lexicon(terms, letters, table, np.array(out))
+    return TermAutomaton(letters, table, np.array(out))
 
 
 def match_words(words: list[str], lexicon: Lexicon) -> np.ndarray:
-    """Per word 2 * term + misspelled, or -1 for no term; signs around a word are ignored."""
-    if not words or not lexicon.terms:
-        return np.full(len(words), -1)
+    """Per word 2 * term + misspelled, or -1 for no term; signs around a word are ignored.
+
+    An exact term goes before a misspelled one, and then an earlier term before a later one.
+    """
+    best = np.full(len(words), -1)
+    if not words:
+        return best
     points, offsets = code_points([w.strip(_STRIP).lower() for w in words])
-    place = np.minimum(np.searchsorted(lexicon.letters, points), len(lexicon.letters) - 1)
-    symbols = np.where(lexicon.letters[place] == points, place, len(lexicon.letters)).astype(np.int32)
-    return lexicon.term[run(lexicon.table, symbols, offsets[:-1], offsets[1:])]
+    for letters, table, term in lexicon.automata:
+        place = np.minimum(np.searchsorted(letters, points), len(letters) - 1)
+        symbols = np.where(letters[place] == points, place, len(letters)).astype(np.int32)
+        match = term[run(table, symbols, offsets[:-1], offsets[1:])]
+        best = np.where((match >= 0) & ((best < 0) | (match % 2 < best % 2)), match, best)
+    return best
 
 
 def _labelled_words(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list]:
@@ -138,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = _labelled_words(docs, labels).persist()
     total = words.where("word = ''").agg(F.sum("n"), F.sum("toxic")).first()
     found = (words.where((F.col("word") != "") & (F.col("toxic") >= TERM_DOCUMENTS) & (F.col("toxic") >= TERM_SHARE * F.col("n")))
-             .orderBy(F.desc("toxic"), "word").limit(TERMS).select("word").toArrow().column(0).to_pylist())
+             .orderBy(F.desc("toxic"), "word").select("word").toArrow().column(0).to_pylist())
     lexicon = compile_lexicon(found)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +192,7 @@ def toxicity_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
         quoted = (marks[hits + 1] > marks[first]) & (marks[last] > marks[hits])
         quoted |= reported[last] > reported[first]
         value = counts[codes[hits]] * np.where(quoted, QUOTED, 1)
-        key = text * len(match) + match[codes[hits]]
+        key = text * len(model.weight) + match[codes[hits]]
         order = np.lexsort((-value, key))
         best = order[np.insert(key[order][1:] != key[order][:-1], 0, True)]
         evidence = np.bincount(text[best], value[best], len(texts))

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import (exact_dedup, hilbert, language, near_dedup, packing, perplexity, perspectives, secrets,
-                         sentence_pieces, toxicity)
+from blotter.llm import (exact_dedup, hilbert, language, merkle, near_dedup, packing, perplexity, personal_data,
+                         perspectives, secrets, sentence_pieces, toxicity, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packing_report(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return personal_data.personal_data_report(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitening.whitening_report(table(spark, folder, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return merkle.manifest_report(table(spark, folder, "documents"))

@@ -85,12 +85,12 @@ def encoded_pipeline(categorical: Sequence[str], numeric: Sequence[str], label:
     return Pipeline(stages=stages)
 
 
-def stable_order(df: DataFrame, keys: Sequence[str], rows_each: int = 100_000) -> DataFrame:
+def stable_order(df: DataFrame, keys: Sequence[str], rows: int | None = None, rows_each: int = 100_000) -> DataFrame:
     """Lay rows out by key so a seeded fit sees the same partitions on every run and every cluster.
 
-    The number of partitions follows from the number of rows alone.
+    The number of partitions follows from the number of rows alone, which are counted unless given.
     """
-    n = df.count() // rows_each + 1
+    n = (df.count() if rows is None else rows) // rows_each + 1
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 

@@ -10,9 +10,11 @@ numeric columns.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from blotter.functions.columns import category_flag, iso_week, iso_year
 from blotter.operators.modeling import (
     encoded_pipeline,
     hashed_split,
+    mse,
     run_concurrently,
     stable_order,
 )
@@ -28,6 +31,7 @@ from blotter.operators.stats import pearson
 from blotter.plans.incidents import CURRENT_REPORTS_SQL, incident_events
 from blotter.plans.ingest import valid_requests
 from blotter.sources import tables
+from blotter.sources.csv import import_table
 from blotter.sources.sinks import checkpointed, fresh_path, text_sink, write_table
 
 LAGS = 8
@@ -209,14 +213,23 @@ def week_start(c: Column) -> Column:
     return F.to_date(F.date_trunc("week", c))
 
 
+def timed_events(reports: DataFrame) -> DataFrame:
+    """Current reports that belong to a series: with a beat and a readable time."""
+    events = incident_events(reports, ["beat", "primary_type"])
+    return events.where(F.col("beat").isNotNull() & F.col("occurred").isNotNull())
+
+
 def dense_weekly_panel(reports: DataFrame) -> DataFrame:
-    """Every ISO week from each (violent, beat) series' first to last week, zero-filled.
+    """Every ISO week from each (violent, beat) series' first to last week, zero-filled."""
+    return dense_weeks(timed_events(reports))
+
+
+def dense_weeks(timed: DataFrame) -> DataFrame:
+    """The weeks of each series in ``timed`` events, from its first to its last, with their counts.
 
-    The weeks of a series are generated from its first and last Monday
-    (calendar-bounded), then the sparse counts are joined on.
+    They are generated from the first and last Monday (calendar-bounded), then the sparse
+    counts are joined on.
     """
-    events = incident_events(reports, ["beat", "primary_type"])
-    timed = events.where(F.col("beat").isNotNull() & F.col("occurred").isNotNull())
     counts = timed.groupBy(category_flag("primary_type").alias("violent"), "beat",
                            week_start(F.col("occurred")).alias("monday")).agg(F.count(F.lit(1)).alias("n"))
     spans = counts.groupBy(*SERIES_KEYS).agg(F.min("monday").alias("_lo"), F.max("monday").alias("_hi"))
@@ -259,7 +272,11 @@ def calendar_panel(reports: DataFrame, requests: DataFrame) -> DataFrame:
 
     The first weeks of a series have NULL lags, and its last week has no next count.
     """
-    rows = lag_features(dense_weekly_panel(reports), order=("monday",))
+    return with_requests(lag_features(dense_weekly_panel(reports), order=("monday",)), requests)
+
+
+def with_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Weekly rows with the request count of their ISO week, 0 for weeks without requests."""
     exo = weekly_requests(requests, "iso").withColumnRenamed("year", "iso_year").withColumnRenamed("n", "exo_n")
     return rows.join(exo, ["iso_year", "week"], "left").withColumn("exo_n", F.coalesce("exo_n", F.lit(0)).cast("long"))
 
@@ -439,7 +456,7 @@ def _segment_table(spark: SparkSession, results, with_naive: bool = False) -> Da
 def weekly_forecast_mse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest test MSE for all rows and for the violent class; writes the two lines as a report."""
     results = segment_scores(spark, checkpointed(feature_rows(spark, base_dir)), forecast_segments())
-    table = _segment_table(spark, results).select("segment", "n_train", "n_test", "mse").cache()
+    table = _segment_table(spark, results).select("segment", "n_train", "n_test", "mse")
     line = F.format_string("%s: mean squared error of the next-week forecast %s", F.col("segment"), F.col("mse").cast("string"))
     text_sink(table, fresh_path(spark, "weekly_forecast_mse_report"), line, [F.col("segment")])
     return table
@@ -544,6 +561,121 @@ def recursive_multi_week_forecast(spark: SparkSession, base_dir: str) -> DataFra
     return recursive_forecast(spark, panel, requests)
 
 
+# --------------------------------------------------------------------------- by horizon
+
+HORIZONS = (1, 2, 4, 8)
+#: Monday of ISO week 1 of 2016, from which on rows are tested.
+TEST_FROM = datetime.date(2016, 1, 4)
+
+
+def calendar_forest(train: DataFrame, rows: int, label: str = LABEL) -> PipelineModel:
+    """The forecasting forest fitted on calendar rows (``year`` and ``week`` of the ISO week)."""
+    train = with_text_categories(train).withColumn(label, F.col(label).cast("double"))
+    return encoded_pipeline([f"{c}_cat" for c in CATEGORICAL], list(NUMERIC), label).fit(
+        stable_order(train, list(PANEL_KEYS), rows, rows_each=20_000))
+
+
+def horizon_errors(reports: DataFrame, requests: DataFrame, horizons: Sequence[int] = HORIZONS,
+                   test_from: datetime.date = TEST_FROM, parallelism: int = 4) -> DataFrame:
+    """Test error of forecasts ``horizons`` weeks ahead, each by its own forest, and of the current count as forecast.
+
+    The split is by time: a row trains if the week it foretells lies before ``test_from``, and tests
+    if its own week does not, so no fit has seen a tested week. Only weeks with requests count.
+    """
+    spark = reports.sparkSession
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("monday")
+    rows = lag_features(dense_weekly_panel(reports), order=("monday",)).drop(LABEL)
+    rows = with_requests(rows.withColumns({f"in_{h}": F.lead("n", h).over(series) for h in horizons}), requests)
+    rows = checkpointed(rows.where((F.col("exo_n") > 0) & F.col(LAG_COLUMNS[-1]).isNotNull()).withColumnRenamed("iso_year", "year"))
+
+    def one(horizon: int) -> tuple:
+        label = f"in_{horizon}"
+        known = rows.where(F.col(label).isNotNull())
+        train = known.where(F.date_add("monday", 7 * horizon) < F.lit(test_from))
+        test = known.where(F.col("monday") >= F.lit(test_from))
+        naive = F.avg((F.col(label) - F.col("n")).cast("double") ** 2)
+        n_train, (n_test, naive_mse) = train.count(), test.agg(F.count(F.lit(1)), naive).first()
+        error = None
+        if n_train and n_test:
+            scored = calendar_forest(train, n_train, label).transform(with_text_categories(test))
+            error = mse(scored, label).first()["mse"]
+        return horizon, n_train, n_test, error, naive_mse
+
+    return spark.createDataFrame(run_concurrently(one, horizons, parallelism),
+                                 "horizon int, n_train bigint, n_test bigint, mse double, naive_mse double")
+
+
+def forecast_error_by_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the incident forecast on the years from 2016 for counts one, two, four and eight weeks ahead."""
+    return horizon_errors(tables.crime_reports(spark, base_dir), tables.service_requests(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- the coming week
+
+def week_inputs(weeks: DataFrame, monday: datetime.date) -> DataFrame:
+    """Counts of the week of ``monday`` and the eight before it for every series that began by then.
+
+    A week without reports counts 0, also after a series' last one.
+    """
+    counts = {name: F.coalesce(F.sum(F.when(F.col("monday") == F.lit(monday - datetime.timedelta(weeks=back)), F.col("n"))), F.lit(0))
+              for back, name in enumerate(("n", *LAG_COLUMNS))}
+    return (weeks.groupBy(*SERIES_KEYS).agg(F.min("monday").alias("first"), *[c.alias(name) for name, c in counts.items()])
+            .where(F.col("first") <= F.lit(monday - datetime.timedelta(weeks=LAGS))).drop("first"))
+
+
+def next_week_forecast(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Expected incidents per class and beat in the week after the last complete one.
+
+    The last complete week is the last whose Sunday is not after the latest incident. The forest
+    trains on all earlier weeks. ``iso_year`` and ``week`` name the coming week; the other
+    columns are the inputs of the last complete one. Without training rows the prediction is NULL.
+    """
+    spark = reports.sparkSession
+    events = write_table(timed_events(reports), fresh_path(spark, "timed_events"))
+    weeks = checkpointed(dense_weeks(events))
+    latest = events.agg(F.max(F.to_date("occurred"))).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], NEXT_WEEK_SCHEMA)
+    monday = latest - datetime.timedelta(days=(latest.weekday() + 1) % 7 + 6)
+    keyed = with_requests(week_inputs(weeks, monday).withColumns(
+        {"iso_year": F.lit(monday.isocalendar().year), "week": F.lit(monday.isocalendar().week)}), requests)
+    keyed = keyed.withColumnRenamed("iso_year", "year")
+    rows = with_requests(lag_features(weeks, order=("monday",)), requests).where(F.col("monday") < F.lit(monday))
+    train = checkpointed(complete_feature_rows(rows, (*LAG_COLUMNS, LABEL)).withColumnRenamed("iso_year", "year"))
+    n_train = train.count()
+    scored = (calendar_forest(train, n_train).transform(with_text_categories(keyed)) if n_train
+              else keyed.withColumn("prediction", F.lit(None).cast("double")))
+    coming = (monday + datetime.timedelta(weeks=1)).isocalendar()
+    return scored.select(*SERIES_KEYS, F.lit(coming.year).alias("iso_year"), F.lit(coming.week).alias("week"), "n", "exo_n",
+                         *LAG_COLUMNS, "prediction")
+
+
+NEXT_WEEK_SCHEMA = ("violent int, beat string, iso_year int, week int, n bigint, exo_n bigint, "
+                    + ", ".join(f"{c} bigint" for c in LAG_COLUMNS) + ", prediction double")
+
+
+def next_week_forecast_from_exports(spark: SparkSession, reports_csv: str, requests_csv: str) -> DataFrame:
+    """The coming week's expected incidents, from the two CSV exports alone."""
+    imported = fresh_path(spark, "imported_tables")
+    return next_week_forecast(import_table(spark, reports_csv, "crime_reports", imported),
+                              import_table(spark, requests_csv, "service_requests", imported))
+
+
+# Everything of the coming week's rows but the prediction.
+NEXT_WEEK_INPUTS_SQL = f"""
+WITH {CURRENT_REPORTS_SQL}, {_REQUESTS_SQL}, {_DENSE_SQL},
+last_week AS (
+    SELECT CAST(date_trunc('week', max(CAST(occurred AS DATE)) + 1) AS DATE) - 7 AS monday
+    FROM events WHERE beat IS NOT NULL AND occurred IS NOT NULL
+)
+SELECT s.violent, s.beat, CAST(isoyear(w.monday + 7) AS INTEGER) AS iso_year, CAST(week(w.monday + 7) AS INTEGER) AS week,
+       {", ".join(f"CAST(coalesce(sum(k.n) FILTER (WHERE k.monday = w.monday - {7 * i}), 0) AS BIGINT) AS {c}"
+                  for i, c in enumerate(("n", *LAG_COLUMNS)))},
+       (SELECT count(*) FROM req WHERE date_trunc('week', received) = w.monday) AS exo_n
+FROM spans s CROSS JOIN last_week w LEFT JOIN wk k ON k.violent = s.violent AND k.beat = s.beat
+WHERE s.lo <= w.monday - 56 GROUP BY ALL
+"""
+
 # --------------------------------------------------------------------------- outside series
 
 

@@ -44,7 +44,7 @@ from blotter.operators.stats import (
     pair_correlations,
     ranked_pairs,
 )
-from blotter.operators.versions import current_reports
+from blotter.operators.versions import current_reports, latest_per_key
 from blotter.sources import tables
 from blotter.sources.sinks import checkpointed, fresh_path, text_sink
 
@@ -263,6 +263,62 @@ WITH {CURRENT_REPORTS_SQL}
 SELECT upper(trim(primary_type)) AS category, yr AS year, count(*) AS n FROM events GROUP BY ALL
 """
 
+# --------------------------------------------------------------------------- figures as published
+
+
+def figures_as_published(reports: DataFrame) -> DataFrame:
+    """Reports and arrests per recorded year, as known at the end of each publication year.
+
+    A report's last version of each publication year replaces the one before it, so every
+    version adds to the figures of its own year and takes off what it replaces. These changes
+    are counted per publication and recorded year, and summed up over that small table; no past
+    state is rebuilt.
+    """
+    known = reports.select("report_id", "updated_on", F.year("updated_on").alias("as_of_year"), int_of_text("year").alias("year"),
+                           F.coalesce(lenient_flag("arrest"), F.lit(False)).cast("int").alias("arrests"))
+    last = latest_per_key(known, ["report_id", "as_of_year"], "updated_on", ["year", "arrests"])
+    state = F.struct("as_of_year", "year", "arrests")
+    versions = F.sort_array(F.collect_list(state))  # at most one per calendar year
+    replaced = F.transform("versions", lambda v, i: F.struct(
+        v["as_of_year"].alias("as_of_year"), F.get("versions", i - 1).alias("old"), v.alias("new")))
+    steps = last.groupBy("report_id").agg(versions.alias("versions")).select(F.explode(replaced).alias("step"))
+    changes = steps.select("step.as_of_year", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("step.new").alias("v")),
+        F.struct(F.lit(-1).alias("sign"), F.col("step.old").alias("v")))).alias("c")).where("c.v IS NOT NULL")
+    sums = changes.groupBy("as_of_year", F.col("c.v.year").alias("year")).agg(
+        F.sum("c.sign").alias("n"), F.sum(F.col("c.sign") * F.col("c.v.arrests")).alias("arrests"))
+    return running_sums(checkpointed(sums))
+
+
+def running_sums(changes: DataFrame) -> DataFrame:
+    """Changes per publication and recorded year added up, for all publication years with any version.
+
+    A sum holds from its own publication year until the next change of that recorded year.
+    """
+    recorded = Window.partitionBy("year").orderBy("as_of_year")
+    sums = changes.select(
+        "year", F.col("as_of_year").alias("since"), F.sum("n").over(recorded).alias("n"), F.sum("arrests").over(recorded).alias("arrests"),
+        F.coalesce(F.lead("as_of_year").over(recorded) - 1, F.max("as_of_year").over(Window.partitionBy())).alias("until"))
+    held = sums.where("n > 0").select(F.explode(F.sequence("since", "until")).alias("as_of_year"), "year", "n", "arrests")
+    return held.join(changes.select("as_of_year").distinct(), "as_of_year", "left_semi")
+
+
+def yearly_figures_as_published(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents and arrests per recorded year as they stood at the end of each publication year."""
+    return figures_as_published(tables.crime_reports(spark, base_dir))
+
+
+YEARLY_FIGURES_AS_PUBLISHED_SQL = """
+WITH published AS (SELECT DISTINCT CAST(year(updated_on) AS INTEGER) AS as_of_year FROM crime_reports),
+state AS (
+    SELECT p.as_of_year, r.* FROM published p JOIN crime_reports r ON year(r.updated_on) <= p.as_of_year
+    QUALIFY row_number() OVER (PARTITION BY p.as_of_year, r.report_id ORDER BY r.updated_on DESC) = 1
+)
+SELECT as_of_year, TRY_CAST(year AS INTEGER) AS year, count(*) AS n,
+       count(*) FILTER (WHERE lower(trim(arrest)) IN ('true', 't', 'yes', 'y', '1')) AS arrests
+FROM state GROUP BY ALL
+"""
+
 # --------------------------------------------------------------------------- top locations
 
 TOP_PREFIX_YEARS = (2018, 2019, 2020)
@@ -286,7 +342,7 @@ def top_locations(events: DataFrame, years: Sequence[int] = TOP_PREFIX_YEARS,
 def top_block_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten busiest five-character block prefixes in 2018-2020, also written as a text report."""
     events = incident_events(tables.crime_reports(spark, base_dir), ["block"], with_time=False)
-    top = top_locations(events).cache()
+    top = checkpointed(top_locations(events))
     write_top_locations_report(top, fresh_path(spark, "top_block_prefixes_report"))
     return top
 
@@ -354,8 +410,8 @@ def beat_pair_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     events = incident_events(tables.crime_reports(spark, base_dir), ["beat"], with_time=False)
     pairs = area_correlation(events, "beat")
     out = pairs.select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r")
-    out = out.orderBy(F.desc("r"), beat_order(F.col("beat_a")), "beat_a",
-                      beat_order(F.col("beat_b")), "beat_b").cache()
+    out = checkpointed(out.orderBy(F.desc("r"), beat_order(F.col("beat_a")), "beat_a",
+                                   beat_order(F.col("beat_b")), "beat_b"))
     write_pairs_report(out, fresh_path(spark, "beat_pair_correlation_report"))
     return out
 
@@ -505,7 +561,7 @@ def period_comparison(events: DataFrame,
 def period_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per year for 2004-2010 and 2011-2017 with a uniform chi-square test; writes a report."""
     events = incident_events(tables.crime_reports(spark, base_dir), with_time=False)
-    result = period_comparison(events).orderBy("year").cache()
+    result = checkpointed(period_comparison(events).orderBy("year"))
     write_period_report(result, fresh_path(spark, "period_chi_square_report"))
     return result
 
@@ -666,10 +722,10 @@ def descriptive_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     result lists the reports: name, folder and number of result rows.
     """
     events = checkpointed(incident_events(tables.crime_reports(spark, base_dir), ["block", "beat"], with_time=False))
-    top = top_locations(events.select("report_id", "block", "year")).cache()
-    pairs = (area_correlation(events.select("report_id", "beat", "year"), "beat")
-             .select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r").cache())
-    periods = period_comparison(events.select("report_id", "year")).cache()
+    top = checkpointed(top_locations(events.select("report_id", "block", "year")))
+    pairs = checkpointed(area_correlation(events.select("report_id", "beat", "year"), "beat")
+                         .select(F.concat_ws("-", "beat_a", "beat_b").alias("pair"), "beat_a", "beat_b", "r"))
+    periods = checkpointed(period_comparison(events.select("report_id", "year")))
     paths = {
         "top_block_prefixes": fresh_path(spark, "report_top_block_prefixes"),
         "beat_pair_correlation": fresh_path(spark, "report_beat_pair_correlation"),

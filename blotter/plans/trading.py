@@ -8,9 +8,12 @@ ML; the model rows are built once, checkpointed, and shared by all folds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import SIGNAL_COLUMNS, abs_pct_error, truncate_int
@@ -302,58 +305,75 @@ FROM folds f LEFT JOIN scored s USING (train_year, train_months)
 # --------------------------------------------------------------------------- backtests
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, label: str = "profit",
-                   features: Sequence[str] = MODEL_FEATURES, seed: int = 10, **forest_params) -> DataFrame:
-    pipeline = encoded_pipeline([], list(features), label, seed=seed, invalid="skip", **forest_params)
-    model = pipeline.fit(stable_order(train.withColumn(label, F.col(label).cast("double")),
-                                      ["trade_id", "bar_num"]))
-    scored = model.transform(test.withColumn("_actual", F.col(label)))
-    return scored.select("trade_id", "bar_num", F.col("_actual").alias("actual"), "prediction")
+def fit_profit_model(train: DataFrame, rows: int | None = None, **forest_params) -> PipelineModel:
+    """The profit forest fitted on complete model rows, whose number may be given."""
+    pipeline = encoded_pipeline([], list(MODEL_FEATURES), "profit", invalid="skip", **forest_params)
+    return pipeline.fit(stable_order(train.withColumn("profit", F.col("profit").cast("double")), ["trade_id", "bar_num"], rows))
 
 
-def fold_predictions(spark: SparkSession, rows: DataFrame, folds: Sequence[tuple],
-                     months_of: callable, parallelism: int = 4, **forest_params) -> DataFrame:
+def score_profit(model: PipelineModel, rows: DataFrame, *more: str) -> DataFrame:
+    """Key, actual profit and prediction of each row, with the columns named in ``more``."""
+    return model.transform(rows.withColumn("actual", F.col("profit"))).select(
+        "trade_id", "bar_num", "actual", "prediction", *more)
+
+
+def score_trees(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """As :func:`score_profit`, with the spread of the single trees' predictions.
+
+    Each tree of the fitted forest is a model of its own; ``tree_sd`` is their population
+    standard deviation.
+    """
+    forest, scored = model.stages[-1], model.transform(rows.withColumn("actual", F.col("profit")))
+    names = [f"_tree{i}" for i in range(forest.getNumTrees)]
+    for name, tree in zip(names, forest.trees):
+        scored = tree.setFeaturesCol("features").setPredictionCol(name).transform(scored)
+    trees = F.array(*names)
+    mean = F.aggregate(trees, F.lit(0.0), lambda total, p: total + p) / len(names)
+    spread = F.aggregate(F.transform(trees, lambda p: F.pow(p - F.col("_mean"), F.lit(2))), F.lit(0.0), lambda total, d: total + d)
+    return scored.withColumn("_mean", mean).select(
+        "trade_id", "bar_num", "actual", "prediction", F.sqrt(spread / len(names)).alias("tree_sd"),
+        F.array_min(trees).alias("tree_min"), F.array_max(trees).alias("tree_max"))
+
+
+class Fit(NamedTuple):
+    """One model of a backtest: filters of its rows, how many train, and the columns that name it."""
+
+    train: Column
+    test: Column
+    n_train: int
+    tags: dict[str, int | str]
+
+
+def fold_predictions(spark: SparkSession, rows: DataFrame, fits: Sequence[Fit], parallelism: int = 4,
+                     score: Callable[[PipelineModel, DataFrame], DataFrame] = score_profit, **forest_params) -> DataFrame | None:
     """Fit one forest per fold and return all test-row predictions, tagged with the fold.
 
-    ``folds`` holds (fold_key..., n_train, n_test); folds without training
-    or test rows are not fitted. ``months_of(fold)`` gives the train and test
-    row filters. Each fold's predictions are written out, so the union of
-    all folds reads files instead of re-running the fits.
+    Each fold's predictions are written out, so the union of all folds reads files instead of
+    re-running the fits. Without folds there is nothing to return.
     """
-    def one(fold):
-        train_filter, test_filter, tags = months_of(fold)
-        scored = _fit_and_score(rows.where(train_filter), rows.where(test_filter), **forest_params)
-        tagged = scored.select(*[F.lit(v).alias(k) for k, v in tags.items()], "*")
+    def one(fit: Fit) -> DataFrame:
+        scored = score(fit_profit_model(rows.where(fit.train), fit.n_train, **forest_params), rows.where(fit.test))
+        tagged = scored.select(*[F.lit(v).alias(k) for k, v in fit.tags.items()], "*")
         return write_table(tagged, fresh_path(spark, "fold_predictions"))
 
-    parts = run_concurrently(one, folds, parallelism)
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = run_concurrently(one, fits, parallelism)
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def filled_folds(counts: DataFrame, calendar: Sequence[Fold]) -> list[Fold]:
+def filled_folds(counts: DataFrame, calendar: Sequence[Fold]) -> list[Fit]:
     """The folds that have both training and test rows."""
-    filled = {(r["train_year"], r["train_months"]) for r in counts.where("n_train > 0 AND n_test > 0").collect()}
-    return [f for f in calendar if (f.train_year, f.train_months) in filled]
+    filled = {(r["train_year"], r["train_months"]): r["n_train"] for r in counts.where("n_train > 0 AND n_test > 0").collect()}
+    return [Fit(in_months(f.train), in_months(f.test), filled[f.train_year, f.train_months],
+                {"train_year": f.train_year, "train_months": f.train_months})
+            for f in calendar if (f.train_year, f.train_months) in filled]
 
 
 def walk_forward_predictions(spark: SparkSession, rows: DataFrame, calendar: Sequence[Fold] = FOLDS,
-                             parallelism: int = 4, **forest_params) -> tuple[DataFrame, DataFrame | None]:
+                             parallelism: int = 4, **settings) -> tuple[DataFrame, DataFrame | None]:
     """Fold counts and per-fold test predictions of the walk-forward backtest."""
     complete = complete_rows(rows)
-    counts = fold_counts(complete, spark, calendar).cache()
-    fitted = filled_folds(counts, calendar)
-
-    def months_of(fold):
-        return in_months(fold.train), in_months(fold.test), {
-            "train_year": fold.train_year, "train_months": fold.train_months}
-
-    preds = fold_predictions(spark, complete, fitted, months_of, parallelism, **forest_params)
-    return counts, preds
+    counts = checkpointed(fold_counts(complete, spark, calendar))
+    return counts, fold_predictions(spark, complete, filled_folds(counts, calendar), parallelism, **settings)
 
 
 def fold_mape(counts: DataFrame, preds: DataFrame | None) -> DataFrame:
@@ -371,18 +391,18 @@ def rows_by_month(rows: DataFrame) -> DataFrame:
 
 
 def backtest(spark: SparkSession, bars: DataFrame, train_months: int = 6, test_months: int = 1,
-             parallelism: int = 4, **forest_params) -> tuple[DataFrame, DataFrame | None]:
+             parallelism: int = 4, **settings) -> tuple[DataFrame, DataFrame | None]:
     """Walk-forward backtest: per-fold MAPE and the test predictions."""
     calendar = fold_calendar(FOLD_START, FOLD_END, train_months, test_months)
     counts, preds = walk_forward_predictions(spark, rows_by_month(model_rows(bars)), calendar,
-                                             parallelism, **forest_params)
+                                             parallelism, **settings)
     return fold_mape(counts, preds).orderBy("train_year", "train_months"), preds
 
 
 def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-fold MAPE of the walk-forward profit forest; writes the fold table and summary as CSV."""
     folds, _ = backtest(spark, tables.trade_bars(spark, base_dir))
-    folds = folds.cache()
+    folds = checkpointed(folds)
     csv_sink(folds, fresh_path(spark, "backtest_folds_csv"))
     csv_sink(metric_summary(folds), fresh_path(spark, "backtest_summary_csv"))
     return folds
@@ -404,6 +424,57 @@ def backtest_fold_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.col("actual").cast("int"), "prediction")
 
 
+def fold_prediction_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fold and test bar, the prediction and how far the forest's trees disagree on it."""
+    _, preds = backtest(spark, tables.trade_bars(spark, base_dir), score=score_trees)
+    if preds is None:
+        return spark.createDataFrame([], "train_year int, train_months string, trade_id bigint, bar_num int, actual int, "
+                                         "prediction double, tree_sd double, tree_min double, tree_max double")
+    return preds
+
+
+AGING_CUTS = range(2010 * 12, 2015 * 12 + 7, 6)
+AGING_TRAIN_MONTHS = (6, 12, 24)
+
+
+def aging_errors(spark: SparkSession, bars: DataFrame, cuts: Sequence[int] = AGING_CUTS,
+                 train_months: Sequence[int] = AGING_TRAIN_MONTHS, test_months: int = 6, parallelism: int = 4) -> DataFrame:
+    """Error of the profit model by length of its training and by months since the fit.
+
+    At each cut (a month counted from year 0) one forest is fitted for each of ``train_months``
+    on the months before it, and tested on each of the ``test_months`` from the cut on. All
+    combinations have a row, with a NULL error where nothing trains or can be scored.
+    """
+    rows = rows_by_month(complete_rows(model_rows(bars)))
+    month = F.col("year") * 12 + F.col("month") - 1
+    counts = dict(rows.where(month.isNotNull()).groupBy(month.alias("at")).agg(F.count(F.lit(1))).collect())
+    fits, table = [], []
+    for length in train_months:
+        for cut in cuts:
+            n_train = sum(counts.get(m, 0) for m in range(cut - length, cut))
+            tested = range(cut, cut + test_months)
+            table += [(length, m // 12, m % 12 + 1, m - cut + 1, n_train, counts.get(m, 0)) for m in tested]
+            if n_train and any(m in counts for m in tested):
+                fits.append(Fit(in_months(range(cut - length, cut)), in_months(tested), n_train, {"train_months": length}))
+    keys = ["train_months", "test_year", "test_month"]
+    all_months = spark.createDataFrame(table, "train_months int, test_year int, test_month int, age int, n_train bigint, n_test bigint")
+
+    def score(model: PipelineModel, test: DataFrame) -> DataFrame:
+        return score_profit(model, test, "year", "month")
+
+    preds = fold_predictions(spark, rows, fits, parallelism, score)
+    if preds is None:
+        return all_months.withColumn("mape", F.lit(None).cast("double"))
+    errors = preds.groupBy("train_months", F.col("year").alias("test_year"), F.col("month").alias("test_month")).agg(
+        F.avg(abs_pct_error("actual", "prediction")).alias("mape"))
+    return all_months.join(errors, keys, "left").select(*all_months.columns, "mape")
+
+
+def profit_model_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much history the profit model needs, and how fast it goes stale."""
+    return aging_errors(spark, tables.trade_bars(spark, base_dir))
+
+
 EXPANDING_START, EXPANDING_END = (2009, 1), (2015, 12)
 
 
@@ -416,14 +487,10 @@ def expanding_window_backtest(spark: SparkSession, base_dir: str, parallelism: i
     table = spark.createDataFrame(months, "test_year int, test_month int")
     per_month = rows.groupBy(month_no.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
     cumulative = _expanding_counts(spark, per_month, table)
-    fitted = [r for r in cumulative.collect() if r["n_train"] > 0 and r["n_test"] > 0]
-
-    def months_of(fold):
-        m = fold["test_year"] * 12 + fold["test_month"]
-        return (month_no < m), (month_no == m), {"test_year": fold["test_year"],
-                                                  "test_month": fold["test_month"]}
-
-    preds = fold_predictions(spark, rows, fitted, months_of, parallelism)
+    fits = [Fit(month_no < r["test_year"] * 12 + r["test_month"], month_no == r["test_year"] * 12 + r["test_month"], r["n_train"],
+                {"test_year": r["test_year"], "test_month": r["test_month"]})
+            for r in cumulative.where("n_train > 0 AND n_test > 0").collect()]
+    preds = fold_predictions(spark, rows, fits, parallelism)
     if preds is None:
         return cumulative.withColumn("mape", F.lit(None).cast("double"))
     scores = preds.groupBy("test_year", "test_month").agg(
@@ -437,8 +504,6 @@ def _expanding_counts(spark: SparkSession, per_month: DataFrame, table: DataFram
     ``per_month`` has one row per calendar month with rows, so the running
     sum is a window over a calendar-sized table.
     """
-    from pyspark.sql import Window
-
     months = per_month.where(F.col("_m").isNotNull())
     tests = table.select("test_year", "test_month", (F.col("test_year") * 12 + F.col("test_month")).alias("_m"))
     spine = tests.select("_m").unionByName(months.select("_m")).distinct()
@@ -461,17 +526,15 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
     one pool; each fold's predictions are written once and scored per point.
     """
     rows = rows_by_month(complete_rows(model_rows(tables.trade_bars(spark, base_dir))))
-    counts = fold_counts(rows, spark).cache()
-    fitted = filled_folds(counts, FOLDS)
+    fits = filled_folds(fold_counts(rows, spark), FOLDS)
 
     def one(task):
-        (trees, depth), fold = task
-        scored = _fit_and_score(rows.where(in_months(fold.train)), rows.where(in_months(fold.test)),
-                                numTrees=trees, maxDepth=depth)
-        mape_value = scored.agg(F.avg(abs_pct_error("actual", "prediction"))).collect()[0][0]
-        return trees, depth, fold.train_year, fold.train_months, mape_value
+        (trees, depth), fit = task
+        model = fit_profit_model(rows.where(fit.train), fit.n_train, numTrees=trees, maxDepth=depth)
+        error = score_profit(model, rows.where(fit.test)).agg(F.avg(abs_pct_error("actual", "prediction"))).first()[0]
+        return trees, depth, *fit.tags.values(), error
 
-    results = run_concurrently(one, [(point, fold) for point in grid for fold in fitted], parallelism)
+    results = run_concurrently(one, [(point, fit) for point in grid for fit in fits], parallelism)
     per_fold = spark.createDataFrame(
         results, "num_trees int, max_depth int, train_year int, train_months string, mape double")
     points = spark.createDataFrame(list(grid), "num_trees int, max_depth int")
@@ -479,8 +542,6 @@ def forest_parameter_search(spark: SparkSession, base_dir: str,
                .groupBy("num_trees", "max_depth")
                .agg(F.avg("mape").alias("avg_mape"), F.min("mape").alias("min_mape"),
                     F.max("mape").alias("max_mape"), F.count("mape").alias("n_folds")))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("avg_mape").asc_nulls_last(), "num_trees", "max_depth")
     return summary.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -494,21 +555,16 @@ def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
     """
     complete = complete_rows(rows)
     counts = fold_counts(complete, spark, calendar).where("n_train > 0")
-    trained = {(r["train_year"], r["train_months"]) for r in counts.collect()}
+    trained = {(r["train_year"], r["train_months"]): r["n_train"] for r in counts.collect()}
     fitted = [f for f in calendar if (f.train_year, f.train_months) in trained]
 
     def one(fold):
-        train = complete.where(in_months(fold.train))
-        pipeline = encoded_pipeline([], list(MODEL_FEATURES), "profit", invalid="skip")
-        model = pipeline.fit(stable_order(train.withColumn("profit", F.col("profit").cast("double")),
-                                          ["trade_id", "bar_num"]))
+        model = fit_profit_model(complete.where(in_months(fold.train)), trained[fold.train_year, fold.train_months])
         weights = model.stages[-1].featureImportances.toArray().tolist()
         return [(fold.train_year, fold.train_months, name, float(w)) for name, w in zip(MODEL_FEATURES, weights)]
 
     rows_out = [r for part in run_concurrently(one, fitted, parallelism) for r in part]
     table = spark.createDataFrame(rows_out, "train_year int, train_months string, feature string, importance double")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("train_year", "train_months").orderBy(F.desc("importance"), "feature")
     return table.withColumn("rank", F.row_number().over(w).cast("int"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.sources.sinks import write_table
-from blotter.sources.tables import SCHEMAS, table_path
+from blotter.sources.tables import REQUIRED, SCHEMAS, table_path
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
 
@@ -39,10 +39,16 @@ def import_table(spark: SparkSession, csv_path: str, name: str, tables_dir: str,
     """Turn a CSV export into table ``name`` of ``tables_dir``, from which the analyses read.
 
     Columns are taken in the order of the table's declared schema, whatever the header
-    calls them. Publication times have the export's 12-hour form. The table must not exist.
+    calls them. Publication times have the export's 12-hour form, with or without fractions
+    of a second. Text may hold line breaks, so each file is read by one task. Empty text is
+    NULL; a missing or unreadable value in a column of ``REQUIRED`` fails the import. The table
+    must not exist.
     """
-    form = {"timestampNTZFormat": "MM/dd/yyyy hh:mm:ss a", **options}
-    return write_table(csv_scan(spark, csv_path, SCHEMAS[name], **form), table_path(tables_dir, name))
+    form = {"timestampNTZFormat": "MM/dd/yyyy hh:mm:ss[.SSSSSS] a", "multiLine": "true", **options}
+    rows = csv_scan(spark, csv_path, SCHEMAS[name], **form)
+    filled = {c: F.coalesce(F.col(c), F.raise_error(F.lit(f"{name}: no readable {c} in a row of {csv_path}"))
+                            .cast(rows.schema[c].dataType)) for c in REQUIRED[name]}
+    return write_table(rows.withColumns(filled), table_path(tables_dir, name))
 
 
 def text_scan(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:

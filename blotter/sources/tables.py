@@ -82,6 +82,14 @@ SCHEMAS = {
     "beats": BEATS_SCHEMA,
 }
 
+#: Columns that identify and order the rows of a table, without which a row is worthless.
+REQUIRED = {
+    "crime_reports": ("report_id", "updated_on"),
+    "service_requests": (),
+    "trade_bars": ("trade_id", "bar_num"),
+    "beats": ("beat",),
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""

@@ -1,4 +1,4 @@
-"""Arrest rates, densities and lagged request correlation compared with DuckDB."""
+"""Arrest rates, densities, published figures, lagged correlation and analyses by place compared with DuckDB."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ import pytest
 
 from blotter.plans import forecast as fc
 from blotter.plans import incidents as inc
+from blotter.plans import places
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
 CASES = [
     (inc.arrest_rate_by_beat_year, inc.ARREST_RATE_BY_BEAT_YEAR_SQL),
     (inc.beat_incident_density, inc.BEAT_INCIDENT_DENSITY_SQL),
+    (inc.yearly_figures_as_published, inc.YEARLY_FIGURES_AS_PUBLISHED_SQL),
+    (places.burglary_series, places.BURGLARY_SERIES_SQL),
+    (places.incidents_near_vacant_buildings, places.INCIDENTS_NEAR_VACANT_BUILDINGS_SQL),
     (fc.request_incident_lagged_correlation, fc.REQUEST_INCIDENT_LAGGED_CORRELATION_SQL),
 ]
 

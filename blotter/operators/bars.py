@@ -61,38 +61,58 @@ def rows_with_own_block(bars: DataFrame, value: str = "profit", series: str = "t
     )
 
 
+def _row_digest(bars: DataFrame) -> Column:
+    """A number that rows share only if they are copies."""
+    return F.xxhash64(*[F.col(c) for c in bars.columns])
+
+
+def _kept_rows(name: str, row: Column, digest: Column, place: Column, size: int) -> list[Column]:
+    """Aggregates that keep one row for each place in a block, and whether another row differs from it.
+
+    Their size does not depend on how many rows a place gets, and copies collapse before the shuffle.
+    """
+    kept = []
+    for i in range(size):
+        here = place == i
+        kept += [F.min(F.when(here, F.struct(digest.alias("digest"), row.alias("row")))).alias(f"{name}{i}"),
+                 F.max(F.when(here, digest)).alias(f"{name}{i}_last")]
+    return kept
+
+
+def _single_rows(name: str, size: int) -> Column:
+    """The rows of :func:`_kept_rows` whose place had no other row, by place."""
+    rows = F.array(*[F.when(F.col(f"{name}{i}.digest") == F.col(f"{name}{i}_last"), F.col(f"{name}{i}.row")) for i in range(size)])
+    return F.filter(rows, lambda r: r.isNotNull())
+
+
+def _block_stats(rows: Column, closing_no: Column, value: str, seq: str) -> dict[str, Column]:
+    """Last, mean, min and max value of a block's valid rows; NULL unless the closing bar is among them."""
+    values = F.transform(rows, lambda r: r[value])  # in order of the bars, so that rounding is the same everywhere
+    closing = F.filter(rows, lambda r: r[seq] == closing_no)
+    closed = F.size(closing) == 1
+    return {"last": F.when(closed, F.get(closing, F.lit(0))[value]),
+            "mean": F.when(closed, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values)),
+            "min": F.when(closed, F.array_min(values)), "max": F.when(closed, F.array_max(values))}
+
+
 def validated_blocks(bars: DataFrame, value: str = "profit", series: str = "trade_id",
                      seq: str = "bar_num", block: str = "block", size: int = 10) -> DataFrame:
     """One row per (series, block) with its valid bars and statistics, from one shuffle.
 
-    Complete rows numbered from 1 are grouped by (series, block) into a set:
-    the set's partial aggregate drops copies before the shuffle, so a block
-    arrives as its few distinct rows however often they were delivered. In
-    the row, a bar number holding one distinct row is valid; a number with
-    differing rows is dropped whole. Output columns: series, block,
-    ``bars`` (array of the valid rows), ``n_bars``, ``closed`` (the closing
+    Of the complete rows numbered from 1, each place in a block keeps one. A bar number
+    holding one distinct row is valid; a number with differing rows is dropped whole. Also
+    works on a stream, where a block comes again when one of its bars does. Output columns:
+    series, block, ``bars`` (array of the valid rows), ``n_bars``, ``closed`` (the closing
     bar is valid) and p_last, p_mean, p_min, p_max (NULL unless closed).
     """
-    others = [c for c in bars.columns if c != series]
     complete = bars.where(_no_nulls(bars.columns) & (F.col(seq) >= 1))
-    keyed = complete.withColumn(block, block_index(seq, size))
-    grouped = keyed.groupBy(series, block).agg(
-        F.collect_set(F.struct(*[F.col(c) for c in others])).alias("_rows"))
-    valid = F.filter("_rows", lambda r: F.size(F.filter("_rows", lambda x: x[seq] == r[seq])) == 1)
-    with_valid = grouped.select(series, block, F.array_sort(valid).alias("bars"))
-    closing_no = (F.col(block) + 1) * size
-    closing = F.filter("bars", lambda r: r[seq] == closing_no)
-    values = F.transform("bars", lambda r: r[value])
-    closed = F.size(closing) == 1
-    return with_valid.select(
-        series, block, "bars",
-        F.size("bars").alias("n_bars"),
-        closed.alias("closed"),
-        F.when(closed, closing[0][value]).alias("p_last"),
-        F.when(closed, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values)).alias("p_mean"),
-        F.when(closed, F.array_min(values)).alias("p_min"),
-        F.when(closed, F.array_max(values)).alias("p_max"),
-    )
+    row = F.struct(*[F.col(c) for c in bars.columns if c != series])
+    grouped = complete.groupBy(F.col(series), block_index(seq, size).alias(block)).agg(
+        *_kept_rows("_bar", row, _row_digest(bars), (F.col(seq) - 1) % size, size))
+    found = grouped.select(series, block, _single_rows("_bar", size).alias("bars"))
+    stats = _block_stats(F.col("bars"), (F.col(block) + 1) * size, value, seq)
+    return found.select(series, block, "bars", F.size("bars").alias("n_bars"), stats["last"].isNotNull().alias("closed"),
+                        *[stats[name].alias(f"p_{name}") for name in STAT_NAMES])
 
 
 def bars_of_blocks(blocks: DataFrame, series: str = "trade_id", block: str = "block") -> DataFrame:
@@ -100,65 +120,40 @@ def bars_of_blocks(blocks: DataFrame, series: str = "trade_id", block: str = "bl
     return blocks.select(series, block, F.explode("bars").alias("_b")).select(series, "_b.*", block)
 
 
-def _unique_numbers(entries: Column, seq: str) -> Column:
-    """Entries whose bar number occurs once among ``entries`` (distinct rows)."""
-    return F.filter(entries, lambda e: F.size(F.filter(entries, lambda x: x[seq] == e[seq])) == 1)
+def blocks_with_previous(bars: DataFrame, value: str = "profit", series: str = "trade_id", seq: str = "bar_num",
+                         block: str = "block", size: int = 10) -> DataFrame:
+    """One row per (series, block) with its valid ``bars`` and the previous block's statistics, from one shuffle.
+
+    Every complete bar numbered from 1 is sent to its own block as a full row and to the next
+    block as a narrow copy. Both are validated there as in :func:`validated_blocks`, so no join
+    is needed. Blocks that only follow one with bars have an empty array. Also works on a stream.
+    """
+    complete = bars.where(_no_nulls(bars.columns) & (F.col(seq) >= 1))
+    full = F.struct(*[F.col(c) for c in bars.columns if c != series])
+    empty_row = F.lit(None).cast(complete.select(full.alias("r")).schema["r"].dataType)
+    narrow = F.struct(seq, value)
+    copies = F.array(F.struct(F.lit(0).alias("later"), full.alias("row")), F.struct(F.lit(1).alias("later"), empty_row.alias("row")))
+    sent = complete.select(series, _row_digest(bars).alias("_digest"), seq, value, F.explode(copies).alias("_to"))
+    place, digest = (F.col(seq) - 1) % size, F.col("_digest")
+    own, before = F.when(F.col("_to.later") == 0, place), F.when(F.col("_to.later") == 1, place)
+    grouped = sent.groupBy(F.col(series), (block_index(seq, size) + F.col("_to.later")).alias(block)).agg(
+        *_kept_rows("_bar", F.col("_to.row"), digest, own, size), *_kept_rows("_prev", narrow, digest, before, size))
+    found = grouped.select(series, block, _single_rows("_bar", size).alias("bars"), _single_rows("_prev", size).alias("_before"))
+    stats = _block_stats(F.col("_before"), F.col(block) * size, value, seq)
+    return found.select(series, block, "bars", *[stats[name].alias(f"prev_{name}") for name in STAT_NAMES])
 
 
 def blocks_with_previous_stats(bars: DataFrame, keep: Sequence[str], value: str = "profit",
                                series: str = "trade_id", seq: str = "bar_num", block: str = "block",
                                size: int = 10, derived: dict[str, Column] | None = None) -> DataFrame:
-    """Valid bars after the first block with the previous block's statistics, from one shuffle.
-
-    Every complete bar numbered from 1 is sent to its own block as a full
-    row and to the next block as a narrow copy (number, value and a digest
-    of the whole row). One set per (series, block) then holds the block's
-    distinct rows and its predecessor's; copies collapse in the set's
-    partial aggregate before the shuffle, and both halves are validated in
-    the row (a number is valid when it holds one distinct row). The previous
-    block's statistics exist when its closing bar is valid. No join is
-    needed, and each group holds at most about two blocks of rows.
+    """Valid bars after the first block with the previous block's statistics.
 
     ``derived`` adds columns computed from each bar before ``keep`` is taken.
     """
-    others = [c for c in bars.columns if c != series]
-    complete = bars.where(_no_nulls(bars.columns) & (F.col(seq) >= 1))
-    own_block = block_index(seq, size)
-    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in bars.columns])))
-    full = F.struct(*[F.col(c) for c in others])
-    empty_row = F.lit(None).cast(complete.select(full.alias("r")).schema["r"].dataType)
-
-    def entry(kind: int, row: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(seq).alias(seq), digest.alias("digest"),
-                        F.col(value).alias(value), row.alias("row"))
-
-    tagged = complete.select(
-        F.col(series),
-        F.explode(F.array(
-            F.struct(own_block.alias(block), entry(0, full).alias("e")),
-            F.struct((own_block + 1).alias(block), entry(1, empty_row).alias("e")),
-        )).alias("_t"))
-    grouped = (tagged.select(series, F.col(f"_t.{block}").alias(block), F.col("_t.e").alias("e"))
-               .groupBy(series, block).agg(F.collect_set("e").alias("_entries")))
-    own = _unique_numbers(F.filter("_entries", lambda e: e["kind"] == 0), seq)
-    prev = _unique_numbers(F.filter("_entries", lambda e: e["kind"] == 1), seq)
-    closing = F.filter(prev, lambda e: e[seq] == F.col(block) * size)
-    in_order = F.array_sort(F.transform(prev, lambda e: F.struct(e[seq], e[value].alias("value"))))
-    values = F.transform(in_order, lambda e: e["value"])  # a fixed order, so that rounding is the same everywhere
-    closed = F.size(closing) == 1
-    stats = {
-        "prev_last": F.when(closed, closing[0][value]),
-        "prev_mean": F.when(closed, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values)),
-        "prev_min": F.when(closed, F.array_min(values)),
-        "prev_max": F.when(closed, F.array_max(values)),
-    }
-    later = F.filter(own, lambda e: e[seq] > size)
-    rows = grouped.select(series, block, *[c.alias(n) for n, c in stats.items()],
-                          F.explode(F.transform(later, lambda e: e["row"])).alias("_b"))
-    unpacked = rows.select(series, block, "_b.*", *stats)
-    if derived:
-        unpacked = unpacked.withColumns(derived)
-    return unpacked.select(*keep, *stats)
+    stats = [f"prev_{name}" for name in STAT_NAMES]
+    blocks = blocks_with_previous(bars, value, series, seq, block, size).where(F.col(block) > 0)
+    unpacked = blocks.select(series, block, F.explode("bars").alias("_b"), *stats).select(series, block, "_b.*", *stats)
+    return unpacked.withColumns(derived or {}).select(*keep, *stats)
 
 
 def truncate_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

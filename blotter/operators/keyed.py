@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,10 +89,10 @@ class KeyedTable:
         return latest_per_key(reduce(DataFrame.unionByName, ranked), self.key, "_recency").select(*cols)
 
     def _write(self, table: DataFrame, delivery_id: str | None, whole: bool) -> None:
-        path = f"{self.root}/data/{uuid.uuid4().hex}"
-        table.select(*self.schema.names).write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(self.schema).parquet(path).count()
-        row = Row(version=self.version() + 1, delivery=delivery_id, path=path, whole=whole, rows=rows)
+        path, written = f"{self.root}/data/{uuid.uuid4().hex}", Observation()
+        (table.select(*self.schema.names).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").parquet(path))
+        row = Row(version=self.version() + 1, delivery=delivery_id, path=path, whole=whole, rows=written.get["rows"])
         self._record(row)
         self._log_rows().append(row)
 

@@ -13,50 +13,42 @@ file, to completion, in a fresh work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.columns import block_index, iso_week, iso_year, lenient_flag, parse_date, parse_wallclock
-from blotter.operators.bars import validated_blocks
-from blotter.operators.panel import top_k
+from blotter.functions.columns import iso_week, iso_year, lenient_flag, parse_date, parse_wallclock
+from blotter.operators.bars import blocks_with_previous, truncate_columns, validated_blocks
+from blotter.operators.panel import count_by, top_k
+from blotter.plans.trading import MODEL_FEATURES, PREV_COLUMNS, calendar_keys, complete_rows, fit_profit_model, model_rows
 from blotter.sources import tables
 from blotter.sources.sinks import checkpointed, fresh_path
-from blotter.streaming.state import (
-    ContributionCountSink,
-    PartLog,
-    ReplaceSink,
-    UpsertSink,
-    contribution_rows,
-    run_available,
-    stream_source,
-)
+from blotter.streaming.state import NewestSink, UpsertSink, run_available, stream_source
 
 
 def _incident_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return stream_source(spark, source, tables.CRIME_REPORTS_SCHEMA, max_files)
 
 
-def _counts_job(spark: SparkSession, rows: DataFrame, key_schema: T.StructType, root: str) -> DataFrame:
-    sink = ContributionCountSink(spark, f"{root}/table", key_schema)
+def _counts_job(spark: SparkSession, stream: DataFrame, key: dict[str, Column], counted: Column, root: str) -> DataFrame:
+    """Count current reports per ``key`` where ``counted`` holds; each batch merges its reports' narrow rows."""
+    rows = stream.select("report_id", "updated_on", *[c.alias(n) for n, c in key.items()],
+                         F.coalesce(counted, F.lit(False)).alias("counted"))
+    sink = UpsertSink(spark, f"{root}/table", rows.schema, "report_id", "updated_on")
     run_available(rows, sink, f"{root}/checkpoint")
-    return sink.result()
+    return count_by(sink.result().where("counted"), list(key))
 
 
 # --------------------------------------------------------------------------- weekly beat counts
 
-WEEK_KEY = T.StructType([T.StructField("beat", T.StringType()), T.StructField("iso_year", T.IntegerType()),
-                         T.StructField("week", T.IntegerType())])
-
-
 def weekly_beat_counts_job(spark: SparkSession, source: str, root: str, max_files: int | None = None
                            ) -> DataFrame:
     """Weekly incident counts per beat (ISO weeks) over current report versions."""
     s = _incident_stream(spark, source, max_files)
     t = parse_wallclock("occurred_at")
-    rows = contribution_rows(s, {"beat": F.col("beat"), "iso_year": iso_year(t), "week": iso_week(t)},
-                             F.col("beat").isNotNull() & t.isNotNull())
-    return _counts_job(spark, rows, WEEK_KEY, root)
+    return _counts_job(spark, s, {"beat": F.col("beat"), "iso_year": iso_year(t), "week": iso_week(t)},
+                       F.col("beat").isNotNull() & t.isNotNull(), root)
 
 
 def streaming_weekly_beat_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,18 +59,14 @@ def streaming_weekly_beat_counts(spark: SparkSession, base_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- arrest hours
 
-HOUR_KEY = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("hour", T.IntegerType())])
-
-
 def arrest_hour_counts_job(spark: SparkSession, source: str, root: str, max_files: int | None = None
                            ) -> DataFrame:
     """Arrests per (recorded year, wall-clock hour) over current report versions."""
     s = _incident_stream(spark, source, max_files)
     t = parse_wallclock("occurred_at")
     year = F.col("year").try_cast("int")
-    rows = contribution_rows(s, {"year": year, "hour": F.hour(t)},
-                             F.coalesce(lenient_flag("arrest"), F.lit(False)) & t.isNotNull() & year.isNotNull())
-    return _counts_job(spark, rows, HOUR_KEY, root)
+    return _counts_job(spark, s, {"year": year, "hour": F.hour(t)},
+                       lenient_flag("arrest") & t.isNotNull() & year.isNotNull(), root)
 
 
 def streaming_arrest_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +77,6 @@ def streaming_arrest_hour_counts(spark: SparkSession, base_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- top prefixes
 
-PREFIX_KEY = T.StructType([T.StructField("prefix", T.StringType())])
 RECENT_YEARS = (2018, 2019, 2020)
 
 
@@ -97,9 +84,8 @@ def prefix_counts_job(spark: SparkSession, source: str, root: str, max_files: in
                       years=RECENT_YEARS) -> DataFrame:
     """Counts per five-character block prefix over current reports of ``years``."""
     s = _incident_stream(spark, source, max_files)
-    rows = contribution_rows(s, {"prefix": F.substring("block", 1, 5)},
-                             F.col("block").isNotNull() & F.col("year").try_cast("int").isin(*years))
-    return _counts_job(spark, rows, PREFIX_KEY, root)
+    return _counts_job(spark, s, {"prefix": F.substring("block", 1, 5)},
+                       F.col("block").isNotNull() & F.col("year").try_cast("int").isin(*years), root)
 
 
 def streaming_top_block_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,11 +118,6 @@ def streaming_report_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- service requests
 
-REQUEST_WEEK_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
-                                    T.StructField("week", T.IntegerType()),
-                                    T.StructField("n", T.LongType())])
-
-
 def request_week_counts_job(spark: SparkSession, source: str, root: str, max_files: int | None = None
                             ) -> DataFrame:
     """Weekly valid-request counts: a streaming aggregate in update mode, upserted by week.
@@ -149,10 +130,8 @@ def request_week_counts_job(spark: SparkSession, source: str, root: str, max_fil
     d = parse_date("received_date")
     valid = s.where(F.col("request_number").isNotNull() & d.isNotNull())
     counts = valid.groupBy(F.year(d).alias("year"), iso_week(d).alias("week")).agg(F.count(F.lit(1)).alias("n"))
-    sink = ReplaceSink(spark, f"{root}/table", REQUEST_WEEK_SCHEMA, ["year", "week"])
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    sink = NewestSink(spark, f"{root}/table", counts.schema, ["year", "week"])
+    run_available(counts, sink, f"{root}/checkpoint", "update")
     return sink.result()
 
 
@@ -164,66 +143,96 @@ def streaming_service_request_weekly_counts(spark: SparkSession, base_dir: str)
 
 # --------------------------------------------------------------------------- bar blocks
 
-BLOCK_OUT_SCHEMA = T.StructType([
-    T.StructField("trade_id", T.LongType()), T.StructField("block", T.IntegerType()),
-    T.StructField("present", T.BooleanType()),
-    T.StructField("p_last", T.DoubleType()), T.StructField("p_mean", T.DoubleType()),
-    T.StructField("p_min", T.DoubleType()), T.StructField("p_max", T.DoubleType()),
-])
+def block_close_job(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Block statistics emitted when a block's closing bar arrives, updated by late bars.
 
+    A block comes out of the aggregation whenever one of its bars comes in. It is taken out
+    of the result when it no longer has a valid closing bar.
+    """
+    bars = stream_source(spark, source, tables.TRADE_BARS_SCHEMA, max_files)
+    blocks = validated_blocks(bars).select("trade_id", "block", F.col("closed").alias("present"),
+                                           "p_last", "p_mean", "p_min", "p_max")
+    sink = NewestSink(spark, f"{root}/table", blocks.schema, ["trade_id", "block"])
+    run_available(blocks, sink, f"{root}/checkpoint", "update")
+    return sink.result()
+
+
+def streaming_bar_block_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each trade block's profit statistics from the bar stream, once its closing bar is in."""
+    return block_close_job(spark, tables.table_path(base_dir, "trade_bars"),
+                           fresh_path(spark, "stream_bar_blocks"))
 
-class BlockCloseSink:
-    """foreachBatch sink recomputing the statistics of every block a micro-batch touches.
 
-    The bars seen so far are kept in a part log (complete rows only, one
-    part per batch). For the blocks of the batch, their earlier bars are
-    looked up (a semi-join on (trade, block)), validated together with the
-    new ones by the batch rules, and the block's statistics replace the
-    stored row, or remove it when the block no longer has a valid closing
-    bar. Work per batch follows the batch's blocks, which hold at most a
-    block's worth of distinct bar numbers each.
+# --------------------------------------------------------------------------- profit scoring
+
+SCORED_FROM = 2015
+
+
+def fit_scoring_model(bars: DataFrame, path: str, before: int = SCORED_FROM) -> str | None:
+    """Fit the profit model on all complete model rows of the years before ``before`` and save it at ``path``.
+
+    Returns the path, or None when there is nothing to train on.
     """
+    train = checkpointed(complete_rows(model_rows(bars)).where(F.col("year") < before))
+    rows = train.count()
+    if rows == 0:
+        return None
+    fit_profit_model(train, rows).write().save(path)
+    return path
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.bars = PartLog(spark, f"{root}/bars", tables.TRADE_BARS_SCHEMA,
-                            compact=lambda rows: rows.dropDuplicates())
-        self.stats = ReplaceSink(spark, f"{root}/stats", BLOCK_OUT_SCHEMA, ["trade_id", "block"],
-                                 present="present")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stats.applied(batch_id):
-            return
-        fresh = checkpointed(batch.dropDuplicates())
-        touched = fresh.select("trade_id", block_index("bar_num").alias("block")).distinct()
-        earlier = (self.bars.read(before=batch_id).withColumn("block", block_index("bar_num"))
-                   .join(touched, ["trade_id", "block"], "left_semi").drop("block"))
-        stats = validated_blocks(earlier.unionByName(fresh)).where(F.col("closed"))
-        updates = (touched.join(stats, ["trade_id", "block"], "left")
-                   .select("trade_id", "block", F.col("closed").isNotNull().alias("present"),
-                           "p_last", "p_mean", "p_min", "p_max"))
-        self.bars.append(fresh, batch_id)
-        self.stats(updates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.stats.result()
 
+def score_blocks(blocks: DataFrame, model: PipelineModel | None, since: int) -> DataFrame:
+    """Predictions for the bars of each block, with a row for every bar number it can hold.
 
-def block_close_job(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Block statistics emitted when a block's closing bar arrives, updated by late bars."""
-    s = stream_source(spark, source, tables.TRADE_BARS_SCHEMA, max_files)
-    complete = F.lit(True)
-    for c in s.columns:
-        complete = complete & F.col(c).isNotNull()
-    bars = s.where(complete & (F.col("bar_num") >= 1))
-    sink = BlockCloseSink(spark, root)
-    run_available(bars, sink, f"{root}/checkpoint")
-    return sink.result().drop("present")
+    Rows that are missing, incomplete or of earlier years are not ``present``; they take back what
+    an earlier state of the block may have given.
+    """
+    numbers = F.sequence(F.col("block") * 10 + 1, F.col("block") * 10 + 10)
+    own = F.transform(numbers, lambda no: F.struct(no.alias("number"), F.get(F.filter("bars", lambda b: b["bar_num"] == no), F.lit(0)).alias("bar")))
+    rows = blocks.where("block > 0").select("trade_id", F.explode(own).alias("_b"), *PREV_COLUMNS).select(
+        "trade_id", "_b.number", "_b.bar.*", *PREV_COLUMNS)
+    rows = truncate_columns(rows.withColumns(calendar_keys()), ("profit", *MODEL_FEATURES))
+    present = F.coalesce(F.col("year") >= since, F.lit(False))
+    for name in MODEL_FEATURES:
+        present = present & F.col(name).isNotNull()
+    rows = rows.withColumn("present", present)
+    if model is None:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(rows.fillna(0, list(MODEL_FEATURES)))
+    return scored.select("trade_id", F.col("number").alias("bar_num"), "present", "year", "month",
+                         F.col("profit").alias("actual"), "prediction")
+
+
+SCORED_SCHEMA = T.StructType([
+    T.StructField("trade_id", T.LongType()), T.StructField("bar_num", T.IntegerType()),
+    T.StructField("present", T.BooleanType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("actual", T.IntegerType()),
+    T.StructField("prediction", T.DoubleType()),
+])
 
 
-def streaming_bar_block_close(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each trade block's profit statistics from the bar stream, once its closing bar is in."""
-    return block_close_job(spark, tables.table_path(base_dir, "trade_bars"),
-                           fresh_path(spark, "stream_bar_blocks"))
+def profit_scoring_job(spark: SparkSession, source: str, model_path: str | None, root: str,
+                       max_files: int | None = None, since: int = SCORED_FROM) -> DataFrame:
+    """Score the bars of a stream from year ``since`` on with a saved profit model.
+
+    A bar is scored from its signals and the previous block's statistics. When a bar comes in
+    late, its own and the next block come out of the aggregation again, so their rows are
+    scored anew, or removed if they are no longer valid. The aggregation keeps a bounded row per
+    block and drops none as late. Without a model the predictions are NULL.
+    """
+    model = PipelineModel.load(model_path) if model_path else None
+    blocks = blocks_with_previous(stream_source(spark, source, tables.TRADE_BARS_SCHEMA, max_files))
+    sink = NewestSink(spark, f"{root}/table", SCORED_SCHEMA, ["trade_id", "bar_num"], lambda batch: score_blocks(batch, model, since))
+    run_available(blocks, sink, f"{root}/checkpoint", "update")
+    return sink.result()
+
+
+def streaming_profit_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars from 2015 on scored as they arrive, by a model fitted and saved on the years before."""
+    root = fresh_path(spark, "stream_profit_scoring")
+    model = fit_scoring_model(tables.trade_bars(spark, base_dir), f"{root}/model")
+    return profit_scoring_job(spark, tables.table_path(base_dir, "trade_bars"), model, root)
 
 
 # --------------------------------------------------------------------------- batch statements of the results

@@ -1,198 +1,24 @@
-"""Stateful pieces of the streaming jobs.
+"""How the streaming jobs keep their results.
 
-Reports arrive as versions: a later version of a report replaces the
-earlier one's contribution to any running count. :class:`ContributionCountSink`
-remembers, per report, its newest version and the count key it contributes
-to, and turns each newer version into -1 for the key it leaves and +1 for
-the key it joins. The deltas are summed by key into a keyed table, so counts
-never double a re-delivered report, and a revision that moves a report (or
-removes it, such as an arrest flag cleared) moves its count. Everything is
-DataFrame work inside ``foreachBatch``; no Python runs per row or per key.
+Every job ends in a keyed table into which each micro-batch merges its rows: the current
+version of each report, or the newest figures of each week or block. So what a batch
+writes follows its own size. Counts over current reports are added up when they are
+read, and a revision moves a report from one count to another by replacing its row.
 
-Sinks commit one snapshot per micro-batch, recorded with the batch id;
-a micro-batch replayed after a restart finds its id already committed and
-changes nothing. Spark's checkpoint holds the source offsets.
+What has to be remembered per block of bars is a streaming aggregation, kept in Spark's
+own state store. A micro-batch replayed after a stop finds its id already merged and
+changes nothing; Spark's checkpoint holds the source offsets and the aggregation's state.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.keyed import KeyedTable
-from blotter.sources.sinks import checkpointed
-from blotter.operators.versions import latest_per_key
-
-
-def version_text(ts: Column) -> Column:
-    """A timestamp as fixed-width text, which sorts in time order."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-
-def contribution_rows(stream: DataFrame, key: dict[str, Column], contributes: Column,
-                      record: str = "report_id", order: str = "updated_on") -> DataFrame:
-    """Per row: the record id, its version text and the JSON key it counts under (NULL if none)."""
-    k = F.to_json(F.struct(*[c.alias(n) for n, c in key.items()]))
-    return stream.select(F.col(record).alias("_record"), version_text(F.col(order)).alias("_version"),
-                         F.when(contributes, k).alias("_key"))
-
-
-class PartLog:
-    """Rows appended once per micro-batch, each part committed through a small log.
-
-    A part is written to a new folder, then its (batch id, folder) is logged;
-    only logged parts are read, and a batch written twice (a replay after a
-    stop) counts once, through its last logged folder. Every
-    ``compact_every`` batches the parts so far are rewritten by ``compact``
-    into one base part that stands for all of them, so a batch reads one
-    base and at most ``compact_every`` recent parts, however long the
-    stream has run.
-    """
-
-    LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("path", T.StringType()),
-                               T.StructField("base", T.BooleanType())])
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 compact: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.compact = compact
-        self.compact_every = compact_every
-
-    def _entries(self) -> list[tuple[int, bool, str]]:
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).parquet(f"{self.root}/log")
-        except AnalysisException:  # nothing appended yet: the log folder does not exist
-            return []
-        return sorted((r["batch"], bool(r["base"]), r["path"]) for r in log.select("batch", "base", "path").collect())
-
-    def parts(self, before: int | None = None) -> list[str]:
-        """Folders to read for the batches before ``before``: the latest base, then later parts."""
-        entries = [e for e in self._entries() if before is None or e[0] < before]
-        bases = [e for e in entries if e[1]]
-        start = bases[-1][0] if bases else -1
-        latest: dict[int, str] = {}
-        for batch, base, path in entries:
-            if not base and batch > start:
-                latest[batch] = path
-        return ([bases[-1][2]] if bases else []) + [latest[b] for b in sorted(latest)]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the committed parts (of batches before ``before`` when given)."""
-        paths = self.parts(before)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, batch_id: int, base: bool) -> None:
-        tag = f"b={batch_id:010d}-{'base' if base else 'part'}-{uuid.uuid4().hex}"
-        path = f"{self.root}/parts/{tag}"
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path, base)], self.LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/log/{tag}")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, batch_id, base=False)
-        if self.compact is not None and (batch_id + 1) % self.compact_every == 0:
-            self._write(self.compact(self.read(before=batch_id + 1)), batch_id, base=True)
-
-
-CONTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("_record", T.LongType()),
-    T.StructField("_version", T.StringType()),
-    T.StructField("_key", T.StringType()),
-])
-
-
-def newest_contributions(rows: DataFrame) -> DataFrame:
-    """Per record, its newest version and key (copies pre-combined before the shuffle)."""
-    return latest_per_key(rows, "_record", "_version", ["_key"])
-
-
-def contribution_changes(batch: DataFrame, prior: DataFrame) -> DataFrame:
-    """Records of ``batch`` whose newest version is newer than any in ``prior``.
-
-    Only the records of the batch are looked up in ``prior`` (a semi-join),
-    so the work follows the batch size. Output: _record, _version, _key and
-    _old_key (the key of the version it replaces, NULL if none).
-    """
-    newest = newest_contributions(batch)
-    earlier = newest_contributions(prior.join(newest.select("_record"), "_record", "left_semi"))
-    joined = newest.join(earlier.select("_record", F.col("_version").alias("_old_version"),
-                                        F.col("_key").alias("_old_key")), "_record", "left")
-    newer = joined.where(F.col("_old_version").isNull() | (F.col("_version") > F.col("_old_version")))
-    return newer.select("_record", "_version", "_key", "_old_key")
-
-
-def contribution_deltas(changes: DataFrame) -> DataFrame:
-    """(key, -1) for the key a record leaves and (key, +1) for the one it joins."""
-    moved = changes.where(~F.col("_key").eqNullSafe(F.col("_old_key")))
-    leave = moved.where(F.col("_old_key").isNotNull()).select(F.col("_old_key").alias("key"),
-                                                              F.lit(-1).cast("long").alias("delta"))
-    join = moved.where(F.col("_key").isNotNull()).select(F.col("_key").alias("key"),
-                                                         F.lit(1).cast("long").alias("delta"))
-    return leave.unionByName(join)
-
-
-class DeltaCountSink:
-    """Keyed count table fed with (key JSON, delta) rows (rows with count 0 removed)."""
-
-    def __init__(self, spark: SparkSession, root: str, key_schema: T.StructType, name: str = "n"):
-        self.spark = spark
-        self.key_schema = key_schema
-        self.keys = [f.name for f in key_schema.fields]
-        self.name = name
-        schema = T.StructType(list(key_schema.fields) + [T.StructField(name, T.LongType())])
-        self.table = KeyedTable(spark, root, schema, self.keys)
-
-    def applied(self, batch_id: int) -> bool:
-        return str(batch_id) in self.table.applied()
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.applied(batch_id):
-            return
-        deltas = (batch.select(F.from_json("key", self.key_schema).alias("k"), "delta")
-                  .select("k.*", "delta").groupBy(*self.keys).agg(F.sum("delta").alias("_d")))
-        merged = (self.table.current().join(deltas, self.keys, "full_outer")
-                  .select(*self.keys, (F.coalesce(F.col(self.name), F.lit(0))
-                                       + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias(self.name))
-                  .where(F.col(self.name) != 0))
-        self.table.commit(merged, str(batch_id))
-
-    def result(self) -> DataFrame:
-        return self.table.current()
-
-
-class ContributionCountSink:
-    """foreachBatch sink keeping counts of the newest version of every record.
-
-    Each micro-batch: the newest (version, key) per record in the batch is
-    compared with the record's earlier versions (from the part log), the
-    moves become -1/+1 deltas on the count table, and the newer versions are
-    appended to the log. A replayed batch whose counts were committed is
-    skipped; one that stopped before that point is redone against the
-    versions of earlier batches only, so it yields the same deltas.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key_schema: T.StructType, name: str = "n"):
-        self.versions = PartLog(spark, f"{root}/versions", CONTRIBUTION_SCHEMA, compact=newest_contributions)
-        self.counts = DeltaCountSink(spark, f"{root}/counts", key_schema, name)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.applied(batch_id):
-            return
-        changes = checkpointed(contribution_changes(batch, self.versions.read(before=batch_id)))
-        self.versions.append(changes, batch_id)
-        self.counts(contribution_deltas(changes), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.counts.result()
 
 
 class UpsertSink:
@@ -211,38 +37,30 @@ class UpsertSink:
         return self.table.current()
 
 
-class ReplaceSink:
-    """foreachBatch sink replacing keyed rows with the batch's rows.
+class NewestSink(UpsertSink):
+    """foreachBatch sink keeping, per key, the row that the latest micro-batch gave for it.
 
-    With ``present`` given, batch rows where that column is false delete the key.
+    ``schema`` may have a boolean column ``present``: rows where it is false take their key out
+    of the result. ``prepare`` turns a micro-batch into such rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
-                 present: str | None = None):
-        self.keys = list(key)
-        self.present = present
-        self.table = KeyedTable(spark, root, schema, self.keys)
-        self.cols = [f.name for f in schema.fields]
-
-    def applied(self, batch_id: int) -> bool:
-        return str(batch_id) in self.table.applied()
+                 prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+        super().__init__(spark, root, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]), key, "_batch")
+        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.applied(batch_id):
-            return
-        kept = self.table.current().join(batch.select(*self.keys).distinct(), self.keys, "left_anti")
-        incoming = batch
-        if self.present is not None:
-            incoming = incoming.where(F.col(self.present))
-        self.table.commit(kept.unionByName(incoming.select(*self.cols)), str(batch_id))
+        super().__call__(self.prepare(batch).withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.current()
+        rows = self.table.current().drop("_batch")
+        return rows.where("present").drop("present") if "present" in rows.columns else rows
 
 
-def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                  mode: str = "append") -> None:
     """Process everything the source holds now, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -260,4 +78,3 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(pattern)
-

@@ -74,21 +74,36 @@ def test_restart_resumes_without_double_counting(spark, sf0001, tmp_path):
     assert sorted(third.collect()) == sorted(again.collect())
 
 
-def test_compacted_log_reads_like_all_parts(spark, tmp_path):
-    from blotter.streaming.state import CONTRIBUTION_SCHEMA, PartLog, newest_contributions
-
-    log = PartLog(spark, str(tmp_path / "log"), CONTRIBUTION_SCHEMA, compact=newest_contributions, compact_every=3)
-    for b in range(7):
-        rows = spark.createDataFrame([(r, f"v{b}", f"k{(r + b) % 3}") for r in range(b + 2)], CONTRIBUTION_SCHEMA)
-        log.append(rows, b)
-    # batches 0-2 and 3-5 were compacted; reading sees one base plus the part of batch 6
-    assert len(log.parts()) == 2
-    got = sorted(newest_contributions(log.read()).select("_record", "_version", "_key").collect())
-    want = sorted((r, f"v{max(b for b in range(7) if r < b + 2)}", f"k{(r + max(b for b in range(7) if r < b + 2)) % 3}")
-                  for r in range(8))
-    assert [tuple(x) for x in got] == want
-    before = sorted(newest_contributions(log.read(before=4)).collect())
-    assert len(before) == 5
+def test_scoring_follows_late_and_conflicting_bars(spark, sf0001, tmp_path):
+    """One file at a time with a stop between equals one pass, and all rows equal those computed at once."""
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from blotter.plans import trading
+
+    bars = tables.trade_bars(spark, sf0001)
+    model = jobs.fit_scoring_model(bars, str(tmp_path / "model"), before=2013)
+    want = trading.score_profit(trading.PipelineModel.load(model), trading.complete_rows(trading.model_rows(bars)).where("year >= 2013"))
+    src = tmp_path / "src"
+    src.mkdir()
+    shuffled = str(tmp_path / "shuffled")
+    bars.repartition(5, F.rand(3)).write.parquet(shuffled)  # bars of a block arrive in any order
+    files = sorted(f for f in os.listdir(shuffled) if f.endswith(".parquet"))
+    assert len(files) == 5
+    for stop in (2, 5):
+        for name in files[:stop]:
+            if not (src / name).exists():
+                shutil.copy(os.path.join(shuffled, name), src / name)
+        found = jobs.profit_scoring_job(spark, str(src), model, str(tmp_path / "job"), max_files=1, since=2013)
+    rows = sorted(tuple(r) for r in found.select("trade_id", "bar_num", "actual", "prediction").collect())
+    assert rows == sorted(tuple(r) for r in want.collect()) and len(rows) > 20
+
+
+def test_scoring_without_a_model(spark, sf0001, tmp_path):
+    assert jobs.fit_scoring_model(tables.trade_bars(spark, sf0001), str(tmp_path / "none"), before=1990) is None
+    found = jobs.profit_scoring_job(spark, tables.table_path(sf0001, "trade_bars"), None, str(tmp_path / "job"))
+    assert found.count() > 0 and found.where("prediction IS NOT NULL").count() == 0
 
 
 RESTARTABLE = [

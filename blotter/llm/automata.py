@@ -13,6 +13,9 @@ from collections.abc import Callable, Hashable
 
 import numpy as np
 
+#: Symbols of a piece that are read in one go.
+CHUNK = 4096
+
 
 def determinise(start: frozenset, step: Callable[[frozenset, int], frozenset], symbols: int,
                 output: Callable[[frozenset], Hashable]) -> tuple[np.ndarray, list]:
@@ -51,8 +54,26 @@ def run(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.nda
         sticky: int | None = None) -> np.ndarray:
     """Final state of each piece ``symbols[start:end]``, read from state 0.
 
-    With ``sticky``, states from that number on are kept once reached.
+    With ``sticky``, states from that number on are kept once reached. Long pieces are cut into
+    chunks that all start from state 0 at once; those that really begin in another state are
+    read again, until every chunk begins where the one before it ended.
     """
+    chunks = np.maximum(-(-(ends - starts) // CHUNK), 1)
+    last = np.cumsum(chunks) - 1
+    at = starts.repeat(chunks) + (np.arange(chunks.sum()) - (last - chunks + 1).repeat(chunks)) * CHUNK
+    to = np.minimum(at + CHUNK, ends.repeat(chunks))
+    begin = np.zeros(len(at), np.int32)
+    final = _advance(table, symbols, at, to, begin, sticky)
+    inner = np.setdiff1d(np.arange(len(at)), last - chunks + 1)  # chunks that follow another
+    while len(wrong := inner[begin[inner] != final[inner - 1]]):
+        begin[wrong] = final[wrong - 1]
+        final[wrong] = _advance(table, symbols, at[wrong], to[wrong], begin[wrong], sticky)
+    return final[last]
+
+
+def _advance(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+             begin: np.ndarray, sticky: int | None) -> np.ndarray:
+    """Final state of each piece, read from its state in ``begin``."""
     width = table.shape[1]
     flat = (table * width).ravel()  # states are held as row offsets
     if sticky is not None:
@@ -62,7 +83,7 @@ def run(table: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.nda
     lengths = ends - starts
     order = np.argsort(-lengths, kind="stable")
     at, longest_first = starts[order], lengths[order]
-    state = np.zeros(len(starts), np.int32)
+    state = begin[order] * width
     alive = len(starts)
     for t in range(int(longest_first[0]) if alive else 0):
         while longest_first[alive - 1] <= t:

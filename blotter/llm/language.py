@@ -7,7 +7,6 @@ arrays, and Spark adds them up. The resulting matrix of log-probabilities is bro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,8 +24,6 @@ UNKNOWN = "und"
 #: A task sends its counts on when it has met this many languages, which bounds its memory.
 LANGUAGES_HELD = 64
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 class LanguageModel(NamedTuple):
     languages: list[str]
@@ -106,7 +103,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for part in text_slices(batches):
             texts = filled(part).to_pylist()
-            known = np.array([bool(model.languages) and _LETTER.search(t) is not None for t in texts], bool)
+            known = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts], bool)
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
                 chances = language_scores([t for t, k in zip(texts, known) if k], model)

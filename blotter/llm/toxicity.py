@@ -199,24 +199,27 @@ def toxicity_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-(model.base + evidence)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents with a column ``toxicity`` from 0 to 1; all rows stay, and null texts count as empty.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """The documents with a column ``name`` from 0 to 1; all rows stay, and null texts count as empty.
 
     A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("toxicity")
+    docs = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield part.append_column("toxicity", pa.array(toxicity_scores(filled(part), shared.value)))
+            yield part.append_column(name, pa.array(toxicity_scores(filled(part), shared.value)))
 
-    return docs.mapInArrow(score, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose score is below ``threshold``, after a fit on ``labels``."""
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("toxicity") < threshold).drop("toxicity")
+    """The documents whose score is below ``threshold``, after a fit on ``labels``; columns stay as they are."""
+    name = "toxicity"
+    while name in map(str.lower, docs.columns):
+        name += "_score"
+    return score_toxicity(docs, fit_toxicity(docs, labels), name).where(F.col(name) < threshold).drop(name)
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

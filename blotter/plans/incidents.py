@@ -13,6 +13,7 @@ suite compares the two.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -319,6 +320,80 @@ SELECT as_of_year, TRY_CAST(year AS INTEGER) AS year, count(*) AS n,
 FROM state GROUP BY ALL
 """
 
+# --------------------------------------------------------------------------- reports still to come
+
+NOWCAST_CUT = datetime.date(2019, 1, 1)
+
+
+def nowcast(reports: DataFrame, cut: datetime.date = NOWCAST_CUT) -> DataFrame:
+    """Expected final count of each month's reports, from those published before ``cut`` (a month's first day).
+
+    Reports come with a delay of some months. For each delay, the growth of the count from that
+    delay to the next is taken from all months old enough to show it, and a month's count is
+    raised by every growth it has yet to see. Only counts per month and delay are worked on.
+    """
+    first = reports.groupBy("report_id").agg(F.min("updated_on").alias("published"), F.min_by("occurred_at", "updated_on").alias("occurred_at"))
+
+    def months(of: Column) -> Column:
+        return F.year(of) * 12 + F.month(of) - 1
+
+    occurred = parse_wallclock("occurred_at")
+    rows = first.select(months(occurred).alias("month"), (months(F.col("published")) - months(occurred)).alias("delay"),
+                        (F.col("published") < F.lit(cut)).alias("known")).where("delay >= 0")
+    cells = checkpointed(rows.groupBy("month", "delay", "known").agg(F.count(F.lit(1)).alias("n")))
+    age = F.lit(cut.year * 12 + cut.month - 2) - F.col("month")
+    seen = cells.where("known").withColumn("age", age)
+
+    def counted(since: Column, name: str) -> DataFrame:
+        at = F.explode(F.sequence(since, F.col("age") - 1)).alias("at")
+        return seen.where(since < F.col("age")).select("n", at).groupBy("at").agg(F.sum("n").alias(name))
+
+    steps = seen.select(F.explode(F.sequence(F.lit(0), F.col("age"))).alias("at")).distinct()
+    growth = steps.join(counted(F.col("delay"), "here"), "at", "left").join(
+        counted(F.greatest(F.col("delay") - 1, F.lit(0)), "next"), "at", "left")
+    still = Window.orderBy(F.desc("at"))  # one row per delay in months
+    growth = growth.select("at", F.product(F.coalesce(F.col("next") / F.col("here"), F.lit(1.0))).over(still).alias("growth"))
+    known = F.sum(F.when(F.col("known"), F.col("n")))
+    totals = cells.groupBy("month").agg(known.alias("n_known"), F.sum("n").alias("n_final")).where("n_known > 0")
+    return totals.join(growth, age == F.col("at")).select(
+        F.floor(F.col("month") / 12).cast("int").alias("year"), (F.col("month") % 12 + 1).cast("int").alias("month"), "n_known",
+        (F.col("n_known") * F.col("growth")).alias("estimate"), "n_final")
+
+
+def late_report_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly counts as known at the end of 2018, what they were expected to become, and what they became."""
+    return nowcast(tables.crime_reports(spark, base_dir))
+
+
+LATE_REPORT_NOWCAST_SQL = """
+WITH firsts AS (
+    SELECT updated_on, CASE WHEN regexp_full_match(occurred_at, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}:\\d{2} [AP]M')
+                            THEN try_strptime(occurred_at, '%m/%d/%Y %I:%M:%S %p') END AS t
+    FROM crime_reports QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY updated_on) = 1
+),
+delays AS (
+    SELECT year(t) * 12 + month(t) - 1 AS m, year(updated_on) * 12 + month(updated_on) - year(t) * 12 - month(t) AS delay,
+           updated_on < DATE '2019-01-01' AS known
+    FROM firsts WHERE t IS NOT NULL
+),
+kept AS (SELECT * FROM delays WHERE delay >= 0),
+months AS (
+    SELECT m, 2018 * 12 + 11 - m AS age, count(*) FILTER (WHERE known) AS n_known, count(*) AS n_final
+    FROM kept GROUP BY m HAVING count(*) FILTER (WHERE known) > 0
+),
+c AS (
+    SELECT o.m, o.age, d.d, (SELECT count(*) FROM kept k WHERE k.known AND k.m = o.m AND k.delay <= d.d) AS n
+    FROM months o CROSS JOIN range(0, 260) d(d)
+),
+f AS (
+    SELECT a.d, CASE WHEN sum(a.n) = 0 THEN 1 ELSE sum(b.n) / sum(a.n) END AS f
+    FROM c a JOIN c b ON b.m = a.m AND b.d = a.d + 1 WHERE a.age >= a.d + 1 GROUP BY a.d
+)
+SELECT CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month, n_known,
+       n_known * coalesce((SELECT product(f) FROM f WHERE f.d >= o.age), 1) AS estimate, n_final
+FROM months o
+"""
+
 # --------------------------------------------------------------------------- top locations
 
 TOP_PREFIX_YEARS = (2018, 2019, 2020)

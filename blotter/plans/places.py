@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import category_flag, normalized_category, parse_date
@@ -10,7 +10,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.nearby import great_circle, near_pairs, sphere_axes
 from blotter.plans.incidents import CURRENT_REPORTS_SQL, incident_events
 from blotter.sources import tables
-from blotter.sources.sinks import fresh_path, write_table
+from blotter.sources.sinks import checkpointed, fresh_path, write_table
 
 #: Great-circle distance in metres of two DuckDB aliases with latitude and longitude.
 _METRES_SQL = """2 * 6371000.0 * asin(least(1.0, sqrt(
@@ -164,3 +164,48 @@ FROM years y CROSS JOIN (VALUES (250, -1), (500, 250)) t(ring, above) CROSS JOIN
 LEFT JOIN pairs p ON p.year = y.year AND p.violent = c.violent AND p.metres > t.above AND p.metres <= t.ring AND p.later <> 0
 GROUP BY ALL
 """
+
+# --------------------------------------------------------------------------- hot blocks
+
+
+def concentration(events: DataFrame) -> DataFrame:
+    """How few blocks hold half of each year's reports, and how many of them did so the year before.
+
+    Reports are counted per block first, so a window sorts the blocks of a year, not its reports.
+    """
+    block = F.upper(F.trim(F.regexp_replace("block", " +", " ")))
+    counts = events.select("year", block.alias("block")).where("block != ''").groupBy("year", "block").agg(F.count(F.lit(1)).alias("n"))
+    year = Window.partitionBy("year")
+    above = year.orderBy(F.desc("n"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = checkpointed(counts.withColumn("hot", 2 * F.coalesce(F.sum("n").over(above), F.lit(0)) < F.sum("n").over(year)))
+    before = ranked.where("hot").select((F.col("year") + 1).alias("year"), "block", F.lit(1).alias("kept"))
+    years = ranked.select((F.col("year") + 1).alias("year"), F.lit(True).alias("follows")).distinct()
+    figures = ranked.join(before, ["year", "block"], "left").groupBy("year").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_blocks"), F.count_if("hot").alias("n_hot"),
+        F.count_if(F.col("hot") & F.col("kept").isNotNull()).alias("kept"))
+    return figures.join(years, "year", "left").select(
+        "year", "n", "n_blocks", "n_hot", (F.col("n_hot") / F.col("n_blocks")).alias("hot_share"),
+        F.when(F.col("follows"), F.col("kept")).alias("n_kept"))
+
+
+def hot_block_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, the fewest blocks that hold half of the reports, and how many of them stayed hot."""
+    return concentration(incident_events(tables.crime_reports(spark, base_dir), ["block"], with_time=False))
+
+
+HOT_BLOCK_CONCENTRATION_SQL = f"""
+WITH {CURRENT_REPORTS_SQL},
+counts AS (
+    SELECT yr AS year, upper(trim(regexp_replace(block, ' +', ' ', 'g'))) AS block, count(*) AS n
+    FROM events WHERE trim(block) <> '' GROUP BY ALL
+),
+ranked AS (
+    SELECT *, 2 * coalesce(sum(n) OVER (PARTITION BY year ORDER BY n DESC, block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+              < sum(n) OVER (PARTITION BY year) AS hot
+    FROM counts
+)
+SELECT r.year, CAST(sum(r.n) AS BIGINT) AS n, count(*) AS n_blocks, count(*) FILTER (WHERE r.hot) AS n_hot,
+       count(*) FILTER (WHERE r.hot) / count(*) AS hot_share,
+       CASE WHEN r.year - 1 IN (SELECT year FROM counts) THEN count(*) FILTER (WHERE r.hot AND p.hot) END AS n_kept
+FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.block = r.block GROUP BY r.year
+"""

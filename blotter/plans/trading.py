@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import SIGNAL_COLUMNS, abs_pct_error, truncate_int
-from blotter.functions.columns import digits_int
+from blotter.functions.columns import digits_int, parse_wallclock
 from blotter.operators.bars import (
     STAT_NAMES,
     bars_of_blocks,
@@ -572,3 +572,159 @@ def fold_importances(spark: SparkSession, rows: DataFrame, parallelism: int = 4,
 def backtest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which signals and block statistics each walk-forward fold's forest relies on."""
     return fold_importances(spark, rows_by_month(model_rows(tables.trade_bars(spark, base_dir))))
+
+# --------------------------------------------------------------------------- rules for closing a trade
+
+EXIT_LIMITS = (20, 50, 100, 200)
+
+
+def exit_rules(bars: DataFrame, limits: Sequence[int] = EXIT_LIMITS) -> DataFrame:
+    """What trades had earned, per year, under every pair of a stop-loss and a profit target (NULL: none).
+
+    A trade closes at its first bar at or beyond a limit, else at its last. One pass keeps, per
+    trade, the first bar beyond each limit; every rule then picks from these few.
+    """
+    bar = F.struct("bar_num", "profit")
+    firsts = [F.min(F.when(F.col("profit") <= -limit, bar)).alias(f"stop{limit}") for limit in limits]
+    firsts += [F.min(F.when(F.col("profit") >= limit, bar)).alias(f"target{limit}") for limit in limits]
+    trades = bars.groupBy("trade_id").agg(F.min("year").alias("year"), F.max(bar).alias("last"), *firsts)
+
+    def choices(name: str) -> Column:
+        limit_and_bar = [F.struct(F.lit(limit).alias("limit"), F.col(f"{name}{limit}").alias("at")) for limit in limits]
+        none = F.struct(F.lit(None).cast("int").alias("limit"), F.lit(None).cast(trades.schema["last"].dataType).alias("at"))
+        return F.explode(F.array(*limit_and_bar, none)).alias(name)
+
+    rules = trades.select("year", "last", choices("stop"), *[f"target{limit}" for limit in limits])
+    rules = rules.select("year", "last", "stop", choices("target"))
+    stopped = F.coalesce(F.col("stop.at.bar_num") < F.col("target.at.bar_num"), F.col("stop.at").isNotNull())
+    reached = ~stopped & F.col("target.at").isNotNull()
+    closed = F.when(stopped, F.col("stop.at")).when(reached, F.col("target.at")).otherwise(F.col("last"))
+    return rules.select("year", F.col("stop.limit").alias("stop"), F.col("target.limit").alias("target"), stopped.alias("stopped"),
+                        reached.alias("reached"), closed.alias("closed")).groupBy("year", "stop", "target").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.count_if("stopped").alias("n_stopped"), F.count_if("reached").alias("n_target"),
+        F.round(F.sum("closed.profit"), 2).alias("total"), F.min("closed.profit").alias("worst"),
+        F.avg("closed.bar_num").alias("mean_bar"))
+
+
+def exit_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, what each of 25 pairs of stop-loss and profit target would have earned."""
+    return exit_rules(validated_bars(tables.trade_bars(spark, base_dir)))
+
+
+EXIT_RULE_BACKTEST_SQL = f"""
+WITH {VALID_BARS_SQL},
+limits AS (SELECT * FROM (VALUES (20), (50), (100), (200), (NULL)) t(v)),
+rules AS (SELECT s.v AS stop, t.v AS target FROM limits s CROSS JOIN limits t),
+trades AS (SELECT trade_id, min(year) AS year, max(bar_num) AS last_bar FROM bars GROUP BY trade_id),
+closed AS (
+    SELECT r.stop, r.target, t.year, b.*, coalesce(b.profit <= -r.stop, false) AS stopped, coalesce(b.profit >= r.target, false) AS reached
+    FROM rules r CROSS JOIN trades t JOIN (SELECT trade_id, bar_num, profit FROM bars) b ON b.trade_id = t.trade_id
+    WHERE b.bar_num = t.last_bar OR coalesce(b.profit <= -r.stop, false) OR coalesce(b.profit >= r.target, false)
+    QUALIFY row_number() OVER (PARTITION BY r.stop, r.target, b.trade_id ORDER BY b.bar_num) = 1
+)
+SELECT year, stop, target, count(*) AS n_trades, count(*) FILTER (WHERE stopped) AS n_stopped,
+       count(*) FILTER (WHERE reached) AS n_target, round(sum(profit), 2) AS total, min(profit) AS worst, avg(bar_num) AS mean_bar
+FROM closed GROUP BY year, stop, target
+"""
+
+# --------------------------------------------------------------------------- drawdown
+
+
+def drawdown(bars: DataFrame) -> DataFrame:
+    """The profit of all trades together at the end of each day, and how far it lies below its peak.
+
+    A day changes the total by what its trades' latest profits moved since their previous day
+    with bars. So only the last bar per trade and day is compared, and the days are summed up.
+    """
+    time = parse_wallclock("time_stamp", "yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    timed = bars.select("trade_id", "bar_num", "profit", time.alias("time")).where("time IS NOT NULL")
+    ends = timed.groupBy("trade_id", F.to_date("time").alias("day")).agg(F.max_by("profit", F.struct("time", "bar_num")).alias("profit"))
+    before = F.lag("profit", 1, 0.0).over(Window.partitionBy("trade_id").orderBy("day"))
+    days = ends.select("day", (F.col("profit") - before).alias("moved")).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("moved").alias("moved"))
+    until = Window.orderBy("day")  # one row per calendar day
+    totals = days.select("day", "n_trades", F.round(F.sum("moved").over(until), 2).alias("total"))
+    peaks = totals.withColumn("peak", F.greatest(F.max("total").over(until), F.lit(0.0)))
+    return peaks.withColumn("drawdown", F.round(F.col("peak") - F.col("total"), 2))
+
+
+def portfolio_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The desk's total profit day by day, and its distance from the earlier peak."""
+    return drawdown(validated_bars(tables.trade_bars(spark, base_dir)))
+
+
+PORTFOLIO_DRAWDOWN_SQL = f"""
+WITH {VALID_BARS_SQL},
+timed AS (
+    SELECT trade_id, bar_num, profit, try_strptime(time_stamp, '%Y-%m-%d %H:%M:%S') AS t FROM bars
+    WHERE regexp_full_match(time_stamp, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+),
+days AS (SELECT CAST(t AS DATE) AS day, count(DISTINCT trade_id) AS n_trades FROM timed WHERE t IS NOT NULL GROUP BY ALL),
+standings AS (
+    SELECT d.day, b.trade_id, arg_max(b.profit, (b.t, b.bar_num)) AS profit
+    FROM days d JOIN timed b ON CAST(b.t AS DATE) <= d.day GROUP BY d.day, b.trade_id
+),
+totals AS (SELECT day, n_trades, round(sum(profit), 2) AS total FROM days JOIN standings USING (day) GROUP BY day, n_trades)
+SELECT day, n_trades, total, greatest(max(total) OVER (ORDER BY day), 0.0) AS peak,
+       round(greatest(max(total) OVER (ORDER BY day), 0.0) - total, 2) AS drawdown
+FROM totals
+"""
+
+# --------------------------------------------------------------------------- which signals foretell
+
+
+def _mean_ranks(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """For counted values (``n`` each), the rank that all rows of a value share, less the mean rank of their group."""
+    whole = Window.partitionBy(*group)
+    before = F.coalesce(F.sum("n").over(whole.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return counts.withColumn("rank", before + (F.col("n") + 1) / 2 - (F.sum("n").over(whole) + 1) / 2)
+
+
+def signal_ranks(bars: DataFrame, signals: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
+    """Per month and signal, the rank correlation of the signal with the profit's change to the next bar.
+
+    Rows are never ranked one by one: equal values share a rank, so values are counted first, and
+    the sums behind the coefficient follow from these counts and the change ranks added up per value.
+    """
+    month = ["year", "month"]
+    trade = Window.partitionBy("trade_id").orderBy("bar_num")
+    follows = F.lead("bar_num").over(trade) == F.col("bar_num") + 1
+    change = F.when(follows, F.round(F.lead("profit").over(trade) - F.col("profit"), 2) + 0.0).alias("change")
+    rows = checkpointed(bars.select(*month, *signals, change).where("change IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL"))
+    changes = checkpointed(_mean_ranks(rows.groupBy(*month, "change").agg(F.count(F.lit(1)).alias("n")), month, "change"))
+    spread = changes.groupBy(*month).agg(F.sum(F.col("n") * F.col("rank") * F.col("rank")).alias("change_squares"))
+    values = rows.join(changes.select(*month, "change", "rank"), [*month, "change"]).select(
+        *month, F.col("rank").alias("change_rank"),
+        F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), (F.col(s) + 0.0).alias("value")) for s in signals])).alias("s"))
+    counted = values.groupBy(*month, "s.signal", "s.value").agg(F.count(F.lit(1)).alias("n"), F.sum("change_rank").alias("change_ranks"))
+    sums = _mean_ranks(counted, [*month, "signal"], "value").groupBy(*month, "signal").agg(
+        F.sum("n").alias("n"), F.sum(F.col("rank") * F.col("change_ranks")).alias("products"),
+        F.sum(F.col("n") * F.col("rank") * F.col("rank")).alias("squares"))
+    r = F.try_divide(F.col("products"), F.sqrt(F.col("squares")) * F.sqrt(F.col("change_squares")))
+    return sums.join(spread, month).select(*month, "signal", "n", F.round(r, 6).alias("r"))
+
+
+def signal_rank_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each signal foretells a trade's next profit change, month by month."""
+    return signal_ranks(validated_bars(tables.trade_bars(spark, base_dir)))
+
+
+SIGNAL_RANK_CORRELATION_SQL = f"""
+WITH {VALID_BARS_SQL},
+changed AS (
+    SELECT a.*, round(b.profit - a.profit, 2) + 0.0 AS change
+    FROM bars a JOIN bars b ON b.trade_id = a.trade_id AND b.bar_num = a.bar_num + 1 WHERE a.year IS NOT NULL AND a.month IS NOT NULL
+),
+long AS (UNPIVOT (SELECT year, month, change, {_SIGNALS_SQL} FROM changed) ON {_SIGNALS_SQL} INTO NAME signal VALUE value),
+ranked AS (
+    SELECT year, month, signal,
+           rank() OVER (PARTITION BY year, month, signal ORDER BY value + 0.0)
+           + (count(*) OVER (PARTITION BY year, month, signal, value + 0.0) - 1) / 2 AS x,
+           rank() OVER (PARTITION BY year, month, signal ORDER BY change)
+           + (count(*) OVER (PARTITION BY year, month, signal, change) - 1) / 2 AS y
+    FROM long
+)
+SELECT year, month, signal, count(*) AS n,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 6) END AS r
+FROM ranked GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -209,3 +211,70 @@ SELECT r.year, CAST(sum(r.n) AS BIGINT) AS n, count(*) AS n_blocks, count(*) FIL
        CASE WHEN r.year - 1 IN (SELECT year FROM counts) THEN count(*) FILTER (WHERE r.hot AND p.hot) END AS n_kept
 FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.block = r.block GROUP BY r.year
 """
+
+# --------------------------------------------------------------------------- missing beats
+
+#: First search distance in feet; each further one is four times as far.
+SEARCH_FEET = 1_000.0
+
+
+def nearest_places(wanted: DataFrame, places: DataFrame, reach: float = SEARCH_FEET) -> DataFrame:
+    """For every position in ``wanted`` (x, y) the nearest of ``places`` (x, y, ``what``), ties by the smallest ``what``.
+
+    What has a place within ``reach`` is settled by a join over that distance; the rest search
+    four times as far, until all are settled. Adds ``distance`` and ``what``.
+    """
+    spark = wanted.sparkSession
+    left, settled = write_table(wanted.select("x", "y").distinct(), fresh_path(spark, "wanted_places")), []
+    while places.take(1) and left.take(1):
+        pairs = near_pairs(places.withColumns({"place_x": F.col("x"), "place_y": F.col("y")}),
+                           left.withColumns({"own_x": F.col("x"), "own_y": F.col("y")}), {"x": reach, "y": reach})
+        away = F.sqrt(F.pow(F.col("place_x") - F.col("own_x"), F.lit(2)) + F.pow(F.col("place_y") - F.col("own_y"), F.lit(2)))
+        found = pairs.withColumn("distance", away).where(F.col("distance") <= reach).groupBy(
+            F.col("own_x").alias("x"), F.col("own_y").alias("y")).agg(F.min(F.struct("distance", "what")).alias("nearest"))
+        settled.append(write_table(found.select("x", "y", "nearest.*"), fresh_path(spark, "nearest_places")))
+        left = write_table(left.join(settled[-1], ["x", "y"], "left_anti"), fresh_path(spark, "wanted_places"))
+        reach *= 4
+    none = left.select("x", "y", F.lit(None).cast("double").alias("distance"), F.lit(None).cast(places.schema["what"].dataType).alias("what"))
+    return reduce(DataFrame.unionByName, settled, none)
+
+
+def repaired_beats(reports: DataFrame, beats: DataFrame) -> DataFrame:
+    """Reports without a valid beat, each with the beat of the nearest report that has one.
+
+    Reports of one position count as one place, so neither side grows with what happened there.
+    """
+    x, y = F.col("x_coordinate"), F.col("y_coordinate")
+    placed = F.coalesce((x != 0) & (y != 0) & (F.abs(x) < float("inf")) & (F.abs(y) < float("inf")), F.lit(False))
+    events = incident_events(reports, ["beat", "x_coordinate", "y_coordinate"], with_time=False)
+    events = events.select("report_id", "beat", F.when(placed, x).alias("x"), F.when(placed, y).alias("y"))
+    events = write_table(events.join(beats.select("beat", F.lit(True).alias("valid")), "beat", "left"), fresh_path(events.sparkSession, "beats_of_reports"))
+    source = F.min(F.struct(F.col("report_id").alias("source_report_id"), "beat")).alias("what")
+    places = events.where("valid AND x IS NOT NULL").groupBy("x", "y").agg(source)
+    broken = events.where("valid IS NULL").select("report_id", F.col("beat").alias("old_beat"), "x", "y")
+    nearest = nearest_places(broken.where("x IS NOT NULL"), write_table(places, fresh_path(events.sparkSession, "places_with_beats")))
+    return broken.join(nearest, ["x", "y"], "left").select(
+        "report_id", "old_beat", "what.beat", F.col("distance").alias("distance_ft"), "what.source_report_id")
+
+
+def missing_beat_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports with a missing or unknown beat, and the beat of the nearest report with a valid one."""
+    return repaired_beats(tables.crime_reports(spark, base_dir), tables.beats(spark, base_dir))
+
+
+MISSING_BEAT_REPAIR_SQL = f"""
+WITH {CURRENT_REPORTS_SQL},
+placed AS (
+    SELECT report_id, beat, beat IN (SELECT beat FROM beats) AS valid,
+           CASE WHEN x_coordinate <> 0 AND y_coordinate <> 0 THEN x_coordinate END AS x,
+           CASE WHEN x_coordinate <> 0 AND y_coordinate <> 0 THEN y_coordinate END AS y
+    FROM current
+),
+pairs AS (
+    SELECT a.report_id, b.report_id AS source_report_id, b.beat, sqrt(pow(b.x - a.x, 2) + pow(b.y - a.y, 2)) AS distance_ft
+    FROM placed a JOIN placed b ON b.valid AND b.x IS NOT NULL WHERE a.valid IS NOT TRUE AND a.x IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY a.report_id ORDER BY distance_ft, b.report_id) = 1
+)
+SELECT a.report_id, a.beat AS old_beat, p.beat, p.distance_ft, p.source_report_id
+FROM placed a LEFT JOIN pairs p USING (report_id) WHERE a.valid IS NOT TRUE
+"""

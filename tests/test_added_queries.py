@@ -21,6 +21,7 @@ CASES = [
     (trading.exit_rule_backtest, trading.EXIT_RULE_BACKTEST_SQL),
     (trading.portfolio_drawdown, trading.PORTFOLIO_DRAWDOWN_SQL),
     (trading.signal_rank_correlation, trading.SIGNAL_RANK_CORRELATION_SQL),
+    (places.missing_beat_repair, places.MISSING_BEAT_REPAIR_SQL),
     (places.burglary_series, places.BURGLARY_SERIES_SQL),
     (places.incidents_near_vacant_buildings, places.INCIDENTS_NEAR_VACANT_BUILDINGS_SQL),
     (fc.request_incident_lagged_correlation, fc.REQUEST_INCIDENT_LAGGED_CORRELATION_SQL),

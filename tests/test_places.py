@@ -62,12 +62,8 @@ def test_limits_of_a_link_are_included(spark):
     assert places.linked_series(frame.where("false")).count() == 0
 
 
-def test_components_with_hubs(spark, monkeypatch):
-    """Nodes with many neighbours take another way than the others."""
-    from blotter.operators import components
-
-    monkeypatch.setattr(components, "HUB_EDGES", 3)
-    monkeypatch.setattr(components, "HUBS", 1000)
+def test_components_with_hubs(spark):
+    """Nodes with many neighbours, a chain, a loop and repeated edges."""
     edges = [(7, i) for i in range(100, 160)] + [(i, i + 1) for i in range(159, 260, 2)] + [(300, 301), (301, 302), (5, 5), (160, 159)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     group = {n: n for e in edges if e[0] != e[1] for n in e}

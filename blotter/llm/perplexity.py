@@ -1,147 +1,118 @@
 """Quality rules and a language model's verdict on each document.
 
-The model is an interpolated, modified Kneser-Ney 4-gram model over characters. Letters,
-digits and signs fall into ``len(CLASSES)`` classes, so there are at most 40^4 n-grams:
-tasks count them over all documents in a fixed array, Spark adds the arrays up, and the
-model fits in a broadcast whatever the corpus size. It is held as sorted arrays of n-gram
-keys with their probabilities, searched once per distinct n-gram of a batch.
-
-A document is rejected when its perplexity lies far outside the usual range of its
-language, on either side: noise is above it, endless repetition below.
+The model is an interpolated, modified Kneser-Ney model over windows of up to four
+characters, counted by Spark over all texts. It grows with the corpus, so it stays a
+table: each slice of documents asks for the n-grams it holds, once each, and gets that
+part of the model as a sorted array of keys with their surprise.
+
+Texts are dealt into two halves, and each half is judged by the model of the other, so
+that no text (nor an exact copy of it) vouches for itself. A document is rejected when its
+perplexity at any order lies far outside what is usual for texts of its language and
+length, on either side: noise lies above, boilerplate and endless repetition below. The
+short orders notice unusual characters, the long ones unusual spelling.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from blotter.llm.text import code_points, filled, segment_sums, split_words, text_bytes, text_slices
+from blotter.llm.text import (SLICE_BYTES, code_points, filled, segment_sums, split_words, text_bytes,
+                              text_slices)
 from blotter.sources.sinks import fresh_path, write_table
 
 ORDER = 4
-#: Character classes: letters, accented letters by base letter, space, digit, kinds of signs, the rest.
-CLASSES = "abcdefghijklmnopqrstuvwxyz" + "ÀÈÌÒÙÑÇß" + " 0.'#?"
-SPACE, DIGIT, STOP, QUOTE, SIGN, OTHER = range(len(CLASSES) - 6, len(CLASSES))
+#: Bits of a character in an n-gram's key: its code point, of which higher ones share keys.
+BITS = 16
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
-#: A short text's perplexity is drawn to its language's median as if it had so many more characters.
-STEADY = 400
 #: How many interquartile ranges outside the quartiles a document may lie.
-REACH = 2.5
-
-
-def _class_table() -> np.ndarray:
-    """Class of every code point below 0x250; higher ones are OTHER."""
-    table = np.full(0x250, OTHER, np.int32)
-    for point in range(0x250):
-        char = chr(point).lower()[0]
-        base = unicodedata.normalize("NFD", char)[0]
-        if char in CLASSES[:26]:
-            table[point] = CLASSES.index(char)
-        elif char == "ß" or (char.isalpha() and base in "aeiounc"):
-            table[point] = CLASSES.index({"a": "À", "e": "È", "i": "Ì", "o": "Ò", "u": "Ù", "n": "Ñ", "c": "Ç"}.get(base, "ß"))
-        elif char.isspace():
-            table[point] = SPACE
-        elif char.isdigit():
-            table[point] = DIGIT
-        elif char in ".,;:!?":
-            table[point] = STOP
-        elif char in "'\"-()«»":
-            table[point] = QUOTE
-        elif unicodedata.category(char)[0] in "SP":
-            table[point] = SIGN
-    return table
-
-
-_CLASS = _class_table()
+REACH = 5
+#: Room beyond that, in nats a character, and more of it where a band rests on few documents.
+ROOM, FEW = 0.02, 1.0
+#: Tasks over which the documents of one language and length are dealt.
+SALTS = 32
+
+SURPRISES = [f"surprise_{order}" for order in range(1, ORDER + 1)]
 
 
 def ngram_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Key of the 4-gram that ends at every character, and the offsets of the texts."""
+    """Key of the n-gram that ends at every character, and the offsets of the texts."""
     points, offsets = code_points([" " * (ORDER - 1) + t for t in texts])
-    classes = np.where(points < len(_CLASS), _CLASS[np.minimum(points, len(_CLASS) - 1)], OTHER)
-    key = np.zeros(max(len(classes) - ORDER + 1, 0), np.int32)
+    low = points.astype(np.uint64) & np.uint64((1 << BITS) - 1)
+    key = np.zeros(max(len(low) - ORDER + 1, 0), np.uint64)
     for n in range(ORDER):
-        key = key * len(CLASSES) + classes[n:n + len(key)]
-    starts = np.zeros(len(key) + ORDER, bool)
+        key = key << np.uint64(BITS) | low[n:n + len(key)]
+    crossing = np.zeros(len(key) + ORDER, bool)
     for n in range(1, ORDER):
-        starts[offsets[1:] - n] = True  # n-grams that reach into the next text
-    return key[~starts[:len(key)]], offsets - (ORDER - 1) * np.arange(len(offsets))
-
-
-class KneserNey(NamedTuple):
-    """Per order the sorted n-gram keys, their probabilities, and the sorted contexts with their backoff weights."""
-
-    keys: list[np.ndarray]
-    probability: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    def chance(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Probability of each n-gram's last character after the others."""
-        if order == 0:
-            return np.full(len(keys), 1 / len(CLASSES))
-        seen, place = _find(self.keys[order - 1], keys)
-        out = np.empty(len(keys))
-        out[seen] = self.probability[order - 1][place[seen]]
-        rest = keys[~seen]
-        known, at = _find(self.contexts[order - 1], rest // len(CLASSES))
-        weight = np.ones(len(rest))
-        weight[known] = self.backoff[order - 1][at[known]]
-        out[~seen] = weight * self.chance(rest % len(CLASSES) ** (order - 1), order - 1)
-        return out
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place = np.searchsorted(table, keys)
-    return np.append(table, -1)[place] == keys, place
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-    """The model of sorted 4-gram keys and their counts in the corpus."""
-    levels = [(keys, counts)]
-    for order in range(ORDER - 1, 0, -1):  # lower orders count the different characters before an n-gram
-        levels.append(np.unique(levels[-1][0] % len(CLASSES) ** order, return_counts=True))
-    model = KneserNey([], [], [], [])
-    for order, (keys, counts) in enumerate(reversed(levels), 1):
-        times = [max(int((counts == n).sum()), 1) for n in range(1, 5)]
-        y = times[0] / (times[0] + 2 * times[1])
-        discounts = np.array([0, *(np.clip(n - (n + 1) * y * times[n] / times[n - 1], 0.1, n - 0.1) for n in (1, 2, 3))])
-        taken = discounts[np.minimum(counts, 3)]
-        contexts, group = np.unique(keys // len(CLASSES), return_inverse=True)
-        total = np.bincount(group, counts)
-        backoff = np.bincount(group, taken) / total
-        lower = model.chance(keys % len(CLASSES) ** (order - 1), order - 1)
-        model.keys.append(keys)
-        model.probability.append((counts - taken) / total[group] + backoff[group] * lower)
-        model.contexts.append(contexts)
-        model.backoff.append(backoff)
-    return model
-
+        crossing[offsets[1:] - n] = True  # n-grams that reach into the next text
+    return key[~crossing[:len(key)]].view(np.int64), offsets - (ORDER - 1) * np.arange(len(offsets))
 
-def fit_kneser_ney(docs: DataFrame) -> KneserNey:
-    """Count the character n-grams of every text and build the model."""
-    size = len(CLASSES) ** ORDER
 
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """How often each n-gram of all texts occurs in either ``half``; 0 where only the other one has it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for part in text_slices(batches):
-            counts += np.bincount(ngram_keys(filled(part).to_pylist())[0], minlength=size)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"gram": pa.array(seen), "n": pa.array(counts[seen])})
-
-    rows = (docs.select("text").mapInArrow(count, "gram bigint, n bigint")
-            .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
-    order = np.argsort(rows.column("gram").to_numpy())
-    return kneser_ney(rows.column("gram").to_numpy()[order], rows.column("n").to_numpy()[order])
+            keys, offsets = ngram_keys(filled(part).to_pylist())
+            grams, place = np.unique(keys, return_inverse=True)
+            second = np.repeat(part.column("half").to_numpy(), np.diff(offsets)) == 1
+            ones = np.bincount(place[second], minlength=len(grams))
+            yield pa.record_batch({"gram": pa.array(grams), "n0": pa.array(np.bincount(place, minlength=len(grams)) - ones),
+                                   "n1": pa.array(ones)})
+
+    counted = docs.select("half", "text").mapInArrow(count, "gram bigint, n0 bigint, n1 bigint")
+    both = counted.groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    return both.select("gram", F.posexplode(F.array("n0", "n1")).alias("half", "n"))
+
+
+def _discounts(level: DataFrame) -> Column:
+    """What is taken off a row's count ``n``, by how many n-grams of its half occur once to four times."""
+    met = level.where(F.col("n").between(1, 4)).groupBy("half", "n").count().collect()
+    times = {(r["half"], r["n"]): r["count"] for r in met}
+    table = []
+    for half in (0, 1):
+        t = [times.get((half, n), 1) for n in range(1, 5)]
+        y = t[0] / (t[0] + 2 * t[1])
+        cuts = [min(max(n - (n + 1) * y * t[n] / t[n - 1], 0.1), n - 0.1) for n in (1, 2, 3)]
+        table.append(F.array(*map(F.lit, [0.0, *cuts])))
+    return F.array(*table)[F.col("half")][F.least("n", F.lit(3)).cast("int")]
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """The model of n-gram counts: per half and n-gram the surprise of its last character at every order.
+
+    Surprise is -log of the probability after the characters before it. Each order falls back
+    on the next shorter one, which counts the different characters before an n-gram. Windows
+    hold the n-grams with one beginning, at most one per character of the alphabet.
+    """
+    spark = counts.sparkSession
+    levels = [write_table(counts, fresh_path(spark, "ngrams"))]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << BITS * order) - 1).alias("gram")
+        fewer = levels[-1].groupBy("half", shorter).agg(F.sum((F.col("n") > 0).cast("long")).alias("n"))
+        levels.append(write_table(fewer, fresh_path(spark, "ngrams")))
+    model = None
+    for order, level in enumerate(reversed(levels), 1):
+        beginning = Window.partitionBy("half", F.shiftrightunsigned("gram", BITS))
+        rows = level.withColumn("taken", _discounts(level)).withColumns({
+            "total": F.sum("n").over(beginning), "left": F.sum("taken").over(beginning)})
+        if model is None:
+            lower = 1 / F.count("*").over(beginning)
+        else:
+            rows = rows.withColumn("ending", F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1))
+            rows = rows.join(model.withColumnRenamed("gram", "ending"), ["half", "ending"])
+            lower = F.exp(-F.col(SURPRISES[order - 2]))
+        chance = F.when(F.col("total") > 0, (F.col("n") - F.col("taken") + F.col("left") * lower)
+                        / F.greatest("total", F.lit(1))).otherwise(lower)
+        model = rows.select("half", "gram", *SURPRISES[:order - 1], (-F.log(chance)).alias(SURPRISES[order - 1]))
+    return model
 
 
 def _repeated_words(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -182,40 +153,53 @@ def _byte_counts(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> n
     return segment_sums(wanted[data].view(np.int8), offsets)
 
 
-def document_features(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Counts for the quality rules, and the sum of -log probability over ``n_grams`` characters, per row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _features(texts: pa.Array, grams: np.ndarray, surprises: list[np.ndarray]) -> dict[str, pa.Array]:
+    """Counts for the quality rules and mean surprise per text, given the sorted n-grams of all texts."""
     byte = np.arange(256)
     in_word = ~np.isin(byte, list(b" \t\n\v\f\r")) & ((byte & 0xC0) != 0x80)
-    symbol = np.isin(byte, list(SYMBOLS))
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surprise = np.zeros(len(CLASSES) ** ORDER, np.float32)
-        known = np.zeros(len(surprise), bool)
-        for part in text_slices(batches):
-            texts = filled(part)
-            data, offsets = text_bytes(texts)
-            codes, _, words = split_words(texts)
-            keys, grams = ngram_keys(texts.to_pylist())
-            met = np.zeros(len(surprise), bool)
-            met[keys] = True
-            new = np.flatnonzero(met & ~known)
-            surprise[new] = -np.log(shared.value.chance(new))
-            known[new] = True
-            yield pa.record_batch({
-                "doc_id": part.column("doc_id"), "lang": part.column("lang"),
-                "n_words": pa.array(np.diff(words)),
-                "word_chars": pa.array(_byte_counts(data, offsets, in_word)),
-                "n_symbols": pa.array(_byte_counts(data, offsets, symbol)),
-                "n_dup_lines": pa.array(_repeated_lines(texts)),
-                "n_repeat_words": pa.array(_repeated_words(codes, words)),
-                "n_grams": pa.array(np.diff(grams)),
-                "surprise": pa.array(segment_sums(surprise[keys], grams))})
-
-    narrow = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    return narrow.mapInArrow(features, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, lang string, "
-                             "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-                             "n_repeat_words bigint, n_grams bigint, surprise double")
+    data, offsets = text_bytes(texts)
+    codes, _, words = split_words(texts)
+    keys, ends = ngram_keys(texts.to_pylist())
+    place = np.searchsorted(grams, keys)
+    length = np.diff(ends)
+    counts = {"n_words": np.diff(words), "word_chars": _byte_counts(data, offsets, in_word),
+              "n_symbols": _byte_counts(data, offsets, np.isin(byte, list(SYMBOLS))),
+              "n_dup_lines": _repeated_lines(texts), "n_repeat_words": _repeated_words(codes, words), "n_chars": length}
+    means = {name: segment_sums(values[place], ends) / np.maximum(length, 1) for name, values in zip(SURPRISES, surprises)}
+    return {name: pa.array(values) for name, values in (counts | means).items()}
+
+
+def document_features(docs: DataFrame) -> DataFrame:
+    """Counts for the quality rules, and the mean surprise of a character at every order, per row.
+
+    Texts are brought together in slices of about ``SLICE_BYTES``, a longer text in one of its own size.
+    """
+    text = F.coalesce("text", F.lit(""))
+    narrow = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text.alias("text"),
+                         F.pmod(F.crc32(text), F.lit(2)).cast("int").alias("half"))
+    model = kneser_ney(count_ngrams(narrow))
+    slices = (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // SLICE_BYTES + 1
+    dealt = narrow.withColumn("slice", 2 * F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)) + F.col("half"))
+
+    def distinct(rows: pa.Table) -> pa.Table:
+        grams = np.unique(ngram_keys(rows.column("text").to_pylist())[0])
+        first = rows.slice(0, 1)
+        return pa.table({name: pa.array(np.full(len(grams), first.column(name)[0].as_py()), kind)
+                         for name, kind in (("slice", pa.int64()), ("half", pa.int32()))} | {"gram": pa.array(grams)})
+
+    def features(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("gram")
+        texts = rows.column("text").combine_chunks()
+        found = _features(texts, known.column("gram").to_numpy(), [known.column(name).to_numpy() for name in SURPRISES])
+        return pa.table({"doc_id": rows.column("doc_id"), "lang": rows.column("lang")} | found)
+
+    asked = dealt.groupBy("slice").applyInArrow(distinct, "slice bigint, half int, gram bigint")
+    other = model.withColumn("half", 1 - F.col("half"))
+    answers = asked.join(other, ["half", "gram"]).select("slice", "gram", *SURPRISES)
+    return dealt.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        features, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, lang string, n_words bigint, "
+        "word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_chars bigint, "
+        + ", ".join(f"{name} double" for name in SURPRISES))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -223,19 +207,25 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
     The simple rules reject texts of under 10 words, and those with over a fifth of their
     words in repeated windows; so null, empty and blank texts are rejected. The others are
-    kept if their perplexity is within the band of their ``lang``, where a null language
-    has its own band. Every row is judged for itself, also a repeated one.
+    kept if their perplexity at every order is within the band of their ``lang`` and length
+    (by powers of two), where a null language has its own bands. The only document of its
+    language and length is kept. Every row is judged for itself, also a repeated one; an
+    empty table gives an empty report, and further columns are not read.
     """
-    rows = write_table(document_features(docs, fit_kneser_ney(docs)), fresh_path(docs.sparkSession, "text_features"))
+    rows = write_table(document_features(docs), fresh_path(docs.sparkSession, "text_features"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = rows.withColumns({"base_failed": failed, "lang": F.coalesce("lang", F.lit("")),
-                             "log_perplexity": F.col("surprise") / F.greatest("n_grams", F.lit(1))})
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000)
-    bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("band"))
-    steady = (F.col("surprise") + STEADY * F.col("band")[1]) / (F.col("n_grams") + STEADY)
-    reach = REACH * (F.col("band")[2] - F.col("band")[0])
-    usual: Column = steady.between(F.col("band")[0] - reach, F.col("band")[2] + reach)
-    return rows.join(bands, "lang", "left").select(
+                             "size": F.floor(F.log2(F.col("n_chars") + 1))})
+    quartiles = [F.percentile_approx(name, [0.25, 0.75], 10000).alias(f"{name}_band") for name in SURPRISES]
+    bands = rows.where(~F.col("base_failed")).groupBy("lang", "size").agg(F.count("*").alias("documents"), *quartiles)
+    bands = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    usual = F.lit(True)
+    for name in SURPRISES:
+        low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
+        reach = REACH * (high - low) + ROOM + FEW / F.col("documents")
+        usual &= F.col(name).between(low - reach, high + reach)
+    salted = rows.withColumn("salt", F.pmod(F.hash("doc_id", SURPRISES[-1]), F.lit(SALTS)))
+    return salted.join(bands, ["lang", "size", "salt"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"))
+        F.exp(SURPRISES[-1]).alias("perplexity"))

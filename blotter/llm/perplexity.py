@@ -15,10 +15,12 @@ short orders notice unusual characters, the long ones unusual spelling.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,6 +43,8 @@ ROOM, FEW = 0.02, 1.0
 SALTS = 32
 
 SURPRISES = [f"surprise_{order}" for order in range(1, ORDER + 1)]
+#: Steps a nat in which surprises are sent to the slices, 16 bits each.
+STEPS = 500
 
 
 def ngram_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +157,19 @@ def _byte_counts(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> n
     return segment_sums(wanted[data].view(np.int8), offsets)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with each text as zstd bytes, a third smaller in a shuffle than Spark makes them."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    for part in text_slices(batches):
+        texts = pa.array([squeeze(t) for t in part.column("text").cast(pa.binary()).to_pylist()], pa.binary())
+        yield part.set_column(part.schema.get_field_index("text"), "text", texts)
+
+
+def _texts(rows: pa.Table) -> pa.Array:
+    restore = zstandard.ZstdDecompressor().decompress
+    return pa.array([restore(t) for t in rows.column("text").to_pylist()], pa.binary()).cast(pa.string())
+
+
 def _features(texts: pa.Array, grams: np.ndarray, surprises: list[np.ndarray]) -> dict[str, pa.Array]:
     """Counts for the quality rules and mean surprise per text, given the sorted n-grams of all texts."""
     byte = np.arange(256)
@@ -180,24 +197,29 @@ def document_features(docs: DataFrame) -> DataFrame:
     model = kneser_ney(count_ngrams(narrow))
     slices = (docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // SLICE_BYTES + 1
     dealt = narrow.withColumn("slice", 2 * F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)) + F.col("half"))
+    id_type = narrow.schema["doc_id"].dataType.simpleString()
+    dealt = dealt.mapInArrow(_compressed, f"doc_id {id_type}, lang string, text binary, half int, slice bigint")
 
     def distinct(rows: pa.Table) -> pa.Table:
-        grams = np.unique(ngram_keys(rows.column("text").to_pylist())[0])
+        grams = np.unique(ngram_keys(_texts(rows).to_pylist())[0])
         first = rows.slice(0, 1)
         return pa.table({name: pa.array(np.full(len(grams), first.column(name)[0].as_py()), kind)
                          for name, kind in (("slice", pa.int64()), ("half", pa.int32()))} | {"gram": pa.array(grams)})
 
     def features(rows: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("gram")
-        texts = rows.column("text").combine_chunks()
-        found = _features(texts, known.column("gram").to_numpy(), [known.column(name).to_numpy() for name in SURPRISES])
+        packed = known.column("surprises").to_numpy().view(np.uint64)
+        parts = [(packed >> np.uint64(16 * n) & np.uint64(0xFFFF)) / STEPS for n in range(ORDER)]
+        found = _features(_texts(rows), known.column("gram").to_numpy(), parts)
         return pa.table({"doc_id": rows.column("doc_id"), "lang": rows.column("lang")} | found)
 
     asked = dealt.groupBy("slice").applyInArrow(distinct, "slice bigint, half int, gram bigint")
-    other = model.withColumn("half", 1 - F.col("half"))
-    answers = asked.join(other, ["half", "gram"]).select("slice", "gram", *SURPRISES)
+    steps = [F.least(F.round(F.col(name) * STEPS), F.lit(0xFFFF)).cast("long") for name in SURPRISES]
+    packed = reduce(Column.bitwiseOR, [F.shiftleft(value, 16 * n) for n, value in enumerate(steps)])
+    other = model.select((1 - F.col("half")).alias("half"), "gram", packed.alias("surprises"))
+    answers = asked.join(other, ["half", "gram"]).select("slice", "gram", "surprises")
     return dealt.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        features, f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, lang string, n_words bigint, "
+        features, f"doc_id {id_type}, lang string, n_words bigint, "
         "word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_chars bigint, "
         + ", ".join(f"{name} double" for name in SURPRISES))
 

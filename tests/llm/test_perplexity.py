@@ -52,7 +52,7 @@ def test_model_equals_plain_kneser_ney_of_the_other_half(spark):
         others = [t for t in texts if half[t] != half[text]]
         for order in (1, 2, 4):
             expected = plain_surprise(others, text, order, alphabet)
-            assert row[f"surprise_{order}"] == pytest.approx(expected)
+            assert row[f"surprise_{order}"] == pytest.approx(expected, abs=0.5 / perplexity.STEPS + 1e-9)
 
 
 def test_counts_equal_plain_ones(spark):

@@ -65,11 +65,10 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             keys, offsets = ngram_keys(filled(part).to_pylist())
-            grams, place = np.unique(keys, return_inverse=True)
-            second = np.repeat(part.column("half").to_numpy(), np.diff(offsets)) == 1
-            ones = np.bincount(place[second], minlength=len(grams))
-            yield pa.record_batch({"gram": pa.array(grams), "n0": pa.array(np.bincount(place, minlength=len(grams)) - ones),
-                                   "n1": pa.array(ones)})
+            halves = np.repeat(part.column("half").to_numpy(), np.diff(offsets))
+            for half in (0, 1):
+                grams, times = np.unique(keys[halves == half], return_counts=True)
+                yield pa.record_batch({"gram": pa.array(grams), "n0": pa.array(times * (1 - half)), "n1": pa.array(times * half)})
 
     counted = docs.select("half", "text").mapInArrow(count, "gram bigint, n0 bigint, n1 bigint")
     both = counted.groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))

@@ -9,6 +9,7 @@ files within them, whose minimum and maximum are narrow in every column.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +20,19 @@ BITS = 4
 PARTS = 64
 
 
-def _value(df: DataFrame, column: str) -> Column:
-    """A column as a number of the same order; of text the first six bytes count."""
-    if isinstance(df.schema[column].dataType, NumericType):
-        return F.col(column).cast("double")
-    head = F.rpad(F.substring(F.hex(F.encode(F.col(column).cast("string"), "UTF-8")), 1, 12), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _values(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Columns as numbers of the same order; of text six bytes count, after those with which all values begin."""
+    texts = [c for c in columns if not isinstance(df.schema[c].dataType, NumericType)]
+    ends = df.agg(F.count("*"), *[f(F.col(c).cast("string")) for c in texts for f in (F.min, F.max)]).first()[1:]
+    shared = {c: len(commonprefix([(end or "").encode() for end in ends[2 * n:2 * n + 2]])) for n, c in enumerate(texts)}
+
+    def value(column: str) -> Column:
+        if column not in shared:
+            return F.col(column).cast("double")
+        digits = F.hex(F.encode(F.col(column).cast("string"), "UTF-8"))
+        return F.conv(F.rpad(F.substring(digits, 2 * shared[column] + 1, 12), 12, "0"), 16, 10).cast("double")
+
+    return [value(c) for c in columns]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -83,11 +91,12 @@ def curve_index(cell: Column, dims: int, bits: int = BITS) -> Column:
 def grid_cell(docs: DataFrame, dims: Sequence[str], bits: int = BITS) -> Column:
     """Cell of each row: per column its interval among 2^bits of about equal row counts; null is in the first."""
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*[F.percentile_approx(_value(docs, d), steps).alias(str(n)) for n, d in enumerate(dims)]).first()
+    values = _values(docs, dims)
+    cuts = docs.agg(*[F.percentile_approx(v, steps).alias(str(n)) for n, v in enumerate(values)]).first()
     cell = F.lit(0).cast("long")
-    for n, dim in enumerate(dims):
+    for n, value in enumerate(values):
         if bounds := sorted(set(cuts[n] or ())):
-            below = _let(_value(docs, dim), lambda v: F.size(F.filter(F.lit(bounds), lambda cut: cut < v)))
+            below = _let(value, lambda v: F.size(F.filter(F.lit(bounds), lambda cut: cut < v)))
             cell = cell + F.shiftleft(F.coalesce(F.greatest(below, F.lit(0)), F.lit(0)).cast("long"), n * bits)
     return cell
 

@@ -5,10 +5,11 @@ smallest and the largest hash are kept, so every evaluation gives two values of
 signature. Five values make a band, and sets that share a band are candidates.
 
 A band can be shared by very many copies, so candidates are not paired with each other:
-each is compared with one pivot of its band, and the links form components. What shares
-bands and is still in different components is then compared in blocks: a task gets the texts
-of two blocks, multiplies their shingle matrices and returns only the links. So no link
-between candidates is lost, and no table of pairs within a group is ever made.
+each is compared with one pivot of its band, and the links form components. Where sets that
+share a band are still in different components, they are compared in blocks: a task gets the
+texts of two blocks, multiplies their shingle matrices and returns one link for each two
+components. So no link between candidates is lost, no table of pairs within a group is ever
+made, and texts that only hang together through others do not meet.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ from blotter.sources.sinks import fresh_path, write_table
 BAND = 5
 BANDS = 32
 PERCENT = 80
-#: Texts of a block, and shingles that are compared at once.
-BLOCK = 512
-TILE = 20_000
+#: Shingles of a block, where every text counts as ``EACH`` more, and shingles that are compared at once.
+BLOCK = 1_000_000
+EACH = 1000
+TILE = 4096
+#: Components with more than one row in ``FREQUENT`` get their id by broadcast; there are fewer than ``FREQUENT``.
+FREQUENT = 1000
 #: One task's share of the comparisons with a pivot.
 CHUNK = 2000
 
@@ -149,69 +153,87 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int = PER
     return rows.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _similar_rows(shingles: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray,
-                  percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a text of ``one`` and a text of ``other`` that are similar enough, by multiplied shingle matrices."""
-    sizes = np.diff(offsets)
-    use = np.concatenate([shingles[offsets[i]:offsets[i + 1]] for i in other])
-    row = np.repeat(np.arange(len(other)), sizes[other])
-    left, right, start = [], [], 0
-    while start < len(one):
-        stop = start + max(1, int(np.searchsorted(np.cumsum(sizes[one[start:]]), TILE)))
-        tile = one[start:stop]
-        columns, own = np.unique(np.concatenate([shingles[offsets[i]:offsets[i + 1]] for i in tile]), return_inverse=True)
-        first = np.zeros((len(tile), len(columns)), np.float32)
-        first[np.repeat(np.arange(len(tile)), sizes[tile]), own] = 1
-        place = np.minimum(np.searchsorted(columns, use), len(columns) - 1)
-        found = columns[place] == use
-        second = np.zeros((len(other), len(columns)), np.float32)
-        second[row[found], place[found]] = 1
-        both = first @ second.T
-        a, b = np.nonzero(100 * both >= percent * (sizes[tile][:, None] + sizes[other] - both))
-        left.append(tile[a])
-        right.append(other[b])
-        start = stop
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _between_components(stars: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between different components among sets that share bands, directly or through others.
-
-    Large components fill blocks of their own, which are not compared with each other; the
-    small ones of a cluster share blocks.
+def _shared_shingles(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``one`` has in common with each of ``other``.
+
+    Sets are rows of 0/1 matrices over the shingles that occur on both sides; these are
+    multiplied for ``TILE`` shingles at a time, so memory does not follow the longest text.
+    """
+    columns = np.intersect1d(np.concatenate(one), np.concatenate(other))
+    both = np.zeros((len(one), len(other)))
+
+    def cells(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+        found = np.flatnonzero(columns[place] == values)
+        found = found[np.argsort(place[found], kind="stable")]
+        return rows[found], place[found]
+
+    if len(columns):
+        sides = [cells(one), cells(other)]
+        for start in range(0, len(columns), TILE):
+            tiles = []
+            for (rows, place), height in zip(sides, both.shape):
+                a, b = np.searchsorted(place, [start, start + TILE])
+                tiles.append(np.zeros((height, min(TILE, len(columns) - start)), np.float32))
+                tiles[-1][rows[a:b], place[a:b] - start] = 1
+            both += tiles[0] @ tiles[1].T
+    return both
+
+
+def _between_components(candidates: DataFrame, stars: DataFrame, groups: DataFrame, texts: DataFrame,
+                        words: int, percent: int) -> DataFrame:
+    """Links between different components among the ``candidates`` (set, n_shingles, bands) that share a band.
+
+    What hangs together by shared bands is one pool if it fits into a block, so that each text
+    is sent once. Otherwise every band is a pool of its own, and the work grows with the
+    number of texts. Large components of a pool fill blocks of their own, which are not
+    compared with each other; the small ones share blocks.
     """
     spark = stars.sparkSession
+    weight = F.sum(F.col("n_shingles") + EACH)
     clusters = connected_components(stars.select(F.col("pivot").alias("a"), F.col("other").alias("b")))
-    placed = (clusters.withColumnRenamed("component", "cluster").withColumnRenamed("node", "set")
-              .join(groups, F.col("set") == F.col("node"), "left")
-              .select("set", "cluster", F.coalesce("component", "set").alias("component")))
-    sizes = placed.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size"))
-    small = F.sum(F.when(F.col("size") < BLOCK, F.col("size")).otherwise(0))
-    mixed = sizes.groupBy("cluster").agg(F.count(F.lit(1)).alias("components"), small.alias("small")).where("components > 1")
-    large = F.col("size") >= BLOCK
-    parts = F.ceil(F.when(large, F.col("size")).otherwise(F.col("small")) / BLOCK)
-    part = F.pmod(F.when(large, F.xxhash64("set")).otherwise(F.xxhash64("component")), parts)
+    placed = (candidates.join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
+              .join(groups.withColumnRenamed("node", "set"), "set", "left")
+              .withColumn("component", F.coalesce("component", "set")))
+    placed = write_table(placed, fresh_path(spark, "placed"))
+    clusters = (placed.groupBy("cluster").agg(weight.alias("weight"), (F.min("component") != F.max("component")).alias("open"))
+                .where("open").select("cluster", (F.col("weight") <= BLOCK).alias("whole")))
+    pooled = placed.join(clusters, "cluster").select(
+        "set", "n_shingles", "component", F.explode(F.when(F.col("whole"), F.array("cluster")).otherwise(F.col("bands"))).alias("pool"))
+
+    sizes = pooled.groupBy("pool", "component").agg(weight.alias("weight"), F.bit_xor(F.xxhash64("set")).alias("sets"))
+    small = F.sum(F.when(F.col("weight") < BLOCK, F.col("weight")))
+    pools = (sizes.groupBy("pool").agg(F.count(F.lit(1)).alias("components"), small.alias("small"), F.bit_xor("sets").alias("sets"))
+             .where("components > 1").dropDuplicates(["sets"]).select("pool", "small"))  # bands of equal sets are compared once
+    large = F.col("weight") >= BLOCK
     owner = F.when(large, F.col("component"))
-    members = write_table(placed.join(sizes, ["cluster", "component"]).join(mixed, "cluster").select(
-        "set", "component", "cluster", owner.alias("owner"), F.xxhash64("cluster", owner, part).alias("block")),
-        fresh_path(spark, "blocks"))
-    blocks = members.select("cluster", "owner", "block").distinct()
+    parts = F.ceil(F.when(large, F.col("weight")).otherwise(F.col("small")) / BLOCK)
+    dealt = sizes.drop("sets").join(pools, "pool").select("pool", "component", owner.alias("owner"), parts.alias("parts"))
+    members = write_table(pooled.join(dealt, ["pool", "component"]).select(
+        "set", "component", "pool", "owner",
+        F.xxhash64("pool", "owner", F.pmod(F.xxhash64("set"), F.col("parts"))).alias("block")), fresh_path(spark, "blocks"))
+
+    blocks = members.select("pool", "owner", "block").distinct()
     one, other = blocks.alias("one"), blocks.alias("other")
-    tasks = (one.join(other, F.col("one.cluster") == F.col("other.cluster"))
+    tasks = (one.join(other, F.col("one.pool") == F.col("other.pool"))
              .where((F.col("one.block") <= F.col("other.block"))
                     & ~F.coalesce(F.col("one.owner") == F.col("other.owner"), F.lit(False)))
              .select(F.col("one.block").alias("first"), F.col("other.block").alias("second")))
-    dealt = tasks.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
-    rows = dealt.join(members, "block").join(texts, "set").select("first", "second", "block", "set", "component", "text")
+    sent = tasks.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    rows = sent.join(members, "block").join(texts, "set").select("first", "second", "block", "set", "component", "text")
 
     def compare(table: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(table.column("text").combine_chunks(), words)
         block, sets, component = (table.column(c).to_numpy() for c in ("block", "set", "component"))
-        one = np.flatnonzero(block == table.column("first")[0].as_py())
-        other = np.flatnonzero(block == table.column("second")[0].as_py())
-        a, b = _similar_rows(shingles, offsets, one, other, percent)
-        apart = component[a] != component[b]
-        return pa.table({"a": sets[a[apart]], "b": sets[b[apart]]})
+        sides = [np.flatnonzero(block == table.column(c)[0].as_py()) for c in ("first", "second")]
+        both = _shared_shingles(*([shingles[offsets[i]:offsets[i + 1]] for i in side] for side in sides))
+        size = np.diff(offsets)
+        either = size[sides[0]][:, None] + size[sides[1]] - both
+        a, b = (side[n] for side, n in zip(sides, np.nonzero(100 * both >= percent * either)))
+        a, b = a[component[a] != component[b]], b[component[a] != component[b]]
+        _, first = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+        return pa.table({"a": sets[a[first]], "b": sets[b[first]]})
 
     return rows.groupBy("first", "second").applyInArrow(compare, "a bigint, b bigint")
 
@@ -234,17 +256,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT) ->
              .select("pivot", F.col("set").alias("other")).distinct())
     stars = write_table(stars, fresh_path(spark, "candidates"))
     wanted = stars.select(F.col("pivot").alias("set")).unionByName(stars.select(F.col("other").alias("set"))).distinct()
+    candidates = nodes.join(wanted, "set", "left_semi")
     texts = write_table(_texts_of(docs, signed, wanted, words), fresh_path(spark, "candidate_texts"))
     links = write_table(confirmed(stars, texts, words, percent), fresh_path(spark, "links"))
 
-    more = _between_components(stars, connected_components(links), texts, words, percent)
+    more = _between_components(candidates, stars, connected_components(links), texts, words, percent)
     groups = connected_components(links.unionByName(more))
 
-    rows = (signed.join(groups, (F.col("set") == F.col("node")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component")))
-    lowest = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = rows.where("n_shingles > 0").join(lowest, "component").select("doc_id", "n_shingles", "component_id")
-    return linked.unionByName(rows.where("n_shingles = 0").select(
+    rows = write_table(signed.join(groups, (F.col("set") == F.col("node")) & (F.col("n_shingles") > 0), "left")
+                       .select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component")), fresh_path(spark, "placed_documents"))
+    worded = rows.where("n_shingles > 0")
+    lowest = write_table(worded.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("size")),
+                         fresh_path(spark, "components"))
+    frequent = lowest.where(F.col("size") > rows.count() / FREQUENT)
+    common = worded.join(F.broadcast(frequent), "component")
+    rare = worded.join(F.broadcast(frequent), "component", "left_anti").join(lowest, "component")
+    named = common.unionByName(rare).select("doc_id", "n_shingles", "component_id")
+    return named.unionByName(rows.where("n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import category_flag, normalized_category, parse_date
@@ -214,29 +214,55 @@ FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.block = r.block GR
 
 # --------------------------------------------------------------------------- missing beats
 
-#: First search distance in feet; each further one is four times as far.
-SEARCH_FEET = 1_000.0
+#: Cells are divided until none holds more places than this.
+FEW = 32
 
 
-def nearest_places(wanted: DataFrame, places: DataFrame, reach: float = SEARCH_FEET) -> DataFrame:
+def _cell(side: float, name: str = "cell") -> list[Column]:
+    """The cell with sides of that length that holds a position (x, y)."""
+    return [F.floor(F.col(axis) / F.lit(side)).alias(f"{name}_{axis}") for axis in ("x", "y")]
+
+
+def _length(x: Column, y: Column) -> Column:
+    return F.sqrt(F.pow(x, F.lit(2)) + F.pow(y, F.lit(2)))
+
+
+def cells_to_search(positions: DataFrame, places: DataFrame, few: int = FEW) -> tuple[DataFrame, float]:
+    """Every position (x, y) with the cells that may hold the nearest of ``places`` (x, y), and the length of their sides.
+
+    The search goes from wide cells to ever smaller ones. A cell stays in it while its places
+    begin no farther from the position than some place that is already known, so each step
+    compares a position with a few cells, however many places there are and however far away.
+    """
+    low, high = places.agg(F.min(F.least("x", "y")), F.max(F.greatest("x", "y"))).first()
+    sides = [float("inf"), *(max(high - low, 1.0) / 4 ** n for n in range(27))]  # a double tells no smaller cells apart
+    search = positions.select("x", "y", *_cell(sides[0]))
+    box = [f(axis).alias(f"{name}_{axis}") for axis in ("x", "y") for name, f in (("low", F.min), ("high", F.max))]
+    gaps = [F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0)) for axis in ("x", "y")]
+    known = F.min(_length(F.col("known.x") - F.col("x"), F.col("known.y") - F.col("y"))).over(Window.partitionBy("x", "y"))
+    for wider, side in pairwise(sides):
+        cells = write_table(places.groupBy(*_cell(wider, "wide"), *_cell(side)).agg(
+            *box, F.min(F.struct("x", "y")).alias("known"), F.count(F.lit(1)).alias("n")), fresh_path(places.sparkSession, "cells_of_places"))
+        pairs = search.withColumnsRenamed({"cell_x": "wide_x", "cell_y": "wide_y"}).join(cells, ["wide_x", "wide_y"])
+        search = pairs.withColumn("known", known).where(_length(*gaps) <= F.col("known")).select("x", "y", "cell_x", "cell_y")
+        if cells.agg(F.max("n")).first()[0] <= few:
+            break
+    return search, side
+
+
+def nearest_places(wanted: DataFrame, places: DataFrame) -> DataFrame:
     """For every position in ``wanted`` (x, y) the nearest of ``places`` (x, y, ``what``), ties by the smallest ``what``.
 
-    What has a place within ``reach`` is settled by a join over that distance; the rest search
-    four times as far, until all are settled. Adds ``distance`` and ``what``.
+    Adds ``distance`` and ``what``, which are null without places.
     """
-    spark = wanted.sparkSession
-    left, settled = write_table(wanted.select("x", "y").distinct(), fresh_path(spark, "wanted_places")), []
-    while places.take(1) and left.take(1):
-        pairs = near_pairs(places.withColumns({"place_x": F.col("x"), "place_y": F.col("y")}),
-                           left.withColumns({"own_x": F.col("x"), "own_y": F.col("y")}), {"x": reach, "y": reach})
-        away = F.sqrt(F.pow(F.col("place_x") - F.col("own_x"), F.lit(2)) + F.pow(F.col("place_y") - F.col("own_y"), F.lit(2)))
-        found = pairs.withColumn("distance", away).where(F.col("distance") <= reach).groupBy(
-            F.col("own_x").alias("x"), F.col("own_y").alias("y")).agg(F.min(F.struct("distance", "what")).alias("nearest"))
-        settled.append(write_table(found.select("x", "y", "nearest.*"), fresh_path(spark, "nearest_places")))
-        left = write_table(left.join(settled[-1], ["x", "y"], "left_anti"), fresh_path(spark, "wanted_places"))
-        reach *= 4
-    none = left.select("x", "y", F.lit(None).cast("double").alias("distance"), F.lit(None).cast(places.schema["what"].dataType).alias("what"))
-    return reduce(DataFrame.unionByName, settled, none)
+    positions = wanted.select("x", "y").distinct()
+    if not places.take(1):
+        return positions.withColumns({"distance": F.lit(None).cast("double"), "what": F.lit(None).cast(places.schema["what"].dataType)})
+    search, side = cells_to_search(positions, places)
+    inside = places.select(*_cell(side), F.col("x").alias("place_x"), F.col("y").alias("place_y"), "what")
+    distance = _length(F.col("place_x") - F.col("x"), F.col("place_y") - F.col("y")).alias("distance")
+    return search.join(inside, ["cell_x", "cell_y"]).groupBy("x", "y").agg(
+        F.min(F.struct(distance, "what")).alias("nearest")).select("x", "y", "nearest.*")
 
 
 def repaired_beats(reports: DataFrame, beats: DataFrame) -> DataFrame:

@@ -72,3 +72,19 @@ def test_components_with_hubs(spark):
             if a != b:
                 group[a] = group[b] = min(group[a], group[b])
     assert found == group
+
+
+def test_nearest_places_in_crowds_and_far_away(spark):
+    """A dense crowd, some far places, ties, and positions inside, beside and far from all of them."""
+    made = random.Random(3)
+    spots = [(float(i % 60), float(i // 60)) for i in range(3600)] + [(made.uniform(-9e5, 9e5), made.uniform(-9e5, 9e5)) for _ in range(200)]
+    wanted = [(made.uniform(-5, 65), made.uniform(-5, 65)) for _ in range(300)] + [(0.5, 0.5), (3.0, 4.0), (2e7, -3e6), (-8e5, 7e5)]
+    frame = spark.createDataFrame([(x, y, i) for i, (x, y) in enumerate(spots)], "x double, y double, what bigint")
+    positions = spark.createDataFrame(wanted + wanted[:9], "x double, y double")
+    found = {(r["x"], r["y"]): (r["distance"], r["what"]) for r in places.nearest_places(positions, frame).collect()}
+    plain = {(x, y): min((math.sqrt((a - x) ** 2 + (b - y) ** 2), i) for i, (a, b) in enumerate(spots)) for x, y in wanted}
+    assert {k: w for k, (_, w) in found.items()} == {k: w for k, (_, w) in plain.items()}
+    assert all(math.isclose(found[k][0], d, rel_tol=1e-12) for k, (d, _) in plain.items())
+    search, _ = places.cells_to_search(positions.distinct(), frame)
+    assert search.count() * places.FEW < 400 * len(wanted)  # of 3,800 places each
+    assert [r["what"] for r in places.nearest_places(positions.limit(1), frame.where("false")).collect()] == [None]

@@ -122,7 +122,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK) -> DataF
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Text of every row of :func:`encode_pieces`, as ``doc_id``, ``chunk``, ``text``, with a checksum of the ids."""
+    """Every row of :func:`encode_pieces` with the ``text`` that its ids stand for, their number and their checksum."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceEncoder(model_path).text
         for part in text_slices(batches, "ids", DECODED):
@@ -134,14 +134,17 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 texts.append(text[1:] if chunk == 0 else text)  # without the space that was put in front
                 sums.append(zlib.crc32(flat[first:last]))
             yield pa.record_batch([part.column("doc_id"), part.column("chunk"), pa.array(np.diff(ends), pa.int64()),
-                                   pa.array(sums, pa.int64()), pa.array(texts, pa.string())],
-                                  ["doc_id", "chunk", "n_pieces", "ids_crc32", "text"])
+                                   pa.array(sums, pa.int64()), pa.array(texts, pa.string()), ids],
+                                  ["doc_id", "chunk", "n_pieces", "ids_crc32", "text", "ids"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(decode, f"doc_id {kind}, chunk int, n_pieces bigint, ids_crc32 bigint, text string")
+    return encoded.mapInArrow(decode, f"doc_id {kind}, chunk int, n_pieces bigint, ids_crc32 bigint, text string, ids array<int>")
 
 
 def piece_report(docs: DataFrame, model_path: str) -> DataFrame:
-    """Number and checksum of every document's pieces, by chunk, with the checksum of the text they decode to."""
+    """Every document's pieces by chunk: their ids and the text they decode to, with their number and both checksums.
+
+    The chunks of a document in order give all its ids, and all its text.
+    """
     decoded = decode_pieces(encode_pieces(docs, model_path), model_path)
-    return decoded.select("doc_id", "chunk", "n_pieces", "ids_crc32", F.crc32("text").alias("decoded_crc32"))
+    return decoded.select("doc_id", "chunk", "n_pieces", "ids_crc32", F.crc32("text").alias("decoded_crc32"), "ids", "text")

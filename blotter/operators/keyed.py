@@ -9,8 +9,9 @@ A merge writes only the delivery's own rows, then appends a log row, which
 commits them. A stop between the two leaves a folder that no log row names, and
 a restart writes the delivery again to another one. Reading takes the latest row
 per key over the folders since the last whole table. When the rows merged since
-then outnumber it, the current rows are written as the next whole table. Merging a
-delivery again changes nothing, because a row replaces the stored one only
+then outnumber it, and at least a fifth of all these rows are out of date, the current
+rows are written as the next whole table. A table that mostly gets new keys is thus not
+written again and again. Merging a delivery again changes nothing, because a row replaces the stored one only
 when its ordering value is strictly later.
 """
 
@@ -33,6 +34,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("whole", T.BooleanType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("keys", T.BinaryType()),  # a sketch that counts the distinct keys of several folders
 ])
 
 
@@ -90,9 +92,10 @@ class KeyedTable:
 
     def _write(self, table: DataFrame, delivery_id: str | None, whole: bool) -> None:
         path, written = f"{self.root}/data/{uuid.uuid4().hex}", Observation()
-        (table.select(*self.schema.names).observe(written, F.count(F.lit(1)).alias("rows"))
+        (table.select(*self.schema.names)
+         .observe(written, F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg(F.xxhash64(*self.key)).alias("keys"))
          .write.mode("errorifexists").parquet(path))
-        row = Row(version=self.version() + 1, delivery=delivery_id, path=path, whole=whole, rows=written.get["rows"])
+        row = Row(version=self.version() + 1, delivery=delivery_id, path=path, whole=whole, **written.get)
         self._record(row)
         self._log_rows().append(row)
 
@@ -101,6 +104,16 @@ class KeyedTable:
         values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in _LOG_SCHEMA.fields]
         self.spark.range(0, 1, 1, 1).select(values).write.mode("append").parquet(f"{self.root}/log")
 
+    def _outdated(self) -> bool:
+        """Whether the rows merged since the last whole table outnumber it, and a fifth of all rows has later ones."""
+        whole, *merged = self._live()
+        rows = sum(r["rows"] for r in merged)
+        if rows <= whole["rows"]:
+            return False
+        live = self._log().where(F.col("version") >= whole["version"])
+        keys = live.agg(F.hll_sketch_estimate(F.hll_union_agg("keys"))).first()[0]
+        return 5 * (keys or 0) <= 4 * (rows + whole["rows"])
+
     def commit(self, table: DataFrame, delivery_id: str) -> DataFrame:
         """Replace the table by ``table`` as the next version; returns the new current table."""
         self._write(table, delivery_id, whole=True)
@@ -115,8 +128,7 @@ class KeyedTable:
         """
         incoming = latest_per_key(delivery.select(*self.schema.names), self.key, self.order)
         self._write(incoming, delivery_id, whole=not self._log_rows())
-        whole, *merged = self._live()
-        if sum(r["rows"] for r in merged) > whole["rows"]:
+        if self._outdated():
             self._write(self.current(), None, whole=True)
         return self.current()
 

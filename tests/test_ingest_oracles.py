@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import ingest
 from tests.conftest import data_root
@@ -82,3 +83,16 @@ def test_merge_survives_a_stop_between_data_and_log(spark, tmp_path, monkeypatch
     final = again.merge(rows((4, 1, "new"), (5, 1, "new")), "third")  # outnumbers the first table, so it is rewritten
     assert again._live()[0]["whole"] and len(again._live()) == 1 and final.count() == 5
     assert again.applied() == ["first", "second", "third"]
+
+
+def test_new_keys_do_not_rewrite_the_table(spark, tmp_path):
+    from blotter.operators.keyed import KeyedTable
+
+    deliveries = [(str(n), spark.range(100 * n, 100 * n + 105).select("id", F.lit(n).alias("at"))) for n in range(6)]
+    table = KeyedTable(spark, str(tmp_path / "new_keys"), deliveries[0][1].schema, "id", "at")
+    assert table.apply(deliveries).count() == 605
+    assert [r["rows"] for r in table._log_rows()] == [105] * 6
+    assert table.merge(deliveries[0][1], "replay").where("at = 0").count() == 100
+    for n in range(6, 9):  # the same keys again and again do
+        table.merge(spark.range(600).select("id", F.lit(n).alias("at")), str(n))
+    assert sum(r["rows"] for r in table._live()) < 2 * 605 and table.current().where("at = 8").count() == 600
